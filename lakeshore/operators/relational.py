@@ -313,3 +313,32 @@ def union_distinct(frames: Sequence[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.union(f)
     return out.distinct()
+
+
+def global_row_number(df: DataFrame, order_col: str, out: str = "position",
+                      buckets: int = 64) -> DataFrame:
+    """1-based row numbers in ascending ``order_col`` without a global window.
+
+    Rows are bucketed by value ranges (boundaries from one approximate
+    quantile pass, a fixed number of values), numbered within their bucket,
+    and shifted by the rows of all earlier buckets.  Every step is either
+    partitioned by bucket or works on one row per bucket, so no task ever
+    holds the whole table.  Equal values share a bucket, so ties are numbered
+    consecutively in arbitrary order.
+    """
+    fracs = [i / buckets for i in range(1, buckets)]
+    bounds = df.agg(F.percentile_approx(order_col, fracs, 10_000).alias("_b"))
+    bucketed = (df.crossJoin(F.broadcast(bounds))
+                  .withColumn("_bucket", F.size(F.filter("_b", lambda b: b < F.col(order_col))))
+                  .drop("_b"))
+    in_bucket = bucketed.withColumn(
+        "_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(order_col)))
+    sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(
+        "_bucket",
+        (F.sum("_n").over(Window.orderBy("_bucket")
+                          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+         - F.col("_n")).alias("_offset"))
+    return (in_bucket.join(F.broadcast(offsets), on="_bucket")
+                     .withColumn(out, (F.col("_offset") + F.col("_rn")).cast("long"))
+                     .drop("_bucket", "_rn", "_offset"))

@@ -287,3 +287,48 @@ def cluster_rewrite(df: DataFrame, by: str, sort_by: Sequence[str],
     """
     parts = n_parts or df.sparkSession.sparkContext.defaultParallelism
     return df.repartitionByRange(parts, by).sortWithinPartitions(by, *sort_by)
+
+
+# --- audited loads -------------------------------------------------------------
+
+def audited_write(spark: SparkSession, audit_path: str, job_name: str,
+                  target_table: str, df: DataFrame, write,
+                  updated: Column | None = None,
+                  deleted_from: DataFrame | None = None) -> DataFrame:
+    """Run ``write(observed_df)`` and append one audit row for it.
+
+    Row counts come from a Spark ``Observation`` on the written DataFrame,
+    so the load is not scanned a second time.  ``updated`` is a boolean
+    column counted as updated rows; ``deleted_from`` is the input whose
+    row count minus the written rows gives deleted rows.  A failing load
+    still gets its audit row (status FAILED with the error) before the
+    error is raised again.
+    """
+    from pyspark.sql import Observation
+
+    obs = Observation(f"audit_{job_name}")
+    metrics = [F.count(F.lit(1)).alias("rows")]
+    if updated is not None:
+        metrics.append(F.count_if(updated).alias("updated"))
+    observed = df.observe(obs, *metrics)
+    start = dt.datetime.now(dt.timezone.utc)
+    status, error = "SUCCESS", None
+    try:
+        write(observed)
+    except Exception as exc:  # logged in the audit row, then re-raised
+        status, error = "FAILED", str(exc)[:4000]
+    end = dt.datetime.now(dt.timezone.utc)
+    got = obs.get if status == "SUCCESS" else {}
+    rows = int(got.get("rows", 0))
+    upd = int(got.get("updated", 0)) if updated is not None else 0
+    deleted = 0
+    if deleted_from is not None and status == "SUCCESS":
+        deleted = deleted_from.count() - rows
+    inserted = 0 if (updated is not None or deleted_from is not None) else rows
+    audit_id = int(start.timestamp() * 1_000_000)
+    row = audit_row(spark, audit_id, job_name, target_table, start, end,
+                    inserted, upd, deleted, status, error)
+    row.write.mode("append").parquet(audit_path)
+    if error is not None:
+        raise RuntimeError(f"load {job_name} failed: {error}")
+    return row
