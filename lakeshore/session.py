@@ -13,6 +13,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -75,3 +76,41 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder (reliable, not local)."""
     return df.checkpoint(eager=True)
+
+
+def dataset_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """An output path private to one input dataset.
+
+    Tables that accumulate state across runs (merges, insert-only loads,
+    histories) must never mix rows derived from different input datasets,
+    so their folders are keyed by a digest of the input folder.
+    """
+    import hashlib
+
+    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return output_path(spark, "datasets", tag, *parts)
+
+
+def write_version(df: DataFrame, base: str) -> str:
+    """Write ``df`` as a new version folder under ``base`` and return its path.
+
+    Versions are never overwritten, so a job may read the current version
+    while writing the next one; readers pick the greatest version.
+    """
+    import time
+
+    path = f"{base}/version={time.time_ns() // 1000:020d}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def read_latest(spark: SparkSession, base: str) -> DataFrame | None:
+    """The greatest complete version under ``base``, or None if there is none."""
+    try:
+        versions = spark.read.parquet(base)
+    except Exception:  # no version written yet
+        return None
+    latest = versions.agg(F.max("version").alias("v")).first()
+    if latest is None or latest["v"] is None:
+        return None
+    return versions.where(F.col("version") == F.lit(latest["v"])).drop("version")
