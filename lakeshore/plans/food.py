@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators import quality, relational, warehouse
 from ..operators.keys import surrogate_key, surrogate_key_sql
-from ..session import output_path, read_table
+from ..session import dataset_path, read_table
 from ..sources import files
 
 AS_OF = "2025-01-01"
@@ -105,14 +105,15 @@ def fact_order_patterns(orders: DataFrame, dim_cust: DataFrame,
         F.lit(None).cast("double").alias("avg_delivery_distance")))
 
 
-def _audit_path(spark: SparkSession) -> str:
-    return output_path(spark, "food", "load_audit")
+def _audit_path(spark: SparkSession, data_dir: str) -> str:
+    return dataset_path(spark, data_dir, "food", "load_audit")
 
 
-def _load(spark: SparkSession, job: str, table: str, df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    path = output_path(spark, "food", table)
+def _load(spark: SparkSession, data_dir: str, job: str, table: str,
+          df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    path = dataset_path(spark, data_dir, "food", table)
     audit = warehouse.audited_write(
-        spark, _audit_path(spark), job, table, df,
+        spark, _audit_path(spark, data_dir), job, table, df,
         lambda d: d.write.mode("overwrite").parquet(path))
     return spark.read.parquet(path), audit
 
@@ -120,13 +121,13 @@ def _load(spark: SparkSession, job: str, table: str, df: DataFrame) -> tuple[Dat
 def food_dim_customers(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Job: load the customer dimension and append its audit row."""
     customers, _, orders = _tables(spark, data_dir)
-    return _load(spark, "dim_customers", "dim_customers",
+    return _load(spark, data_dir, "dim_customers", "dim_customers",
                  dim_customers(customers, orders, as_of))[0]
 
 
 def food_dim_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
     _, restaurants, _ = _tables(spark, data_dir)
-    return _load(spark, "dim_restaurants", "dim_restaurants", dim_restaurants(restaurants))[0]
+    return _load(spark, data_dir, "dim_restaurants", "dim_restaurants", dim_restaurants(restaurants))[0]
 
 
 def _model(spark: SparkSession, data_dir: str):
@@ -138,13 +139,13 @@ def _model(spark: SparkSession, data_dir: str):
 
 def food_fact_order_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     dc, dr, fact = _model(spark, data_dir)
-    return _load(spark, "fact_order_patterns", "fact_order_patterns", fact)[0]
+    return _load(spark, data_dir, "fact_order_patterns", "fact_order_patterns", fact)[0]
 
 
 def food_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: run the three loads into fresh targets; return their audit rows."""
     dc, dr, fact = _model(spark, data_dir)
-    rows = [_load(spark, job, table, df)[1] for job, table, df in [
+    rows = [_load(spark, data_dir, job, table, df)[1] for job, table, df in [
         ("dim_customers", "dim_customers", dc),
         ("dim_restaurants", "dim_restaurants", dr),
         ("fact_order_patterns", "fact_order_patterns", fact)]]
@@ -221,8 +222,8 @@ def food_orders_update_where(spark: SparkSession, data_dir: str,
         predicate = ((F.col("order_status") == "Pending")
                      & (F.col("order_date") < F.lit(as_of).cast("timestamp") - F.expr("INTERVAL 2 DAYS")))
     updated, hit = warehouse.update_where(orders.select(*ORDER_COLUMNS), assignments, predicate)
-    path = output_path(spark, "food", "orders_updated")
-    warehouse.audited_write(spark, _audit_path(spark), "orders_update", "orders", updated,
+    path = dataset_path(spark, data_dir, "food", "orders_updated")
+    warehouse.audited_write(spark, _audit_path(spark, data_dir), "orders_update", "orders", updated,
                             lambda d: d.drop("_hit").write.mode("overwrite").parquet(path),
                             updated=hit)
     return spark.read.parquet(path)
@@ -238,8 +239,8 @@ def food_orders_delete_where(spark: SparkSession, data_dir: str,
     cols = ["order_id", "customer_id", "restaurant_id", "order_date", "order_status",
             "total_amount", "payment_status"]
     kept = warehouse.delete_where(orders.select(*cols), predicate)
-    path = output_path(spark, "food", "orders_after_delete")
-    warehouse.audited_write(spark, _audit_path(spark), "orders_delete", "orders", kept,
+    path = dataset_path(spark, data_dir, "food", "orders_after_delete")
+    warehouse.audited_write(spark, _audit_path(spark, data_dir), "orders_delete", "orders", kept,
                             lambda d: d.write.mode("overwrite").parquet(path),
                             deleted_from=orders)
     return spark.read.parquet(path)
@@ -283,7 +284,7 @@ def food_orders_export_quoted(spark: SparkSession, data_dir: str, n_files: int =
     """Job: export orders as fully quoted CSV files; return the rows read back."""
     _, _, orders = _tables(spark, data_dir)
     df = (query if query is not None else orders).select(*EXPORT_COLUMNS)
-    path = output_path(spark, "food", "orders_export")
+    path = dataset_path(spark, data_dir, "food", "orders_export")
     files.write_csv_exact(df, path, n_files)
     return files.read_csv_exact(spark, path, EXPORT_SCHEMA)
 
@@ -297,7 +298,7 @@ def food_orders_split_chunks(spark: SparkSession, data_dir: str, n: int = 8) ->
     chunks = (numbered.crossJoin(F.broadcast(total))
                       .withColumn("chunk", F.ceil(F.col("position") / size).cast("int"))
                       .drop("_r"))
-    path = output_path(spark, "food", "order_chunks")
+    path = dataset_path(spark, data_dir, "food", "order_chunks")
     chunks.write.mode("overwrite").partitionBy("chunk").parquet(path)
     return spark.read.parquet(path).select("order_id", "position", "chunk")
 

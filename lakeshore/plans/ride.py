@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ..operators import quality, relational
 from ..operators.keys import surrogate_key, surrogate_key_sql
-from ..session import output_path, read_table
+from ..session import dataset_path, read_table
 
 TRIP_COLUMNS = [
     "trip_id", "vendor_id", "pickup_datetime", "dropoff_datetime", "event_time",
@@ -83,11 +83,11 @@ def ride_trips_refine(spark: SparkSession, data_dir: str) -> DataFrame:
     balanced however uneven the days are.  A rerun overwrites the output.
     """
     good, bad = split_valid(latest_versions(load_trips(spark, data_dir)))
-    out = output_path(spark, "ride", "trips_refined")
+    out = dataset_path(spark, data_dir, "ride", "trips_refined")
     (good.repartitionByRange(spark.sparkContext.defaultParallelism,
                              "trip_date", "pickup_datetime")
          .write.mode("overwrite").partitionBy("trip_date").parquet(out))
-    bad.write.mode("overwrite").parquet(output_path(spark, "ride", "trips_quarantine"))
+    bad.write.mode("overwrite").parquet(dataset_path(spark, data_dir, "ride", "trips_quarantine"))
     return spark.read.parquet(out).select(*TRIP_COLUMNS, "trip_date")
 
 
@@ -129,8 +129,8 @@ def ride_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: write the three dimensions and the trip fact; return the fact."""
     refined = refine(load_trips(spark, data_dir))
     for name, dim in dimensions(refined).items():
-        dim.write.mode("overwrite").parquet(output_path(spark, "ride", name))
-    fact_path = output_path(spark, "ride", "fact_trips")
+        dim.write.mode("overwrite").parquet(dataset_path(spark, data_dir, "ride", name))
+    fact_path = dataset_path(spark, data_dir, "ride", "fact_trips")
     trip_fact(refined).write.mode("overwrite").parquet(fact_path)
     return spark.read.parquet(fact_path)
 
@@ -148,7 +148,7 @@ def ride_revenue_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report: revenue per vendor, saved as a named model table."""
     refined = refine(load_trips(spark, data_dir))
     out = revenue_by_vendor(trip_fact(refined), dimensions(refined)["dim_vendor"])
-    path = output_path(spark, "ride", "models", "revenue_by_vendor")
+    path = dataset_path(spark, data_dir, "ride", "models", "revenue_by_vendor")
     out.write.mode("overwrite").parquet(path)
     spark.read.parquet(path).createOrReplaceTempView("ride_revenue_by_vendor")
     return spark.table("ride_revenue_by_vendor").orderBy(
@@ -249,7 +249,7 @@ def fact_for_day(trips: DataFrame, day: str) -> DataFrame:
 
 def ride_fact_for_day(spark: SparkSession, data_dir: str, day: str = "2024-02-15") -> DataFrame:
     """Job: recompute one day of the fact and overwrite only that partition."""
-    out = output_path(spark, "ride", "fact_by_day")
+    out = dataset_path(spark, data_dir, "ride", "fact_by_day")
     (fact_for_day(load_trips(spark, data_dir), day)
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("trip_date").parquet(out))
@@ -267,7 +267,7 @@ def ride_trips_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from ..operators.warehouse import cluster_rewrite
     refined = refine(load_trips(spark, data_dir))
-    out = output_path(spark, "ride", "trips_clustered")
+    out = dataset_path(spark, data_dir, "ride", "trips_clustered")
     cluster_rewrite(refined, "trip_date", ["pickup_datetime"]).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).select("trip_id", "trip_date", "pickup_datetime",
                                           "pickup_location", "total_amount")
@@ -454,3 +454,47 @@ SELECT trip_id, trip_distance, coalesce(trip_distance, m) AS trip_distance_fille
        trip_distance IS NULL AS was_null
 FROM r, m
 """
+
+
+# --- landing the raw stream -------------------------------------------------------
+
+LANDED_COLUMNS = ["trip_id", "event_time", "pickup_datetime", "total_amount",
+                  "year", "month", "day", "hour"]
+
+
+def land_by_hour(events: DataFrame) -> DataFrame:
+    """Delivered events with the UTC year, month, day and hour of event_time."""
+    return events.withColumns({"year": F.year("event_time"), "month": F.month("event_time"),
+                               "day": F.dayofmonth("event_time"), "hour": F.hour("event_time")})
+
+
+def ride_trips_land_by_hour(spark: SparkSession, data_dir: str,
+                            max_records_per_file: int = 100_000) -> DataFrame:
+    """Stream job: land every delivered row under year/month/day/hour folders.
+
+    Runs as a file-source stream into a partitioned file sink; the sink's
+    metadata log and the checkpoint make each delivered row land exactly
+    once, also when the job restarts.  Late events land in their own
+    event_time folder.  Files roll at ``max_records_per_file`` rows.
+    """
+    from ..streaming.core import read_table_stream, run_available
+
+    stream = read_table_stream(spark, data_dir, "trips")
+    sink = dataset_path(spark, data_dir, "ride", "raw_by_hour")
+    run_available(land_by_hour(stream), sink,
+                  dataset_path(spark, data_dir, "checkpoints", "ride_land_by_hour"),
+                  partition_by=["year", "month", "day", "hour"],
+                  options={"maxRecordsPerFile": str(max_records_per_file)})
+    return spark.read.parquet(sink).select(
+        "trip_id", "event_time", "pickup_datetime", "total_amount",
+        *[F.col(c).cast("int").alias(c) for c in ("year", "month", "day", "hour")])
+
+
+LAND_BY_HOUR_SQL = """
+SELECT trip_id, event_time, pickup_datetime, total_amount,
+  CAST(year(timezone('UTC', event_time)) AS INTEGER) AS year,
+  CAST(month(timezone('UTC', event_time)) AS INTEGER) AS month,
+  CAST(day(timezone('UTC', event_time)) AS INTEGER) AS day,
+  CAST(hour(timezone('UTC', event_time)) AS INTEGER) AS hour
+FROM trips
+"""

@@ -35,9 +35,9 @@ def test_zone_reports(spark, sf001):
 
 
 def test_fact_for_day_leaves_other_days(spark, sf001):
-    from lakeshore.session import output_path
+    from lakeshore.session import dataset_path
     ride.ride_fact_for_day(spark, sf001, "2024-02-14")
-    path = output_path(spark, "ride", "fact_by_day")
+    path = dataset_path(spark, sf001, "ride", "fact_by_day")
     before = spark.read.parquet(path).where("trip_date = DATE'2024-02-14'").count()
     ride.ride_fact_for_day(spark, sf001, "2024-02-15")
     after = spark.read.parquet(path)
@@ -91,3 +91,10 @@ def test_sample_and_count(spark, sf001):
     assert s1.exceptAll(trips.select(*s1.columns)).count() == 0
     est = trip_profile.trips_approx_count(spark, sf001, budget_ms=60_000).collect()[0]
     assert est.estimate == est.low == est.high == total
+
+
+def test_land_by_hour_stream(spark, sf001):
+    first = ride.ride_trips_land_by_hour(spark, sf001)
+    assert_same_rows(first, sf001, ride.LAND_BY_HOUR_SQL)
+    again = ride.ride_trips_land_by_hour(spark, sf001)  # restart adds nothing
+    assert again.count() == first.count()
