@@ -257,10 +257,16 @@ def refresh_summary(summary: DataFrame, base_after: DataFrame,
 
     min and max cannot be retracted, so each touched group is recomputed from
     the updated base rows of that group only (a semi join prunes the rest);
-    untouched groups keep their summary rows.
+    untouched groups keep their summary rows.  Group keys match null-safely,
+    so a NULL group is refreshed like any other.
     """
-    keep = summary.join(touched_groups, on=group, how="left_anti")
-    redo = summarize(base_after.join(touched_groups, on=group, how="left_semi"))
+    touched = touched_groups.select(F.col(group).alias("_touched"))
+
+    def hit(df: DataFrame) -> Column:
+        return df[group].eqNullSafe(touched["_touched"])
+
+    keep = summary.join(touched, hit(summary), how="left_anti")
+    redo = summarize(base_after.join(touched, hit(base_after), how="left_semi"))
     return keep.unionByName(redo)
 
 

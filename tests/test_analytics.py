@@ -49,3 +49,15 @@ def test_summary_refresh_equals_recompute(spark, sf001):
     refreshed = analytics.refresh_year_summary(analytics.year_summary(orders), updated, updated.where(hit))
     full = analytics.year_summary(updated)
     assert refreshed.exceptAll(full).count() == 0 and full.exceptAll(refreshed).count() == 0
+
+
+def test_summary_refresh_null_group(spark):
+    # made-up orders: one with no date, whose priority the update changes
+    rows = [(1, None, "1-URGENT", "F"), (2, "2024-01-01", "2-HIGH", "O"), (50, None, "3-MEDIUM", "P")]
+    orders = spark.createDataFrame(rows, "o_orderkey long, d string, o_orderpriority string, o_orderstatus string") \
+        .withColumn("o_orderdate", F.col("d").cast("timestamp")).drop("d")
+    hit = F.col("o_orderkey") % 50 == 0
+    updated = orders.withColumn("o_orderpriority", F.when(hit, "0-OVERRIDE").otherwise(F.col("o_orderpriority")))
+    refreshed = analytics.refresh_year_summary(analytics.year_summary(orders), updated, updated.where(hit))
+    full = analytics.year_summary(updated)
+    assert refreshed.exceptAll(full).count() == 0 and full.exceptAll(refreshed).count() == 0
