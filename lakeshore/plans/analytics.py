@@ -106,13 +106,14 @@ def grocery_sample_load(spark: SparkSession, data_dir: str, n: int = 10_000,
 def letter_counts(documents: DataFrame) -> DataFrame:
     """Occurrences of every non-whitespace character, case-insensitively.
 
-    Characters are extracted with a Unicode-aware regular expression after
-    lower-casing; the explode feeds a hash aggregate in the same stage, so no
-    per-character rows are materialised.
+    Unicode whitespace is stripped once per lower-cased text, and the rest is
+    split into code points; the explode feeds a partial hash aggregate in the
+    same stage, so no per-character rows are materialised or shuffled.
     """
-    chars = documents.select(F.explode(
-        F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)\S"), 0)).alias("character"))
-    return chars.groupBy("character").agg(F.count(F.lit(1)).alias("count"))
+    letters = F.regexp_replace(F.lower("text"), r"(?U)\s+", "")
+    chars = documents.select(F.explode(F.split(letters, "")).alias("character"))
+    return (chars.where(F.col("character") != "")
+                 .groupBy("character").agg(F.count(F.lit(1)).alias("count")))
 
 
 def letter_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ..operators import quality, relational
 from ..operators.keys import surrogate_key, surrogate_key_sql
-from ..session import dataset_path, read_table
+from ..session import cut_lineage, dataset_path, read_table
 
 TRIP_COLUMNS = [
     "trip_id", "vendor_id", "pickup_datetime", "dropoff_datetime", "event_time",
@@ -46,10 +46,22 @@ LOCATION_KEY = ["pickup_borough", "pickup_location", "dropoff_borough", "dropoff
 FACT_NATURAL_KEY = ["vendor_id", "payment_type", *LOCATION_KEY, "trip_date"]
 
 
+# Columns the star schema and its reports read; refining only these lets
+# the scan skip the other trip columns.
+REPORT_COLUMNS = ["trip_id", "vendor_id", "pickup_datetime", "dropoff_datetime",
+                  "event_time", *LOCATION_KEY, "payment_type", "trip_distance",
+                  "fare_amount", "tip_amount", "total_amount"]
+
+
 def load_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "trips").select(*TRIP_COLUMNS)
 
 
+def refined_for_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refined trips restricted to the columns the star schema needs."""
+    return refine(load_trips(spark, data_dir).select(*REPORT_COLUMNS))
+
+
 # --- refine -----------------------------------------------------------------
 
 def latest_versions(trips: DataFrame) -> DataFrame:
@@ -80,9 +92,11 @@ def ride_trips_refine(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The output is range-partitioned on (trip_date, pickup_datetime) before the
     write, so every task writes one or two date folders and tasks stay
-    balanced however uneven the days are.  A rerun overwrites the output.
+    balanced however uneven the days are.  The deduplicated versions are
+    checkpointed once, since both the valid and the quarantined output read
+    them.  A rerun overwrites the output.
     """
-    good, bad = split_valid(latest_versions(load_trips(spark, data_dir)))
+    good, bad = split_valid(cut_lineage(latest_versions(load_trips(spark, data_dir))))
     out = dataset_path(spark, data_dir, "ride", "trips_refined")
     (good.repartitionByRange(spark.sparkContext.defaultParallelism,
                              "trip_date", "pickup_datetime")
@@ -126,8 +140,13 @@ def trip_fact(refined: DataFrame) -> DataFrame:
 
 
 def ride_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Job: write the three dimensions and the trip fact; return the fact."""
-    refined = refine(load_trips(spark, data_dir))
+    """Job: write the three dimensions and the trip fact; return the fact.
+
+    The refined trips feed four writes, so they are materialised once as a
+    reliable checkpoint in the shared folder instead of being deduplicated
+    again for every output.
+    """
+    refined = cut_lineage(refined_for_reports(spark, data_dir))
     for name, dim in dimensions(refined).items():
         dim.write.mode("overwrite").parquet(dataset_path(spark, data_dir, "ride", name))
     fact_path = dataset_path(spark, data_dir, "ride", "fact_trips")
@@ -146,7 +165,7 @@ def revenue_by_vendor(fact: DataFrame, dim_vendor: DataFrame) -> DataFrame:
 
 def ride_revenue_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report: revenue per vendor, saved as a named model table."""
-    refined = refine(load_trips(spark, data_dir))
+    refined = refined_for_reports(spark, data_dir)
     out = revenue_by_vendor(trip_fact(refined), dimensions(refined)["dim_vendor"])
     path = dataset_path(spark, data_dir, "ride", "models", "revenue_by_vendor")
     out.write.mode("overwrite").parquet(path)
@@ -165,7 +184,7 @@ def daily_avg_fare(fact: DataFrame, refined: DataFrame) -> DataFrame:
 
 
 def ride_daily_avg_fare(spark: SparkSession, data_dir: str) -> DataFrame:
-    refined = refine(load_trips(spark, data_dir))
+    refined = refined_for_reports(spark, data_dir)
     return daily_avg_fare(trip_fact(refined), refined)
 
 
@@ -177,7 +196,7 @@ def revenue_by_payment(fact: DataFrame, dim_payment: DataFrame) -> DataFrame:
 
 
 def ride_revenue_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
-    refined = refine(load_trips(spark, data_dir))
+    refined = refined_for_reports(spark, data_dir)
     return revenue_by_payment(trip_fact(refined), dimensions(refined)["dim_payment"])
 
 
@@ -196,7 +215,7 @@ def top_routes(fact: DataFrame, dim_location: DataFrame, k: int = 10) -> DataFra
 
 
 def ride_top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    refined = refine(load_trips(spark, data_dir))
+    refined = refined_for_reports(spark, data_dir)
     return top_routes(trip_fact(refined), dimensions(refined)["dim_location"])
 
 
@@ -225,7 +244,7 @@ def fact_tests(fact: DataFrame, revenue: DataFrame) -> DataFrame:
 
 
 def ride_fact_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    refined = refine(load_trips(spark, data_dir))
+    refined = refined_for_reports(spark, data_dir)
     fact = trip_fact(refined)
     return fact_tests(fact, revenue_by_vendor(fact, dimensions(refined)["dim_vendor"]))
 
@@ -292,7 +311,7 @@ def hot_zone_share(refined: DataFrame) -> DataFrame:
 
 
 def ride_hot_zone_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hot_zone_share(refine(load_trips(spark, data_dir)))
+    return hot_zone_share(refined_for_reports(spark, data_dir))
 
 
 def zone_flow_balance(refined: DataFrame) -> DataFrame:
@@ -309,12 +328,12 @@ def zone_flow_balance(refined: DataFrame) -> DataFrame:
 
 
 def ride_zone_flow_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return zone_flow_balance(refine(load_trips(spark, data_dir)))
+    return zone_flow_balance(refined_for_reports(spark, data_dir))
 
 
 def ride_borough_payment_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per pickup borough and payment type, for a fixed list of types."""
-    refined = refine(load_trips(spark, data_dir))
+    refined = refined_for_reports(spark, data_dir)
     return relational.pivot_sum(
         refined, "pickup_borough", "payment_type", "total_amount",
         ["Cash", "Credit Card", "Dispute", "No Charge", "Unknown"],
@@ -322,7 +341,7 @@ def ride_borough_payment_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ride_distance_imputed(spark: SparkSession, data_dir: str) -> DataFrame:
-    refined = refine(load_trips(spark, data_dir)).select("trip_id", "trip_distance")
+    refined = refined_for_reports(spark, data_dir).select("trip_id", "trip_distance")
     return (relational.impute_mean(refined, "trip_distance", "trip_distance_filled")
             .withColumn("was_null", F.col("trip_distance").isNull()))
 
