@@ -205,3 +205,65 @@ SELECT b.customer_id, {", ".join(f"b.{c}" for c in ATTRS)}, b.update_timestamp,
        'DELETE', true
 FROM b JOIN a USING (customer_id) WHERE NOT ({_SAME_BA})
 """
+
+
+# --- streaming form ----------------------------------------------------------------
+
+_BEFORE_ALL = "0001-01-01 00:00:00"
+
+
+def merge_batch_into_current(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Type 1 state after applying one batch of landed rows to ``current``.
+
+    The current rows enter the replay as the oldest image of each customer,
+    stamped with their own ``update_timestamp``; the batch's file images
+    follow in file order.  The replay then restamps only real changes.
+    """
+    images = file_images(ingest_once(batch)).withColumn("_stamp", F.col("landed_at"))
+    if current is not None:
+        prior = current.select(
+            "customer_id", *ATTRS, F.lit(None).cast("string").alias("file_name"),
+            F.lit(None).cast("int").alias("file_row"),
+            F.lit(_BEFORE_ALL).cast("timestamp").alias("landed_at"),
+            F.col("update_timestamp").alias("_stamp"))
+        images = prior.unionByName(images)
+    images = images.withColumn("file_name", F.coalesce("file_name", F.lit("")))
+    return warehouse.scd1_replay(images, "customer_id", ATTRS, FILE_ORDER, "_stamp")
+
+
+def scd1_batch_handler(spark: SparkSession, base: str):
+    """``foreachBatch`` handler keeping the type 1 table as one version per batch.
+
+    Batch ``n`` reads the newest version below ``n`` and overwrites version
+    ``n``; a replayed batch recomputes the same version from the same inputs,
+    so a restart never applies a file twice.
+    """
+    def handler(batch: DataFrame, batch_id: int) -> None:
+        try:
+            versions = spark.read.parquet(base)
+            prev = versions.where(F.col("batch") < batch_id)
+            top = prev.agg(F.max("batch")).first()[0]
+            current = None if top is None else prev.where(F.col("batch") == top).drop("batch")
+        except Exception:  # the first batch finds no table yet
+            current = None
+        state = merge_batch_into_current(current, batch)
+        state.write.mode("overwrite").parquet(f"{base}/batch={batch_id}")
+    return handler
+
+
+def stream_scd1(spark: SparkSession, landing: str, base: str, checkpoint: str,
+                files_per_trigger: int = 1) -> DataFrame:
+    """Run the type 1 merge as a stream over landed CSV files; return the table.
+
+    Each trigger takes the next landed files (declared schema, header line),
+    merges them and writes the new table version; the checkpoint records
+    which files were consumed.
+    """
+    from ..streaming.core import run_foreach_batch
+
+    stream = (spark.readStream.schema(FEED_SCHEMA).option("header", "true")
+              .option("maxFilesPerTrigger", files_per_trigger).csv(landing))
+    run_foreach_batch(stream, checkpoint, scd1_batch_handler(spark, base))
+    versions = spark.read.parquet(base)
+    top = versions.agg(F.max("batch")).first()[0]
+    return versions.where(F.col("batch") == top).drop("batch")
