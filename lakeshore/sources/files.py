@@ -103,3 +103,61 @@ def write_partitioned(df: DataFrame, path: str, cols: Sequence[str],
     n = df.sparkSession.sparkContext.defaultParallelism
     (df.repartitionByRange(n, *cols).write.mode(mode).partitionBy(*cols)
        .format(fmt).save(path))
+
+
+def scan_parquet(spark: SparkSession, root: str) -> DataFrame:
+    """Parquet under ``root``; ``key=value`` folders become columns (partition discovery)."""
+    return spark.read.option("basePath", root).parquet(root)
+
+
+def scan_orc(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.orc(path)
+
+
+def write_files(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",
+                n_files: int | None = None, **options: str) -> None:
+    """CSV, JSON or Parquet output, optionally into exactly ``n_files`` files."""
+    out = df.repartition(n_files) if n_files else df
+    out.write.mode(mode).format(fmt).options(**options).save(path)
+
+
+def copy_into(spark: SparkSession, root: str, schema: str, pattern: str = ".*",
+              null_if: tuple[str, ...] = ("", "NULL", "null"), header: bool = True,
+              **options: str) -> DataFrame:
+    """Load the delimited files under ``root`` whose path matches ``pattern``.
+
+    The file filter uses the hidden ``_metadata.file_path`` column, so only
+    matching files are read.  Every text in ``null_if`` becomes NULL (a list,
+    unlike the reader's single ``nullValue``).
+    """
+    raw = (spark.read.schema(schema).option("header", str(header).lower())
+           .option("recursiveFileLookup", "true").options(**options).csv(root)
+           .where(F.col("_metadata.file_path").rlike(pattern)))
+    nulls = [F.when(F.trim(F.col(c)).isin(list(null_if)), None).otherwise(F.col(c)).alias(c)
+             if t == "string" else F.col(c)
+             for c, t in raw.dtypes]
+    return raw.select(*nulls)
+
+
+def ingest_new_files(spark: SparkSession, landing: str, schema: str, sink: str,
+                     checkpoint: str, archive: str | None = None,
+                     fmt: str = "csv", **options: str) -> DataFrame:
+    """Load each landed file exactly once, then optionally archive it.
+
+    A file stream with ``availableNow`` picks up only files its checkpoint has
+    not seen; with ``archive`` set, consumed files are moved there.  The sink
+    is a Parquet file sink, so a restart adds nothing twice.
+    """
+    from ..streaming.core import run_available
+
+    reader = spark.readStream.schema(schema).format(fmt).options(**options)
+    if archive:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive)
+    run_available(reader.load(landing), sink, checkpoint)
+    return spark.read.parquet(sink)
+
+
+def range_source(spark: SparkSession, start: int, end: int, step: int = 1,
+                 partitions: int | None = None) -> DataFrame:
+    """Generated ids ``start, start+step, ... < end`` across ``partitions``."""
+    return spark.range(start, end, step, partitions)

@@ -59,3 +59,32 @@ def run_foreach_batch(stream: DataFrame, checkpoint: str, handler,
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+
+
+def encode_messages(df: DataFrame, key: str, value_cols: Sequence[str] | None = None) -> DataFrame:
+    """Rows to messages: UTF-8 key and a JSON object value of the chosen columns."""
+    from pyspark.sql import functions as F
+
+    cols = [c for c in (value_cols or df.columns)]
+    return df.select(F.encode(F.col(key).cast("string"), "UTF-8").alias("key"),
+                     F.encode(F.to_json(F.struct(*cols)), "UTF-8").alias("value"))
+
+
+def decode_messages(messages: DataFrame, schema: str) -> tuple[DataFrame, DataFrame]:
+    """Messages to typed rows, and the ones whose value is not valid JSON (kept raw).
+
+    Decoding is ``from_json`` in permissive mode with a corrupt-record column,
+    so malformed values are set aside instead of failing the stream.
+    """
+    from pyspark.sql import functions as F
+
+    text = F.col("value").cast("string")
+    parsed = messages.withColumn(
+        "_doc", F.from_json(text, f"{schema}, _corrupt string",
+                            {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}))
+    bad = F.col("value").isNull() | F.col("_doc._corrupt").isNotNull()
+    rows = parsed.where(~bad).select(
+        F.col("key").cast("string").alias("key"), "_doc.*").drop("_corrupt")
+    raw = parsed.where(bad).select(F.col("key").cast("string").alias("key"),
+                                   text.alias("raw_value"))
+    return rows, raw
