@@ -419,3 +419,35 @@ SELECT CASE WHEN c.age BETWEEN 18 AND 30 THEN 'Early Starters'
 FROM ({FRAUD_FACT_SQL}) f JOIN ({DIM_CUSTOMER_SQL}) c USING (customer_key)
 GROUP BY 1
 """
+
+
+def loan_date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar dimension covering every application date (one row per day).
+
+    The span comes from a one-row aggregate over the staged applications, so
+    the dimension grows with the date range, not with the number of events.
+    """
+    apps = stage_applications(load_events(spark, data_dir))
+    span = apps.agg(F.to_date(F.min("application_ts")).alias("lo"),
+                    F.to_date(F.max("application_ts")).alias("hi"))
+    days = span.select(F.explode(F.sequence("lo", "hi")).alias("date"))
+    return days.select(
+        F.date_format("date", "yyyyMMdd").cast("int").alias("date_key"), "date",
+        F.dayofmonth("date").alias("day"), F.month("date").alias("month"),
+        F.year("date").alias("year"), F.weekofyear("date").alias("week"),
+        F.date_format("date", "EEEE").alias("day_name"),
+        F.date_format("date", "MMMM").alias("month_name"), F.quarter("date").alias("quarter"))
+
+
+DATE_DIMENSION_SQL = f"""
+WITH a AS ({STAGE_APPLICATIONS_SQL}),
+s AS (SELECT CAST(timezone('UTC', min(application_ts)) AS DATE) AS lo,
+             CAST(timezone('UTC', max(application_ts)) AS DATE) AS hi FROM a),
+d AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date FROM s)
+SELECT CAST(strftime(date, '%Y%m%d') AS INTEGER) AS date_key, date,
+  CAST(day(date) AS INTEGER) AS day, CAST(month(date) AS INTEGER) AS month,
+  CAST(year(date) AS INTEGER) AS year, CAST(weekofyear(date) AS INTEGER) AS week,
+  dayname(date) AS day_name, monthname(date) AS month_name,
+  CAST(quarter(date) AS INTEGER) AS quarter
+FROM d
+"""

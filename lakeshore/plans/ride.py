@@ -517,3 +517,30 @@ SELECT trip_id, event_time, pickup_datetime, total_amount,
   CAST(hour(timezone('UTC', event_time)) AS INTEGER) AS hour
 FROM trips
 """
+
+
+def ride_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined trips per reason, with their share of all latest versions.
+
+    Monitors the refine step: a jump in one reason points at a broken
+    producer (for example dropoffs before pickups after a clock change).
+    """
+    latest = latest_versions(load_trips(spark, data_dir).select(
+        "trip_id", "event_time", "pickup_datetime", "dropoff_datetime", "total_amount"))
+    _, bad = split_valid(latest)
+    total = latest.agg(F.count(F.lit(1)).alias("_all"))
+    return (bad.groupBy("reason").agg(F.count(F.lit(1)).alias("trips"))
+               .crossJoin(F.broadcast(total))
+               .select("reason", "trips", (F.col("trips") / F.col("_all")).alias("share")))
+
+
+QUARANTINE_REPORT_SQL = """
+WITH latest AS (SELECT * FROM trips
+                QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY event_time DESC) = 1),
+r AS (SELECT CASE WHEN pickup_datetime IS NULL THEN 'missing pickup_datetime'
+                  WHEN total_amount IS NULL THEN 'missing total_amount'
+                  WHEN dropoff_datetime < pickup_datetime THEN 'dropoff before pickup' END AS reason
+      FROM latest)
+SELECT reason, count(*) AS trips, count(*) / (SELECT count(*) FROM latest) AS share
+FROM r WHERE reason IS NOT NULL GROUP BY reason
+"""

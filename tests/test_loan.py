@@ -58,3 +58,7 @@ def test_score_bands(spark):
     df = spark.createDataFrame([(749,), (750,), (649,), (650,), (None,)], "s int")
     got = [r[0] for r in df.select(loan.score_band(F.col("s"))).collect()]
     assert got == ["Good", "Excellent", "Risky", "Good", "Risky"]
+
+
+def test_date_dimension(spark, sf001):
+    assert_same_rows(loan.loan_date_dimension(spark, sf001), sf001, loan.DATE_DIMENSION_SQL)

@@ -98,3 +98,7 @@ def test_land_by_hour_stream(spark, sf001):
     assert_same_rows(first, sf001, ride.LAND_BY_HOUR_SQL)
     again = ride.ride_trips_land_by_hour(spark, sf001)  # restart adds nothing
     assert again.count() == first.count()
+
+
+def test_quarantine_report(spark, sf001):
+    assert_same_rows(ride.ride_quarantine_report(spark, sf001), sf001, ride.QUARANTINE_REPORT_SQL)
