@@ -205,12 +205,71 @@ _NUMERIC = (ByteType, ShortType, IntegerType, LongType, FloatType, DoubleType,
             DecimalType)
 
 
+def exact_quantiles(long: DataFrame, group: str, value: str, probs: Sequence[float],
+                    stats: DataFrame | None = None, buckets: int = 1024) -> DataFrame:
+    """Exact quantiles per group by linear interpolation between order statistics.
+
+    For each group with n non-NULL values, quantile p is the value at 0-based
+    position p x (n - 1), interpolated between its floor and ceiling
+    positions.  No group is collected in one task:
+
+    1. a frequency table of (group, value) is built with a partial
+       aggregate, so repeated values collapse before any shuffle;
+    2. distinct values fall into equal-width buckets between the group's
+       min and max (plain arithmetic per row); per-bucket counts give each
+       bucket's offset and so the few buckets that hold needed positions;
+    3. only those buckets' distinct values get running counts, and each
+       needed position is matched to the value whose run covers it.
+
+    ``stats`` may supply (group, _n, _min, _max) computed elsewhere.
+    Returns (group, p, quantile).
+    """
+    vals = long.where(F.col(value).isNotNull()).select(group, F.col(value).cast("double").alias("_v"))
+    if stats is None:
+        stats = vals.groupBy(group).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_min"),
+                                        F.max("_v").alias("_max"))
+    freq = vals.groupBy(group, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    width = (F.col("_max") - F.col("_min")) / buckets
+    bucket = F.when(width > 0, F.least(F.floor((F.col("_v") - F.col("_min")) / width),
+                                       F.lit(buckets - 1))).otherwise(F.lit(0))
+    keyed = (freq.join(F.broadcast(stats.select(group, "_min", "_max")), on=group)
+                 .withColumn("_bucket", bucket.cast("int")).drop("_min", "_max"))
+    sizes = keyed.groupBy(group, "_bucket").agg(F.sum("_c").alias("_size"))
+    offsets = sizes.select(
+        group, "_bucket", "_size",
+        (F.sum("_size").over(Window.partitionBy(group).orderBy("_bucket")
+                             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+         - F.col("_size")).alias("_offset"))
+    targets = (stats.select(group, "_n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
+                    .withColumn("_at", F.col("p") * (F.col("_n") - 1)))
+    positions = (targets.select(group, F.floor("_at").alias("_pos"))
+                        .union(targets.select(group, F.ceil("_at").alias("_pos"))).distinct())
+    located = positions.join(offsets, on=group).where(
+        (F.col("_pos") >= F.col("_offset")) & (F.col("_pos") < F.col("_offset") + F.col("_size")))
+    runs = (keyed.join(F.broadcast(located.select(group, "_bucket", "_offset").distinct()),
+                       on=[group, "_bucket"])
+                 .withColumn("_end", F.col("_offset") + F.sum("_c").over(
+                     Window.partitionBy(group, "_bucket").orderBy("_v")
+                     .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+                 .withColumn("_start", F.col("_end") - F.col("_c")))
+    at_pos = (F.broadcast(located.select(group, "_bucket", "_pos"))
+              .join(runs, on=[group, "_bucket"])
+              .where((F.col("_pos") >= F.col("_start")) & (F.col("_pos") < F.col("_end")))
+              .select(group, "_pos", "_v"))
+    lo = at_pos.select(group, F.col("_pos").alias("_lo"), F.col("_v").alias("_vlo"))
+    hi = at_pos.select(group, F.col("_pos").alias("_hi"), F.col("_v").alias("_vhi"))
+    picked = targets.withColumns({"_lo": F.floor("_at"), "_hi": F.ceil("_at")})
+    return (picked.join(lo, on=[group, "_lo"]).join(hi, on=[group, "_hi"])
+                  .select(group, "p", (F.col("_vlo") + (F.col("_at") - F.col("_lo"))
+                                       * (F.col("_vhi") - F.col("_vlo"))).alias("quantile")))
+
+
 def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """count, nulls, mean, sample stddev, min, exact quartiles, max per column.
 
-    One pass computes every statistic of every column (exact ``percentile``
-    with linear interpolation), then the single wide row is unpivoted with
-    ``stack`` so the output has one row per column.
+    The table is unpivoted once to (column_name, value); moments come from one
+    grouped aggregate and the quartiles from ``exact_quantiles``, so no step
+    holds a whole column in one task.
     """
     fields = [f for f in df.schema.fields
               if isinstance(f.dataType, NumericType)
@@ -218,27 +277,25 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
     if cols is not None:
         order = {c: i for i, c in enumerate(cols)}
         fields.sort(key=lambda f: order[f.name])
-    aggs = []
-    for i, f in enumerate(fields):
-        c = F.col(f.name).cast("double")
-        aggs += [F.count(c).alias(f"c{i}"),
-                 F.count_if(c.isNull()).alias(f"n{i}"),
-                 F.avg(c).alias(f"m{i}"), F.stddev_samp(c).alias(f"s{i}"),
-                 F.min(c).alias(f"lo{i}"),
-                 F.percentile(c, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}"),
-                 F.max(c).alias(f"hi{i}")]
-    wide = df.agg(*aggs)
-    rows = []
-    for i, f in enumerate(fields):
-        rows.append(F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.lit(f.dataType.simpleString()).alias("data_type"),
-            F.col(f"c{i}").alias("count"), F.col(f"n{i}").alias("nulls"),
-            F.col(f"m{i}").alias("mean"), F.col(f"s{i}").alias("stddev"),
-            F.col(f"lo{i}").alias("min"),
-            F.col(f"q{i}")[0].alias("q25"), F.col(f"q{i}")[1].alias("q50"),
-            F.col(f"q{i}")[2].alias("q75"), F.col(f"hi{i}").alias("max")))
-    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    pairs = F.array(*[F.struct(F.lit(f.name).alias("column_name"),
+                               F.col(f.name).cast("double").alias("value")) for f in fields])
+    long = df.select(F.explode(pairs).alias("kv")).select("kv.*")
+    moments = long.groupBy("column_name").agg(
+        F.count("value").alias("count"), F.count_if(F.col("value").isNull()).alias("nulls"),
+        F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev"),
+        F.min("value").alias("min"), F.max("value").alias("max"))
+    stats = moments.select("column_name", F.col("count").alias("_n"), F.col("min").alias("_min"),
+                           F.col("max").alias("_max")).where(F.col("_n") > 0)
+    q = exact_quantiles(long, "column_name", "value", [0.25, 0.5, 0.75], stats)
+    quartiles = q.groupBy("column_name").agg(
+        *[F.max(F.when(F.col("p") == p, F.col("quantile"))).alias(n)
+          for p, n in [(0.25, "q25"), (0.5, "q50"), (0.75, "q75")]])
+    types = df.sparkSession.createDataFrame(
+        [(f.name, f.dataType.simpleString()) for f in fields], "column_name string, data_type string")
+    return (F.broadcast(types).join(moments, on="column_name", how="left")
+            .join(quartiles, on="column_name", how="left")
+            .select("column_name", "data_type", "count", "nulls", "mean", "stddev", "min",
+                    "q25", "q50", "q75", "max"))
 
 
 def pivot_sum(df: DataFrame, index: str | Sequence[str], col: str, value: str,

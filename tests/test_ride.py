@@ -102,3 +102,22 @@ def test_land_by_hour_stream(spark, sf001):
 
 def test_quarantine_report(spark, sf001):
     assert_same_rows(ride.ride_quarantine_report(spark, sf001), sf001, ride.QUARANTINE_REPORT_SQL)
+
+
+def test_exact_quantiles_match_brute_force(spark):
+    import random
+
+    import pandas as pd
+
+    from lakeshore.operators.relational import exact_quantiles
+    rng = random.Random(5)
+    # made-up values: heavy ties, negatives, NULLs and single-value groups
+    rows = ([("a", float(rng.choice([0, 0, 0, 1.5, -2, 7]))) for _ in range(500)]
+            + [("b", rng.uniform(-1e6, 1e6)) for _ in range(300)] + [("b", None)] * 5
+            + [("c", 42.0)] + [("d", 1.0), ("d", 2.0)])
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {(r.g, r.p): r.quantile for r in exact_quantiles(df, "g", "v", [0.0, 0.25, 0.5, 0.9, 1.0]).collect()}
+    pdf = pd.DataFrame(rows, columns=["g", "v"]).dropna()
+    for g, part in pdf.groupby("g"):
+        for p in [0.0, 0.25, 0.5, 0.9, 1.0]:
+            assert abs(got[(g, p)] - part["v"].quantile(p)) <= 1e-9 * max(1.0, abs(part["v"].quantile(p)))
