@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import quality, relational, warehouse
-from ..session import dataset_path, read_table
+from ..session import dataset_path, new_version_path, read_table
 
 
 def top_destinations(flights: DataFrame, k: int = 5) -> DataFrame:
@@ -86,16 +86,16 @@ def grocery_sample_load(spark: SparkSession, data_dir: str, n: int = 10_000,
     the written tables must find no orphan.
     """
     orders = read_table(spark, data_dir, "orders")
-    base = dataset_path(spark, data_dir, "grocery")
+    base = new_version_path(dataset_path(spark, data_dir, "grocery"))
     sampled = relational.sample_exact(orders, n, seed)
-    sampled.write.mode("overwrite").parquet(f"{base}/orders")
+    sampled.write.parquet(f"{base}/orders")
     loaded = spark.read.parquet(f"{base}/orders")
     custs = read_table(spark, data_dir, "customer").join(
         loaded.select(F.col("o_custkey").alias("c_custkey")), "c_custkey", "left_semi")
     lines = read_table(spark, data_dir, "lineitem").join(
         loaded.select(F.col("o_orderkey").alias("l_orderkey")), "l_orderkey", "left_semi")
-    custs.write.mode("overwrite").parquet(f"{base}/customer")
-    lines.write.mode("overwrite").parquet(f"{base}/lineitem")
+    custs.write.parquet(f"{base}/customer")
+    lines.write.parquet(f"{base}/lineitem")
     orphans = quality.check_foreign_key(spark.read.parquet(f"{base}/lineitem"), loaded,
                                         "l_orderkey", "o_orderkey")
     if orphans.limit(1).count():
@@ -136,6 +136,7 @@ def daily_user_events_job(spark: SparkSession, data_dir: str, start: str | None
     """Job: count per day and user; a rerun replaces only the interval's days."""
     out = dataset_path(spark, data_dir, "web", "daily_user_events")
     counts = daily_user_events(read_table(spark, data_dir, "events"), start, end)
+    # Only the interval's own day partitions of this job's table are replaced.
     (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("event_date").parquet(out))
     result = spark.read.parquet(out)

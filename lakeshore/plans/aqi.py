@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import relational
-from ..session import dataset_path, read_table
+from ..session import dataset_path, read_table, write_version
 from ..streaming.core import read_table_stream, run_available
 
 ENRICHED_SCHEMA = (
@@ -120,8 +120,8 @@ def record_batch_summary(summary_path: str):
 
 
 def aqi_delivery_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = dataset_path(spark, data_dir, "aqi", "delivery_batches")
-    delivery_batches(read_table(spark, data_dir, "aqi_readings")).write.mode("overwrite").parquet(path)
+    path = write_version(delivery_batches(read_table(spark, data_dir, "aqi_readings")),
+                         dataset_path(spark, data_dir, "aqi", "delivery_batches"))
     return spark.read.parquet(path)
 
 

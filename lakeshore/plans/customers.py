@@ -55,8 +55,8 @@ def scd2_history(images: DataFrame) -> DataFrame:
 
 def customer_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: load every landed file once into staging."""
-    path = dataset_path(spark, data_dir, "customers", "staging")
-    ingest_once(load_feed(spark, data_dir)).write.mode("overwrite").parquet(path)
+    path = write_version(ingest_once(load_feed(spark, data_dir)),
+                         dataset_path(spark, data_dir, "customers", "staging"))
     return spark.read.parquet(path)
 
 
@@ -247,6 +247,7 @@ def scd1_batch_handler(spark: SparkSession, base: str):
         except Exception:  # the first batch finds no table yet
             current = None
         state = merge_batch_into_current(current, batch)
+        # A replayed batch rewrites its own version with identical content.
         state.write.mode("overwrite").parquet(f"{base}/batch={batch_id}")
     return handler
 

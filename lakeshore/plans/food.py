@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators import quality, relational, warehouse
 from ..operators.keys import surrogate_key, surrogate_key_sql
-from ..session import dataset_path, read_table
+from ..session import dataset_path, new_version_path, read_table, write_version
 from ..sources import files
 
 AS_OF = "2025-01-01"
@@ -111,10 +111,10 @@ def _audit_path(spark: SparkSession, data_dir: str) -> str:
 
 def _load(spark: SparkSession, data_dir: str, job: str, table: str,
           df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    path = dataset_path(spark, data_dir, "food", table)
+    path = new_version_path(dataset_path(spark, data_dir, "food", table))
     audit = warehouse.audited_write(
         spark, _audit_path(spark, data_dir), job, table, df,
-        lambda d: d.write.mode("overwrite").parquet(path))
+        lambda d: d.write.parquet(path))
     return spark.read.parquet(path), audit
 
 
@@ -222,9 +222,9 @@ def food_orders_update_where(spark: SparkSession, data_dir: str,
         predicate = ((F.col("order_status") == "Pending")
                      & (F.col("order_date") < F.lit(as_of).cast("timestamp") - F.expr("INTERVAL 2 DAYS")))
     updated, hit = warehouse.update_where(orders.select(*ORDER_COLUMNS), assignments, predicate)
-    path = dataset_path(spark, data_dir, "food", "orders_updated")
+    path = new_version_path(dataset_path(spark, data_dir, "food", "orders_updated"))
     warehouse.audited_write(spark, _audit_path(spark, data_dir), "orders_update", "orders", updated,
-                            lambda d: d.drop("_hit").write.mode("overwrite").parquet(path),
+                            lambda d: d.drop("_hit").write.parquet(path),
                             updated=hit)
     return spark.read.parquet(path)
 
@@ -239,9 +239,9 @@ def food_orders_delete_where(spark: SparkSession, data_dir: str,
     cols = ["order_id", "customer_id", "restaurant_id", "order_date", "order_status",
             "total_amount", "payment_status"]
     kept = warehouse.delete_where(orders.select(*cols), predicate)
-    path = dataset_path(spark, data_dir, "food", "orders_after_delete")
+    path = new_version_path(dataset_path(spark, data_dir, "food", "orders_after_delete"))
     warehouse.audited_write(spark, _audit_path(spark, data_dir), "orders_delete", "orders", kept,
-                            lambda d: d.write.mode("overwrite").parquet(path),
+                            lambda d: d.write.parquet(path),
                             deleted_from=orders)
     return spark.read.parquet(path)
 
@@ -284,7 +284,7 @@ def food_orders_export_quoted(spark: SparkSession, data_dir: str, n_files: int =
     """Job: export orders as fully quoted CSV files; return the rows read back."""
     _, _, orders = _tables(spark, data_dir)
     df = (query if query is not None else orders).select(*EXPORT_COLUMNS)
-    path = dataset_path(spark, data_dir, "food", "orders_export")
+    path = new_version_path(dataset_path(spark, data_dir, "food", "orders_export"))
     files.write_csv_exact(df, path, n_files)
     return files.read_csv_exact(spark, path, EXPORT_SCHEMA)
 
@@ -298,8 +298,8 @@ def food_orders_split_chunks(spark: SparkSession, data_dir: str, n: int = 8) ->
     chunks = (numbered.crossJoin(F.broadcast(total))
                       .withColumn("chunk", F.ceil(F.col("position") / size).cast("int"))
                       .drop("_r"))
-    path = dataset_path(spark, data_dir, "food", "order_chunks")
-    chunks.write.mode("overwrite").partitionBy("chunk").parquet(path)
+    path = write_version(chunks, dataset_path(spark, data_dir, "food", "order_chunks"),
+                         partition_by=["chunk"])
     return spark.read.parquet(path).select("order_id", "position", "chunk")
 
 

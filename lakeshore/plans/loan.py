@@ -88,9 +88,7 @@ def stage_bureau(raw: DataFrame) -> DataFrame:
 
 
 def _write_stage(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> DataFrame:
-    path = dataset_path(spark, data_dir, "loan", name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(write_version(df, dataset_path(spark, data_dir, "loan", name)))
 
 
 def loan_stage_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,9 +242,7 @@ def _model(spark: SparkSession, data_dir: str):
 
 def loan_fraud_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = _model(spark, data_dir)[0]
-    path = dataset_path(spark, data_dir, "loan", "fact_application")
-    fact.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(write_version(fact, dataset_path(spark, data_dir, "loan", "fact_application")))
 
 
 def _view(df: DataFrame, name: str) -> DataFrame:

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import dataset_path, read_table
+from ..session import dataset_path, new_version_path, read_table
 from ..sources import files
 
 # Declared nested schema of a fetched page.
@@ -84,7 +84,8 @@ def track_popularity(pages: DataFrame) -> DataFrame:
 
 def _write_dated(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> DataFrame:
     """Write ``df`` as CSV under a folder dated by the run; return it read back."""
-    path = dataset_path(spark, data_dir, "playlists", name, f"run_date={dt.date.today()}")
+    path = new_version_path(dataset_path(spark, data_dir, "playlists", name,
+                                         f"run_date={dt.date.today()}"))
     files.write_csv_exact(df, path, spark.sparkContext.defaultParallelism)
     return files.read_csv_exact(spark, path, df.schema)
 

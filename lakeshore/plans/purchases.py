@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import dataset_path, read_table
+from ..session import dataset_path, read_table, write_version
 from ..streaming.core import read_table_stream, run_available
 
 FIELDS = {"username": "string", "currency": "string", "amount": "double",
@@ -73,7 +73,7 @@ def load_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: decode the log; quarantined messages are written with raw text."""
     rows, bad = decode(read_table(spark, data_dir, "purchase_log"))
-    bad.write.mode("overwrite").parquet(dataset_path(spark, data_dir, "purchases", "quarantine"))
+    write_version(bad, dataset_path(spark, data_dir, "purchases", "quarantine"))
     return rows.select(*DECODED_COLUMNS)
 
 
@@ -92,8 +92,8 @@ def schema_drift(decoded: DataFrame) -> DataFrame:
 def purchase_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: split decoded purchases; dead letters go to their own output."""
     out = schema_drift(load_decoded(spark, data_dir))
-    path = dataset_path(spark, data_dir, "purchases", "drift_split")
-    out.write.mode("overwrite").partitionBy("status").parquet(path)
+    path = write_version(out, dataset_path(spark, data_dir, "purchases", "drift_split"),
+                         partition_by=["status"])
     return spark.read.parquet(path).select("topic", "partition", "offset", "username",
                                            "amount", "drifted", "status")
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ..operators import quality, relational
 from ..operators.keys import surrogate_key, surrogate_key_sql
-from ..session import cut_lineage, dataset_path, read_table
+from ..session import cut_lineage, dataset_path, read_table, write_version
 
 TRIP_COLUMNS = [
     "trip_id", "vendor_id", "pickup_datetime", "dropoff_datetime", "event_time",
@@ -97,11 +97,11 @@ def ride_trips_refine(spark: SparkSession, data_dir: str) -> DataFrame:
     them.  A rerun overwrites the output.
     """
     good, bad = split_valid(cut_lineage(latest_versions(load_trips(spark, data_dir))))
-    out = dataset_path(spark, data_dir, "ride", "trips_refined")
-    (good.repartitionByRange(spark.sparkContext.defaultParallelism,
-                             "trip_date", "pickup_datetime")
-         .write.mode("overwrite").partitionBy("trip_date").parquet(out))
-    bad.write.mode("overwrite").parquet(dataset_path(spark, data_dir, "ride", "trips_quarantine"))
+    out = write_version(good.repartitionByRange(spark.sparkContext.defaultParallelism,
+                                                "trip_date", "pickup_datetime"),
+                        dataset_path(spark, data_dir, "ride", "trips_refined"),
+                        partition_by=["trip_date"])
+    write_version(bad, dataset_path(spark, data_dir, "ride", "trips_quarantine"))
     return spark.read.parquet(out).select(*TRIP_COLUMNS, "trip_date")
 
 
@@ -148,9 +148,8 @@ def ride_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     refined = cut_lineage(refined_for_reports(spark, data_dir))
     for name, dim in dimensions(refined).items():
-        dim.write.mode("overwrite").parquet(dataset_path(spark, data_dir, "ride", name))
-    fact_path = dataset_path(spark, data_dir, "ride", "fact_trips")
-    trip_fact(refined).write.mode("overwrite").parquet(fact_path)
+        write_version(dim, dataset_path(spark, data_dir, "ride", name))
+    fact_path = write_version(trip_fact(refined), dataset_path(spark, data_dir, "ride", "fact_trips"))
     return spark.read.parquet(fact_path)
 
 
@@ -167,8 +166,7 @@ def ride_revenue_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report: revenue per vendor, saved as a named model table."""
     refined = refined_for_reports(spark, data_dir)
     out = revenue_by_vendor(trip_fact(refined), dimensions(refined)["dim_vendor"])
-    path = dataset_path(spark, data_dir, "ride", "models", "revenue_by_vendor")
-    out.write.mode("overwrite").parquet(path)
+    path = write_version(out, dataset_path(spark, data_dir, "ride", "models", "revenue_by_vendor"))
     spark.read.parquet(path).createOrReplaceTempView("ride_revenue_by_vendor")
     return spark.table("ride_revenue_by_vendor").orderBy(
         F.desc("revenue"), F.asc_nulls_last("vendor_id"))
@@ -270,6 +268,7 @@ def ride_fact_for_day(spark: SparkSession, data_dir: str, day: str = "2024-02-15
     """Job: recompute one day of the fact and overwrite only that partition."""
     out = dataset_path(spark, data_dir, "ride", "fact_by_day")
     (fact_for_day(load_trips(spark, data_dir), day)
+        # Replaces only this day's partition of the job's own fact table.
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("trip_date").parquet(out))
     return (spark.read.parquet(out).where(F.col("trip_date") == F.lit(day).cast("date"))
@@ -286,8 +285,8 @@ def ride_trips_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from ..operators.warehouse import cluster_rewrite
     refined = refine(load_trips(spark, data_dir))
-    out = dataset_path(spark, data_dir, "ride", "trips_clustered")
-    cluster_rewrite(refined, "trip_date", ["pickup_datetime"]).write.mode("overwrite").parquet(out)
+    out = write_version(cluster_rewrite(refined, "trip_date", ["pickup_datetime"]),
+                        dataset_path(spark, data_dir, "ride", "trips_clustered"))
     return spark.read.parquet(out).select("trip_id", "trip_date", "pickup_datetime",
                                           "pickup_location", "total_amount")
 

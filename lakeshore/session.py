@@ -91,16 +91,26 @@ def dataset_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return output_path(spark, "datasets", tag, *parts)
 
 
-def write_version(df: DataFrame, base: str) -> str:
+def new_version_path(base: str) -> str:
+    """A version folder under ``base`` that no earlier run has used."""
+    import time
+
+    return f"{base}/version={time.time_ns() // 1000:020d}"
+
+
+def write_version(df: DataFrame, base: str, partition_by: tuple[str, ...] | list[str] = (),
+                  fmt: str = "parquet", **options: str) -> str:
     """Write ``df`` as a new version folder under ``base`` and return its path.
 
-    Versions are never overwritten, so a job may read the current version
-    while writing the next one; readers pick the greatest version.
+    Versions are never overwritten or deleted, so a job may read the current
+    version while writing the next one, a rerun replaces the output by adding
+    a newer version, and readers pick the greatest version.
     """
-    import time
-
-    path = f"{base}/version={time.time_ns() // 1000:020d}"
-    df.write.mode("errorifexists").parquet(path)
+    path = new_version_path(base)
+    writer = df.write.mode("errorifexists").format(fmt).options(**options)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
     return path
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def save_table(df: DataFrame, name: str, path: str, mode: str = "overwrite",
+def save_table(df: DataFrame, name: str, path: str, mode: str = "errorifexists",
                partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as the external Parquet table ``name`` at ``path``."""
     writer = df.write.mode(mode).format("parquet").option("path", path)

@@ -55,7 +55,7 @@ def _require(spark: SparkSession, fmt: str, path: str) -> None:
 def write_avro(df: DataFrame, path: str, schema_json: str | None = None) -> None:
     """Write Avro files, with an explicit Avro schema when given."""
     _require(df.sparkSession, "avro", path)
-    writer = df.write.format("avro").mode("overwrite")
+    writer = df.write.format("avro")
     if schema_json:
         writer = writer.option("avroSchema", schema_json)
     writer.save(path)

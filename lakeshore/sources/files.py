@@ -81,7 +81,7 @@ def write_csv_exact(df: DataFrame, path: str, n_files: int) -> None:
         yield from batches
 
     (lines.repartition(n_files).mapInArrow(with_header, "value string")
-          .write.mode("overwrite").text(path))
+          .write.text(path))
 
 
 def read_csv_exact(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -98,7 +98,7 @@ NULL_SENTINEL = "\u0000null"
 
 
 def write_partitioned(df: DataFrame, path: str, cols: Sequence[str],
-                      fmt: str = "parquet", mode: str = "overwrite") -> None:
+                      fmt: str = "parquet", mode: str = "errorifexists") -> None:
     """One directory per key value, range-balanced across tasks."""
     n = df.sparkSession.sparkContext.defaultParallelism
     (df.repartitionByRange(n, *cols).write.mode(mode).partitionBy(*cols)
@@ -114,7 +114,7 @@ def scan_orc(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.orc(path)
 
 
-def write_files(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",
+def write_files(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists",
                 n_files: int | None = None, **options: str) -> None:
     """CSV, JSON or Parquet output, optionally into exactly ``n_files`` files."""
     out = df.repartition(n_files) if n_files else df

@@ -32,7 +32,7 @@ def test_letter_counts_case_and_whitespace(spark):
 def test_grocery_sample_keeps_foreign_keys(spark, sf001):
     orders = analytics.grocery_sample_load(spark, sf001, n=500, seed=7)
     assert orders.count() == 500
-    base = dataset_path(spark, sf001, "grocery")
+    base = orders.inputFiles()[0].rsplit("/orders/", 1)[0]
     lines = spark.read.parquet(f"{base}/lineitem")
     custs = spark.read.parquet(f"{base}/customer")
     assert quality.check_foreign_key(lines, orders, "l_orderkey", "o_orderkey").count() == 0
