@@ -73,10 +73,14 @@ def customer_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nth_file(images: DataFrame, n: int) -> DataFrame:
-    """The n-th distinct file in (landed_at, file_name) order, as one row."""
-    files = images.select(*FILE_ORDER).distinct()
-    return (files.withColumn("_n", F.row_number().over(Window.orderBy(*FILE_ORDER)))
-                 .where(F.col("_n") == n).drop("_n"))
+    """The n-th distinct file in (landed_at, file_name) order, as one row.
+
+    A top-n (per-partition bounded heaps) keeps only the first ``n`` files,
+    so the numbering window sees at most ``n`` rows however many files landed.
+    """
+    head = images.select(*FILE_ORDER).distinct().orderBy(*FILE_ORDER).limit(n)
+    return (head.withColumn("_n", F.row_number().over(Window.orderBy(*FILE_ORDER)))
+                .where(F.col("_n") == n).drop("_n"))
 
 
 def change_feed_for_file(images: DataFrame, file_row: DataFrame) -> DataFrame:
