@@ -290,9 +290,11 @@ def cluster_rewrite(df: DataFrame, by: str, sort_by: Sequence[str],
 
     Range partitioning on ``by`` followed by a per-partition sort gives files
     whose min/max statistics are narrow, so a filter on ``by`` skips files.
+    The sort columns join the range key, so a very busy ``by`` value is split
+    over several files rather than written by one task.
     """
     parts = n_parts or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartitionByRange(parts, by).sortWithinPartitions(by, *sort_by)
+    return df.repartitionByRange(parts, by, *sort_by).sortWithinPartitions(by, *sort_by)
 
 
 # --- audited loads -------------------------------------------------------------

@@ -121,3 +121,15 @@ def test_exact_quantiles_match_brute_force(spark):
     for g, part in pdf.groupby("g"):
         for p in [0.0, 0.25, 0.5, 0.9, 1.0]:
             assert abs(got[(g, p)] - part["v"].quantile(p)) <= 1e-9 * max(1.0, abs(part["v"].quantile(p)))
+
+
+def test_clustered_files_cover_narrow_date_ranges(spark, sf001):
+    out = ride.ride_trips_clustered(spark, sf001)
+    per_file = (out.select(F.input_file_name().alias("f"), "trip_date").groupBy("f")
+                   .agg(F.min("trip_date").alias("lo"), F.max("trip_date").alias("hi")).collect())
+    ranges = sorted((r.lo, r.hi) for r in per_file)
+    # ranges do not interleave: each file starts at or after the previous file's end
+    assert all(b[0] >= a[1] for a, b in zip(ranges, ranges[1:]))
+    day = ranges[len(ranges) // 2][0]
+    touching = [r for r in ranges if r[0] <= day <= r[1]]
+    assert len(touching) <= 3
