@@ -221,7 +221,9 @@ def exact_quantiles(long: DataFrame, group: str, value: str, probs: Sequence[flo
     3. only those buckets' distinct values get running counts, and each
        needed position is matched to the value whose run covers it.
 
-    ``stats`` may supply (group, _n, _min, _max) computed elsewhere.
+    ``stats`` may supply (group, _n, _min, _max) computed elsewhere.  The
+    per-group tables hold a few rows per group; joins to them are left to
+    adaptive execution, which broadcasts them only when they are small.
     Returns (group, p, quantile).
     """
     vals = long.where(F.col(value).isNotNull()).select(group, F.col(value).cast("double").alias("_v"))
@@ -232,7 +234,7 @@ def exact_quantiles(long: DataFrame, group: str, value: str, probs: Sequence[flo
     width = (F.col("_max") - F.col("_min")) / buckets
     bucket = F.when(width > 0, F.least(F.floor((F.col("_v") - F.col("_min")) / width),
                                        F.lit(buckets - 1))).otherwise(F.lit(0))
-    keyed = (freq.join(F.broadcast(stats.select(group, "_min", "_max")), on=group)
+    keyed = (freq.join(stats.select(group, "_min", "_max"), on=group)
                  .withColumn("_bucket", bucket.cast("int")).drop("_min", "_max"))
     sizes = keyed.groupBy(group, "_bucket").agg(F.sum("_c").alias("_size"))
     offsets = sizes.select(
@@ -246,13 +248,13 @@ def exact_quantiles(long: DataFrame, group: str, value: str, probs: Sequence[flo
                         .union(targets.select(group, F.ceil("_at").alias("_pos"))).distinct())
     located = positions.join(offsets, on=group).where(
         (F.col("_pos") >= F.col("_offset")) & (F.col("_pos") < F.col("_offset") + F.col("_size")))
-    runs = (keyed.join(F.broadcast(located.select(group, "_bucket", "_offset").distinct()),
+    runs = (keyed.join(located.select(group, "_bucket", "_offset").distinct(),
                        on=[group, "_bucket"])
                  .withColumn("_end", F.col("_offset") + F.sum("_c").over(
                      Window.partitionBy(group, "_bucket").orderBy("_v")
                      .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
                  .withColumn("_start", F.col("_end") - F.col("_c")))
-    at_pos = (F.broadcast(located.select(group, "_bucket", "_pos"))
+    at_pos = (located.select(group, "_bucket", "_pos")
               .join(runs, on=[group, "_bucket"])
               .where((F.col("_pos") >= F.col("_start")) & (F.col("_pos") < F.col("_end")))
               .select(group, "_pos", "_v"))
