@@ -272,3 +272,45 @@ def stream_scd1(spark: SparkSession, landing: str, base: str, checkpoint: str,
     versions = spark.read.parquet(base)
     top = versions.agg(F.max("batch")).first()[0]
     return versions.where(F.col("batch") == top).drop("batch")
+
+
+def history_violations(history: DataFrame) -> DataFrame:
+    """Rows breaking the type 2 laws; empty when the history is sound.
+
+    'gap_or_overlap': a version whose end is not the next version's start;
+    'bad_interval': end not after start; 'current_count': a customer without
+    exactly one current version, or whose current version is not the last.
+    Each per-customer check runs over that customer's versions only.
+    """
+    w = Window.partitionBy("customer_id").orderBy("start_time")
+    marked = history.select(
+        "customer_id", "start_time", "end_time", "is_current",
+        F.lead("start_time").over(w).alias("_next"),
+        F.count_if("is_current").over(Window.partitionBy("customer_id")).alias("_currents"))
+    gap = marked.where(F.col("_next").isNotNull() & (F.col("end_time") != F.col("_next")))
+    bad = marked.where(F.col("end_time") <= F.col("start_time"))
+    cur = marked.where((F.col("_currents") != 1)
+                       | (F.col("is_current") & F.col("_next").isNotNull())
+                       | (~F.col("is_current") & F.col("_next").isNull()))
+    return relational.union_by_name([
+        gap.select("customer_id", F.lit("gap_or_overlap").alias("check"), "start_time"),
+        bad.select("customer_id", F.lit("bad_interval").alias("check"), "start_time"),
+        cur.select("customer_id", F.lit("current_count").alias("check"), "start_time")])
+
+
+def customer_history_laws(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data test over the type 2 customer history built from the landed feed."""
+    return history_violations(scd2_history(file_images(ingest_once(load_feed(spark, data_dir)))))
+
+
+HISTORY_LAWS_SQL = f"""
+WITH h AS ({SCD2_SQL}),
+m AS (SELECT *, lead(start_time) OVER (PARTITION BY customer_id ORDER BY start_time) AS nxt,
+             count(*) FILTER (WHERE is_current) OVER (PARTITION BY customer_id) AS currents FROM h)
+SELECT customer_id, 'gap_or_overlap' AS "check", start_time FROM m WHERE nxt IS NOT NULL AND end_time <> nxt
+UNION ALL
+SELECT customer_id, 'bad_interval', start_time FROM m WHERE end_time <= start_time
+UNION ALL
+SELECT customer_id, 'current_count', start_time FROM m
+WHERE currents <> 1 OR (is_current AND nxt IS NOT NULL) OR (NOT is_current AND nxt IS NULL)
+"""

@@ -92,3 +92,19 @@ def test_stream_scd1_equals_batch_and_restarts(spark, tmp_path):
     assert out[2].email is None and str(out[2].update_timestamp) == "2024-02-02 00:00:00"
     again = stream_scd1(spark, str(landing), base, ck)  # restart: nothing new to apply
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, out.values()))
+
+
+def test_history_laws_job(spark, sf001):
+    assert_same_rows(cust.customer_history_laws(spark, sf001), sf001, cust.HISTORY_LAWS_SQL)
+    assert cust.customer_history_laws(spark, sf001).count() == 0
+
+
+def test_history_violations_flag_broken_rows(spark):
+    # made-up broken history: an overlap and two current versions
+    rows = [(1, "2024-01-01", "2024-01-05", False), (1, "2024-01-03", "9999-12-31", True),
+            (2, "2024-01-01", "9999-12-31", True), (2, "2024-02-01", "9999-12-31", True)]
+    h = spark.createDataFrame(rows, "customer_id long, s string, e string, is_current boolean").select(
+        "customer_id", F.col("s").cast("timestamp").alias("start_time"),
+        F.col("e").cast("timestamp").alias("end_time"), "is_current")
+    got = sorted((r.customer_id, r.check) for r in cust.history_violations(h).collect())
+    assert (1, "gap_or_overlap") in got and (2, "current_count") in got
