@@ -543,3 +543,30 @@ r AS (SELECT CASE WHEN pickup_datetime IS NULL THEN 'missing pickup_datetime'
 SELECT reason, count(*) AS trips, count(*) / (SELECT count(*) FROM latest) AS share
 FROM r WHERE reason IS NOT NULL GROUP BY reason
 """
+
+
+def ride_zone_share_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup day and zone: trips, share of the day's trips and the day's rank.
+
+    Counting is a partial aggregate per (day, zone); the share and rank
+    windows run per day over one row per zone, so the busiest zone never
+    gathers its trips in one task.
+    """
+    refined = refined_for_reports(spark, data_dir)
+    per = refined.groupBy("trip_date", "pickup_borough", "pickup_location").agg(
+        F.count(F.lit(1)).alias("trips"))
+    day = Window.partitionBy("trip_date")
+    return per.select(
+        "trip_date", "pickup_borough", "pickup_location", "trips",
+        (F.col("trips") / F.sum("trips").over(day)).alias("share"),
+        F.dense_rank().over(day.orderBy(F.desc("trips"))).alias("rank"))
+
+
+ZONE_SHARE_BY_DAY_SQL = f"""
+WITH z AS (SELECT trip_date, pickup_borough, pickup_location, count(*) AS trips
+           FROM ({REFINED_TRIPS_SQL}) GROUP BY ALL)
+SELECT trip_date, pickup_borough, pickup_location, trips,
+       trips / sum(trips) OVER (PARTITION BY trip_date) AS share,
+       CAST(dense_rank() OVER (PARTITION BY trip_date ORDER BY trips DESC) AS INTEGER) AS rank
+FROM z
+"""

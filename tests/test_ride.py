@@ -133,3 +133,7 @@ def test_clustered_files_cover_narrow_date_ranges(spark, sf001):
     day = ranges[len(ranges) // 2][0]
     touching = [r for r in ranges if r[0] <= day <= r[1]]
     assert len(touching) <= 3
+
+
+def test_zone_share_by_day(spark, sf001):
+    assert_same_rows(ride.ride_zone_share_by_day(spark, sf001), sf001, ride.ZONE_SHARE_BY_DAY_SQL)
