@@ -64,20 +64,25 @@ def segmented_trailing_sum(df: DataFrame, key: str, seg: Column, order: Sequence
 
     Inside a segment a bounded frame does the work; the first ``rows`` rows
     of a segment also need the tail of earlier segments, which comes from a
-    per-segment table holding each segment's last ``rows`` values.  Every
-    segment holds at least one row, so the needed tail lies within the
-    previous ``rows`` segments.  NULLs are ignored; all-NULL gives NULL.
+    per-segment table holding each segment's last ``rows`` values (only those
+    rows are collected, so the table stays ``rows`` values per segment however
+    busy a segment is).  Every segment holds at least one row, so the needed
+    tail lies within the previous ``rows`` segments.  NULLs are ignored;
+    all-NULL gives NULL.
     """
     d = df.withColumn("_seg", seg)
     ordered = _seg_window(key, "_seg", order)
     frame = ordered.rowsBetween(-rows, Window.currentRow)
     boxed = F.struct(F.col(value).cast("bigint").alias("v"))
     inner = d.withColumn("_own", F.collect_list(boxed).over(frame))
-    tails = (d.groupBy(key, "_seg")
+    from_end = Window.partitionBy(key, "_seg").orderBy(*[F.col(o).desc() for o in order])
+    last_rows = d.withColumn("_from_end", F.row_number().over(from_end)).where(
+        F.col("_from_end") <= rows)
+    tails = (last_rows.groupBy(key, "_seg")
               .agg(F.sort_array(F.collect_list(F.struct(*[F.col(o) for o in order], boxed.alias("b"))),
                                 asc=False).alias("_desc"))
               .select(key, "_seg",
-                      F.reverse(F.slice(F.transform("_desc", lambda x: x["b"]), 1, rows)).alias("_tail")))
+                      F.reverse(F.transform("_desc", lambda x: x["b"])).alias("_tail")))
     prev = Window.partitionBy(key).orderBy("_seg").rowsBetween(-rows, -1)
     carry = tails.select(key, "_seg", F.flatten(F.collect_list("_tail").over(prev)).alias("_before"))
     joined = inner.join(carry, on=[key, "_seg"], how="left")
