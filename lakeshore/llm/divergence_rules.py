@@ -153,7 +153,10 @@ def judge(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
             .withColumns({"class_distance": divergence("own_classes", "classes"),
                           "word_distance": divergence("own_counts", "common_counts"),
                           "base_failed": failed})
-            .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(strange, F.lit(False)))
+            # The optimiser repeats a deterministic verdict, with all that it is made of, in every
+            # filter on it.  The last term is always true, but not deterministic, and so prevents that.
+            .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(strange, F.lit(False))
+                        & (F.monotonically_increasing_id() >= 0))
             .drop("language", "body", "words", "found", "own_classes", "own_counts", "classes", "common",
                   "common_counts"))
 
