@@ -20,7 +20,7 @@ import pyarrow as pa
 #: Unicode white space, as the tokenizer's split pattern understands it.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
-CACHED_CHUNKS = 500_000
+CACHED_CHUNKS = 1_000_000
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
