@@ -114,12 +114,14 @@ def filter_time_of_day(df: DataFrame, ts: str, clock_from: str,
 def sample_exact(df: DataFrame, n: int, seed: int) -> DataFrame:
     """Exactly ``min(n, rows)`` row occurrences, uniformly, repeatable by seed.
 
-    Each row gets a uniform random key from a seeded generator; the ``n``
-    smallest keys win (a top-k, which Spark runs as a per-partition
-    ``TakeOrderedAndProject`` with no global sort of the table).
+    Equal rows are counted and numbered, and the ``n`` occurrences with the
+    smallest hashes of row, number and seed are taken.  So the sample depends
+    on the rows alone, not on how they are split into files or partitions.
     """
-    return (df.withColumn("_r", F.rand(seed))
-              .orderBy("_r").limit(n).drop("_r"))
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_times"))
+    numbered = counted.withColumn("_number", F.explode(F.sequence(F.lit(1), F.col("_times").cast("int"))))
+    return (numbered.withColumn("_key", F.xxhash64(F.lit(seed), "_number", *df.columns))
+            .orderBy("_key", *df.columns).limit(n).select(*df.columns))
 
 
 def impute_mean(df: DataFrame, col: str, out: str, places: int = 2) -> DataFrame:

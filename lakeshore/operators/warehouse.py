@@ -324,7 +324,7 @@ def audited_write(spark: SparkSession, audit_path: str, job_name: str,
     try:
         write(observed)
     except Exception as exc:  # logged in the audit row, then re-raised
-        status, error = "FAILED", str(exc)[:4000]
+        status, error = "FAILED", str(exc)
     end = dt.datetime.now(dt.timezone.utc)
     got = obs.get if status == "SUCCESS" else {}
     rows = int(got.get("rows", 0))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import relational, warehouse
-from ..session import dataset_path, read_table, write_version
+from ..session import complete_versions, dataset_path, read_table, write_version
 
 ATTRS = ["first_name", "last_name", "email", "street", "city", "state", "country"]
 FILE_ORDER = ["landed_at", "file_name"]
@@ -240,19 +240,23 @@ def scd1_batch_handler(spark: SparkSession, base: str):
 
     Batch ``n`` reads the newest version below ``n`` and overwrites version
     ``n``; a replayed batch recomputes the same version from the same inputs,
-    so a restart never applies a file twice.
+    so a restart never applies a file twice.  Names of loaded files are kept
+    beside the table, and a file that is delivered again later is skipped.
     """
+    def newest(path: str, batch_id: int) -> DataFrame | None:
+        earlier = {n: p for n, p in complete_versions(spark, path, "batch").items() if n < batch_id}
+        return spark.read.parquet(earlier[max(earlier)]) if earlier else None
+
     def handler(batch: DataFrame, batch_id: int) -> None:
-        try:
-            versions = spark.read.parquet(base)
-            prev = versions.where(F.col("batch") < batch_id)
-            top = prev.agg(F.max("batch")).first()[0]
-            current = None if top is None else prev.where(F.col("batch") == top).drop("batch")
-        except Exception:  # the first batch finds no table yet
-            current = None
-        state = merge_batch_into_current(current, batch)
+        loaded = newest(f"{base}/files", batch_id)
+        names = batch.select("file_name").where("file_name IS NOT NULL").distinct()
+        if loaded is not None:
+            batch = batch.join(loaded, "file_name", "left_anti").select(*batch.columns)
+            names = names.union(loaded).distinct()
         # A replayed batch rewrites its own version with identical content.
-        state.write.mode("overwrite").parquet(f"{base}/batch={batch_id}")
+        state = merge_batch_into_current(newest(f"{base}/table", batch_id), batch)
+        state.write.mode("overwrite").parquet(f"{base}/table/batch={batch_id}")
+        names.write.mode("overwrite").parquet(f"{base}/files/batch={batch_id}")
     return handler
 
 
@@ -269,9 +273,8 @@ def stream_scd1(spark: SparkSession, landing: str, base: str, checkpoint: str,
     stream = (spark.readStream.schema(FEED_SCHEMA).option("header", "true")
               .option("maxFilesPerTrigger", files_per_trigger).csv(landing))
     run_foreach_batch(stream, checkpoint, scd1_batch_handler(spark, base))
-    versions = spark.read.parquet(base)
-    top = versions.agg(F.max("batch")).first()[0]
-    return versions.where(F.col("batch") == top).drop("batch")
+    versions = complete_versions(spark, f"{base}/table", "batch")
+    return spark.read.parquet(versions[max(versions)])
 
 
 def history_violations(history: DataFrame) -> DataFrame:

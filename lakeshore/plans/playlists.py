@@ -68,7 +68,7 @@ def songs(pages: DataFrame) -> DataFrame:
                    F.max("item.track.external_urls.spotify").alias("song_url"),
                    F.max_by(picked, latest).alias("_k"),
                    F.max("item.track.album.id").alias("album_id"),
-                   F.max(F.col("item.track.artists")[0]["id"]).alias("artist_id"))
+                   F.max(F.get("item.track.artists", F.lit(0))["id"]).alias("artist_id"))
               .select("song_id", "song_name", "duration_ms", "song_url", "_k.popularity",
                       F.to_date("_k.added").alias("song_added"), "album_id", "artist_id"))
 

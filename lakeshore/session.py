@@ -114,13 +114,29 @@ def write_version(df: DataFrame, base: str, partition_by: tuple[str, ...] | list
     return path
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in any file system Spark can read; an error if it is missing."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.getFileStatus(target).isDirectory()
+
+
+def complete_versions(spark: SparkSession, base: str, column: str = "version") -> dict[int, str]:
+    """Paths of the finished ``column=<number>`` folders under ``base``, by number.
+
+    Only names are listed, so old versions cost nothing.  There are none if
+    ``base`` does not exist; any other problem is raised.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(base).getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path(base)):
+        return {}
+    names = [status.getPath().getName() for status in files.listStatus(path(base))]
+    return {int(name.split("=")[1]): f"{base}/{name}" for name in names
+            if name.startswith(f"{column}=") and files.exists(path(f"{base}/{name}/_SUCCESS"))}
+
+
 def read_latest(spark: SparkSession, base: str) -> DataFrame | None:
-    """The greatest complete version under ``base``, or None if there is none."""
-    try:
-        versions = spark.read.parquet(base)
-    except Exception:  # no version written yet
-        return None
-    latest = versions.agg(F.max("version").alias("v")).first()
-    if latest is None or latest["v"] is None:
-        return None
-    return versions.where(F.col("version") == F.lit(latest["v"])).drop("version")
+    """The newest finished version under ``base``, which may be empty, or None if there is none."""
+    versions = complete_versions(spark, base)
+    return spark.read.parquet(versions[max(versions)]) if versions else None

@@ -16,18 +16,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ..session import is_folder
+
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str,
                       schema: StructType | str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream over the files of table ``name`` in ``data_dir``."""
-    if schema is None:
-        schema = spark.read.parquet(f"{data_dir}/{name}.parquet").schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet"))
+    """A stream over the files of table ``name`` in ``data_dir``.
+
+    The table is one Parquet file or a folder of them.  A table that does not
+    exist raises an error instead of giving an empty stream.
+    """
+    table = f"{data_dir}/{name}.parquet"
+    reader = spark.readStream.schema(schema or spark.read.parquet(table).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    if is_folder(spark, table):
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def run_available(stream: DataFrame, sink_path: str, checkpoint: str,
