@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from lakeshore.session import read_table
 
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = "[#*$%&|<>]"
+BLANKS = r"[\x20\x09-\x0D]+"
 WINDOW = 8
 
 
@@ -39,6 +40,11 @@ class Limits:
     languages: int = 200
 
 
+def words_of(text: Column) -> Column:
+    """Runs of characters other than white space."""
+    return F.array_remove(F.split(text, BLANKS), "")
+
+
 def text_measures(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, lang, text) with word and repetition counts.
 
@@ -46,15 +52,13 @@ def text_measures(docs: DataFrame) -> DataFrame:
     that equal an earlier line) and n_repeat_words (words inside windows of
     eight words that occur at least twice).  A null text has no words.
     """
-    spaced = F.translate("body", "\t\n\x0b\x0c\r", "     ")
-    lines = F.filter(F.split("body", "\n"), lambda line: F.trim(
-        F.translate(line, "\t\x0b\x0c\r", "    ")) != "")
+    lines = F.filter(F.split("body", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     base = (docs.withColumn("body", F.coalesce("text", F.lit("")))
-            .withColumns({"words": F.array_remove(F.split(spaced, " "), ""), "lines": lines})
+            .withColumns({"words": words_of(F.col("body")), "lines": lines})
             .withColumns({
                 "n_words": F.size("words").cast("long"),
-                "word_chars": F.length(F.translate("body", " \t\n\x0b\x0c\r", "")).cast("long"),
-                "n_symbols": (F.length("body") - F.length(F.translate("body", SYMBOLS, ""))).cast("long"),
+                "word_chars": F.length(F.array_join("words", "")).cast("long"),
+                "n_symbols": (F.length("body") - F.length(F.regexp_replace("body", SYMBOLS, ""))).cast("long"),
                 "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
                 "windows": F.when(F.size("words") > WINDOW, F.transform(
                     F.sequence(F.lit(1), F.size("words") - WINDOW + 1),
@@ -80,8 +84,8 @@ def class_counts(text: Column) -> Column:
     capitals = F.regexp_count(text, F.lit(r"\p{Lu}"))
     digits = F.regexp_count(text, F.lit(r"\p{Nd}"))
     signs = F.regexp_count(text, F.lit(r"[^\p{L}\p{M}\p{Nd}\s.,]"))
-    blanks = F.length(text) - F.length(F.translate(text, " \t\n\x0b\x0c\r", ""))
-    stops = F.length(text) - F.length(F.translate(text, ".,", ""))
+    blanks = F.length(text) - F.length(F.regexp_replace(text, BLANKS, ""))
+    stops = 2 * F.length(text) - F.length(F.replace(text, F.lit("."))) - F.length(F.replace(text, F.lit(",")))
     others = F.length(text) - capitals - digits - signs - blanks - stops
     return F.transform(F.array(capitals, digits, blanks, stops, signs, others),
                        lambda n: n.cast("double"))
@@ -112,8 +116,7 @@ def language_references(docs: DataFrame, limits: Limits) -> DataFrame:
                            F.coalesce("text", F.lit("")).alias("body"))
     classes = measured.select("language", class_counts(F.col("body")).alias("n")).groupBy("language").agg(
         F.count("*").alias("docs"), F.array(*(F.sum(F.col("n")[i]) for i in range(6))).alias("classes"))
-    words = measured.select("language", F.explode(F.split(
-        F.translate("body", "\t\n\x0b\x0c\r", "     "), " ")).alias("word")).where("word != ''")
+    words = measured.select("language", F.explode(words_of(F.col("body"))).alias("word"))
     common = words.groupBy("language").agg(
         F.count("*").alias("total"),
         F.expr(f"approx_top_k(CASE WHEN word RLIKE '^\\\\p{{L}}+$' THEN word END, "
