@@ -67,7 +67,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     parts = files.groupBy("part").agg(F.sum("n_tokens").alias("tokens"))
     offsets = parts.select("part", (F.sum("tokens").over(Window.orderBy("part")) - F.col("tokens"))
                            .alias("offset"))
-    return (files.join(offsets, "part")
+    return (files.join(F.broadcast(offsets), "part")  # one row per task that wrote a part
             .select("doc_id", (F.col("offset") + F.col("part_start")).alias("start"),
                     F.col("n_tokens").cast("long").alias("n_tokens"), "ids"))
 
