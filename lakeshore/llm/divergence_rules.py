@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.session import read_table
+from lakeshore.session import fresh_path, read_table
 
 SYMBOLS = "[#*$%&|<>]"
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -27,7 +27,7 @@ class Limits:
 
     Distances lie between 0 and 1.  ``*_words`` are the least numbers of words
     for which a distance counts.  References are kept for the
-    ``languages`` languages with the most documents and hold ``common_words``
+    ``languages`` languages with the most words and hold ``common_words``
     words each, which bounds what is broadcast; documents in other languages
     are judged by the basic rules alone.
     """
@@ -48,21 +48,29 @@ def words_of(text: Column) -> Column:
 def text_measures(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, lang, text) with word and repetition counts.
 
-    Adds words, n_words, word_chars, n_symbols, n_dup_lines (lines with a word
+    Adds hashes (of the words), n_words, word_chars, n_symbols, n_dup_lines (lines with a word
     that equal an earlier line) and n_repeat_words (words inside windows of
     eight words that occur at least twice).  A null text has no words.
     """
+    def widened(windows: str, by: int) -> Column:
+        """Hashes of windows joined with those that start ``by`` words later."""
+        return F.zip_with(windows, F.slice(windows, by + 1, F.size(windows)), lambda a, b: F.xxhash64(a, b))
+
     lines = F.filter(F.split("body", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     base = (docs.withColumn("body", F.coalesce("text", F.lit("")))
             .withColumns({"words": words_of(F.col("body")), "lines": lines})
             .withColumns({
                 "n_words": F.size("words").cast("long"),
                 "word_chars": F.length(F.array_join("words", "")).cast("long"),
-                "n_symbols": (F.length("body") - F.length(F.regexp_replace("body", SYMBOLS, ""))).cast("long"),
+                "n_symbols": F.regexp_count("body", F.lit(SYMBOLS)).cast("long"),
                 "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
-                "windows": F.when(F.size("words") > WINDOW, F.transform(
-                    F.sequence(F.lit(1), F.size("words") - WINDOW + 1),
-                    lambda i: F.xxhash64(F.slice("words", i, WINDOW))))}))
+                "hashes": F.transform("words", lambda word: F.xxhash64(word))})
+            .withColumn("windows", widened("hashes", 1))
+            .withColumn("windows", widened("windows", 2))
+            .withColumn("windows", widened("windows", 4))
+            # the last seven reach beyond the text
+            .withColumn("windows", F.when(F.col("n_words") > WINDOW, F.slice(
+                "windows", 1, F.greatest(F.size("words") - WINDOW + 1, F.lit(0))))))
     # Only texts that repeat a window are looked at more closely: sorting brings equal
     # windows together, and each repeated one covers the words up to the next.
     repeats = F.size(F.array_distinct("windows")) < F.size("windows")
@@ -76,17 +84,17 @@ def text_measures(docs: DataFrame) -> DataFrame:
                 F.transform("repeated", lambda at, i: F.least(
                     F.lit(WINDOW), F.coalesce(F.get("repeated", i + 1) - at, F.lit(WINDOW)))),
                 F.lit(0), lambda total, covered: total + covered), F.lit(0)).cast("long"))
-            .drop("lines", "windows", "ordered", "repeated"))
+            .drop("words", "lines", "windows", "ordered", "repeated"))
 
 
-def class_counts(text: Column) -> Column:
+def class_counts(text: Column, word_chars: Column) -> Column:
     """Characters by class: capitals, digits, white space, full stops and commas, signs, others."""
     capitals = F.regexp_count(text, F.lit(r"\p{Lu}"))
     digits = F.regexp_count(text, F.lit(r"\p{Nd}"))
-    signs = F.regexp_count(text, F.lit(r"[^\p{L}\p{M}\p{Nd}\s.,]"))
-    blanks = F.length(text) - F.length(F.regexp_replace(text, BLANKS, ""))
+    signs = F.regexp_count(text, F.lit(r"[^a-z\s.,\p{L}\p{M}\p{Nd}]"))
+    blanks = F.length(text) - word_chars
     stops = 2 * F.length(text) - F.length(F.replace(text, F.lit("."))) - F.length(F.replace(text, F.lit(",")))
-    others = F.length(text) - capitals - digits - signs - blanks - stops
+    others = word_chars - capitals - digits - signs - stops
     return F.transform(F.array(capitals, digits, blanks, stops, signs, others),
                        lambda n: n.cast("double"))
 
@@ -110,58 +118,67 @@ def divergence(counts: str, reference: str) -> Column:
     return F.sqrt(F.greatest(total, F.lit(0.0)) / 2)
 
 
-def language_references(docs: DataFrame, limits: Limits) -> DataFrame:
-    """One row per language: its class counts, common words and their counts, over all texts."""
-    measured = docs.select(F.coalesce("lang", F.lit("")).alias("language"),
-                           F.coalesce("text", F.lit("")).alias("body"))
-    classes = measured.select("language", class_counts(F.col("body")).alias("n")).groupBy("language").agg(
-        F.count("*").alias("docs"), F.array(*(F.sum(F.col("n")[i]) for i in range(6))).alias("classes"))
-    words = measured.select("language", F.explode(words_of(F.col("body"))).alias("word"))
-    common = words.groupBy("language").agg(
-        F.count("*").alias("total"),
-        F.expr(f"approx_top_k(CASE WHEN word RLIKE '^\\\\p{{L}}+$' THEN word END, "
-               f"{limits.common_words + 1}, 4096)").alias("top"))
-    # words with other characters than letters were counted together, as null
-    common = common.withColumn("top", F.filter("top", lambda t: t["item"].isNotNull()))
-    counts = F.transform("top", lambda t: t["count"].cast("double"))
-    rest = F.col("total") - F.aggregate(counts, F.lit(0.0), lambda a, b: a + b)
-    return (classes.join(common, "language", "left")
-            .select("language", "docs", "classes", F.transform("top", lambda t: t["item"]).alias("common"),
-                    F.concat(counts, F.array(F.greatest(rest, F.lit(0.0)))).alias("common_counts"))
-            .orderBy(F.desc("docs"), "language").limit(limits.languages).drop("docs"))
+def common_words(docs: DataFrame, limits: Limits) -> DataFrame:
+    """One row per language: hashes of its most common words, over all texts."""
+    words = docs.select(F.coalesce("lang", F.lit("")).alias("language"), F.explode(words_of(F.col("text"))).alias("word"))
+    # words with other characters than letters are counted together, as null
+    top = words.groupBy("language").agg(F.count("*").alias("total"), F.expr(
+        f"approx_top_k(CASE WHEN word RLIKE '^\\\\p{{L}}+$' THEN word END, {limits.common_words + 1}, 4096)").alias("top"))
+    return (top.orderBy(F.desc("total"), "language").limit(limits.languages)
+            .select("language", F.transform(F.filter("top", lambda t: t["item"].isNotNull()),
+                                            lambda t: F.xxhash64(t["item"])).alias("common")))
+
+
+def histograms(docs: DataFrame, limits: Limits) -> DataFrame:
+    """``docs`` with the counts of ``text_measures``, language, own_classes and own_words.
+
+    The last two are null for languages without a reference.  own_words
+    counts each common word of the language, and then all other words.
+    """
+    spoken = F.filter("hashes", lambda h: F.array_contains("common", h))
+    found = F.transform("common", lambda w: F.size("spoken") - F.size(F.array_remove("spoken", w)))
+    own_words = F.concat(found, F.array(F.size("hashes") - F.size("spoken")))
+    return (text_measures(docs).withColumn("language", F.coalesce("lang", F.lit("")))
+            .join(F.broadcast(common_words(docs, limits)), "language", "left")
+            .withColumn("spoken", spoken)
+            .withColumns({"own_classes": F.when(F.col("common").isNotNull(),
+                                                class_counts(F.col("body"), F.col("word_chars"))),
+                          "own_words": F.transform(own_words, lambda n: n.cast("double"))})
+            .drop("body", "hashes", "common", "spoken"))
 
 
 def judge(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """``docs`` (text, lang and other columns) with measures and a verdict.
 
     Adds the counts of ``text_measures``, class_distance, word_distance,
-    base_failed (under 20 words, or over 30 % of them repeated) and kept.  A
-    null language is a language of its own.  Other columns are kept; if their
-    names may clash with those added here, pass them packed in a struct.  Rows are judged one by one, so
-    repeated rows get equal verdicts.
+    base_failed (under 20 words, or over 30 % of them repeated) and kept, and
+    leaves out text and lang.  A null language is a language of its own.
+    Other columns are kept; if their names may clash with those added here,
+    pass them packed in a struct.  Rows are judged one by one, so repeated
+    rows get equal verdicts.  The histograms are stored in the shared folder,
+    as they are needed twice: added up as references, and one by one.
     """
-    references = F.broadcast(language_references(docs, limits))
-    measured = text_measures(docs).withColumn("language", F.coalesce("lang", F.lit("")))
-    found = F.transform("common", lambda w: (
-        F.size("words") - F.size(F.array_remove("words", w))).cast("double"))
-    unseen = F.col("n_words") - F.aggregate("found", F.lit(0.0), lambda a, b: a + b)
+    spark, path = docs.sparkSession, fresh_path(docs.sparkSession, "histograms")
+    histograms(docs, limits).drop("text", "lang").write.parquet(path)
+    measured = spark.read.parquet(path)
+
+    def added_up(histogram: str, size: int) -> Column:
+        return F.filter(F.array(*(F.sum(F.get(histogram, F.lit(i))) for i in range(size))), lambda n: n.isNotNull())
+
+    references = measured.where(F.col("own_classes").isNotNull()).groupBy("language").agg(
+        added_up("own_classes", 6).alias("classes"),
+        added_up("own_words", limits.common_words + 2).alias("words"))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     strange = (((F.col("n_words") >= limits.class_words)
                 & (F.col("class_distance") > limits.class_distance))
                | ((F.col("n_words") >= limits.word_words)
                   & (F.col("word_distance") > limits.word_distance)))
-    return (measured.join(references, "language", "left").withColumn("found", found)
-            .withColumns({"own_classes": class_counts(F.col("body")),
-                          "own_counts": F.concat("found", F.array(unseen))})
+    return (measured.join(F.broadcast(references), "language", "left")  # at most limits.languages rows
             .withColumns({"class_distance": divergence("own_classes", "classes"),
-                          "word_distance": divergence("own_counts", "common_counts"),
+                          "word_distance": divergence("own_words", "words"),
                           "base_failed": failed})
-            # The optimiser repeats a deterministic verdict, with all that it is made of, in every
-            # filter on it.  The last term is always true, but not deterministic, and so prevents that.
-            .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(strange, F.lit(False))
-                        & (F.monotonically_increasing_id() >= 0))
-            .drop("language", "body", "words", "found", "own_classes", "own_counts", "classes", "common",
-                  "common_counts"))
+            .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(strange, F.lit(False)))
+            .drop("language", "own_classes", "own_words", "classes", "words"))
 
 
 def document_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
