@@ -302,7 +302,8 @@ def cluster_rewrite(df: DataFrame, by: str, sort_by: Sequence[str],
 def audited_write(spark: SparkSession, audit_path: str, job_name: str,
                   target_table: str, df: DataFrame, write,
                   updated: Column | None = None,
-                  deleted_from: DataFrame | None = None) -> DataFrame:
+                  deleted_from: DataFrame | None = None,
+                  raise_errors: bool = True) -> DataFrame:
     """Run ``write(observed_df)`` and append one audit row for it.
 
     Row counts come from a Spark ``Observation`` on the written DataFrame,
@@ -310,7 +311,7 @@ def audited_write(spark: SparkSession, audit_path: str, job_name: str,
     column counted as updated rows; ``deleted_from`` is the input whose
     row count minus the written rows gives deleted rows.  A failing load
     still gets its audit row (status FAILED with the error) before the
-    error is raised again.
+    error is raised again, or instead of that if ``raise_errors`` is false.
     """
     from pyspark.sql import Observation
 
@@ -323,7 +324,7 @@ def audited_write(spark: SparkSession, audit_path: str, job_name: str,
     status, error = "SUCCESS", None
     try:
         write(observed)
-    except Exception as exc:  # logged in the audit row, then re-raised
+    except Exception as exc:  # logged in the audit row
         status, error = "FAILED", str(exc)
     end = dt.datetime.now(dt.timezone.utc)
     got = obs.get if status == "SUCCESS" else {}
@@ -337,6 +338,6 @@ def audited_write(spark: SparkSession, audit_path: str, job_name: str,
     row = audit_row(spark, audit_id, job_name, target_table, start, end,
                     inserted, upd, deleted, status, error)
     row.write.mode("append").parquet(audit_path)
-    if error is not None:
+    if error is not None and raise_errors:
         raise RuntimeError(f"load {job_name} failed: {error}")
     return row

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import relational
-from ..session import dataset_path, read_table, write_version
+from ..session import complete_versions, dataset_path, read_table, write_version
 from ..streaming.core import read_table_stream, run_available
 
 ENRICHED_SCHEMA = (
@@ -106,16 +106,17 @@ def delivery_batches(readings: DataFrame, seconds: int = 60) -> DataFrame:
 
 
 def record_batch_summary(summary_path: str):
-    """A ``foreachBatch`` handler appending one count row per delivered batch.
+    """A ``foreachBatch`` handler storing one count row per delivered batch.
 
-    Empty batches still append a row with count 0; rows carry the batch id, so
-    a replayed batch can be recognised and ignored downstream.
+    Empty batches get a row with count 0.  Each batch has a folder of its own,
+    named by its id, so a replayed batch is recognised and adds nothing.
     """
     def handler(batch: DataFrame, batch_id: int) -> None:
+        if batch_id in complete_versions(batch.sparkSession, summary_path, "batch_id"):
+            return
         (batch.agg(F.count(F.lit(1)).alias("message_count"))
-              .select(F.lit(batch_id).cast("bigint").alias("batch_id"), "message_count",
-                      F.current_timestamp().alias("recorded_at"))
-              .write.mode("append").parquet(summary_path))
+              .select("message_count", F.current_timestamp().alias("recorded_at"))
+              .write.mode("append").parquet(f"{summary_path}/batch_id={batch_id}"))
     return handler
 
 

@@ -79,16 +79,17 @@ LISTING_SCHEMA = (
     "reviews_per_month string, calculated_host_listings_count string, availability_365 string, "
     "number_of_reviews_ltm string, license string")
 
-LISTING_TYPES = {"id": "bigint", "host_id": "int", "latitude": "decimal(10,6)",
-                 "longitude": "decimal(10,6)", "price": "decimal(10,2)", "minimum_nights": "int",
+LISTING_TYPES = {"id": "bigint", "host_id": "bigint", "latitude": "double",
+                 "longitude": "double", "price": "decimal(18,2)", "minimum_nights": "int",
                  "number_of_reviews": "int", "last_review": "date",
                  "reviews_per_month": "decimal(10,2)", "calculated_host_listings_count": "int",
                  "availability_365": "int", "number_of_reviews_ltm": "int"}
 
 
 def clean_listings(raw: DataFrame) -> DataFrame:
-    """Blank or whitespace-only fields become NULL, then typed casts."""
-    blanks = relational.fill_nulls(raw, {}, blank_as_null=raw.columns)
+    """Blank or whitespace-only fields become NULL, then typed casts; prices may look like $1,200.00."""
+    blanks = relational.fill_nulls(raw, {}, blank_as_null=raw.columns).withColumn(
+        "price", F.regexp_replace("price", "[$,]", ""))
     return relational.cast_columns(blanks, LISTING_TYPES)
 
 

@@ -145,11 +145,18 @@ def food_fact_order_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 def food_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: run the three loads into fresh targets; return their audit rows."""
     dc, dr, fact = _model(spark, data_dir)
-    rows = [_load(spark, data_dir, job, table, df)[1] for job, table, df in [
-        ("dim_customers", "dim_customers", dc),
-        ("dim_restaurants", "dim_restaurants", dr),
-        ("fact_order_patterns", "fact_order_patterns", fact)]]
-    return relational.union_by_name(rows)
+    return audited_loads(spark, data_dir, {
+        "dim_customers": dc, "dim_restaurants": dr, "fact_order_patterns": fact})
+
+
+def audited_loads(spark: SparkSession, data_dir: str, tables: dict[str, DataFrame]) -> DataFrame:
+    """Load each table under its name; one audit row each, also for loads that fail."""
+    def load(table: str, rows: DataFrame) -> DataFrame:
+        path = new_version_path(dataset_path(spark, data_dir, "food", table))
+        return warehouse.audited_write(spark, _audit_path(spark, data_dir), table, table, rows,
+                                       lambda d: d.write.parquet(path), raise_errors=False)
+
+    return relational.union_by_name([load(table, rows) for table, rows in tables.items()])
 
 
 # --- reports ------------------------------------------------------------------------
@@ -255,8 +262,10 @@ def mask_customers(customers: DataFrame, role: str) -> DataFrame:
     def two_plus_stars(c: str) -> Column:
         return F.concat(F.substring(F.col(c), 1, 2), F.lit("*" * 7))
 
-    email = (F.concat(F.lit("*****@"), F.substring_index(F.col("email"), "@", -1))
-             if role == "ANALYST_MASKED" else F.lit("*" * 8))
+    email = F.lit("*" * 8)
+    if role == "ANALYST_MASKED":  # shows the domain, where there is one
+        email = F.when(F.col("email").contains("@"), F.concat(
+            F.lit("*****@"), F.substring_index(F.col("email"), "@", -1))).otherwise(email)
     return customers.select(
         "customer_id", two_plus_stars("first_name").alias("first_name"),
         two_plus_stars("last_name").alias("last_name"),
@@ -422,7 +431,8 @@ MASKED_SQL = """
 SELECT customer_id,
   substr(first_name, 1, 2) || '*******' AS first_name,
   substr(last_name, 1, 2) || '*******' AS last_name,
-  CASE WHEN email IS NOT NULL THEN '*****@' || regexp_extract(email, '[^@]*$') END AS email,
+  CASE WHEN email LIKE '%@%' THEN '*****@' || regexp_extract(email, '[^@]*$')
+       WHEN email IS NOT NULL THEN '********' END AS email,
   '##-###-##' AS phone, sha256(address) AS address, city, state, zip_code,
   '0001-01-01' AS registration_date
 FROM food_customers

@@ -33,6 +33,7 @@ def test_batch_summary_handler_records_zero(spark, tmp_path):
     handler = aqi.record_batch_summary(str(tmp_path / "summary"))
     handler(spark.range(3), 0)
     handler(spark.range(0), 1)
+    handler(spark.range(3), 0)  # a replay
     got = sorted((r.batch_id, r.message_count) for r in spark.read.parquet(str(tmp_path / "summary")).collect())
     assert got == [(0, 3), (1, 0)]
 

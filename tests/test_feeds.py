@@ -33,13 +33,14 @@ def test_listings_clean_export(spark, tmp_path):
     header = feeds.LISTING_SCHEMA.replace(" string", "")
     # made-up listings: a multi-line quoted name and blank fields
     src.write_text(header + "\n"
-                   '1,"Loft\nwith ""view""",7,Ann,,  ,40.7,-73.9,Room,120.50,2,3,2024-01-02,0.5,1,200,1,\n'
+                   '1,"Loft\nwith ""view""",7000000000,Ann,,  ,40.71234567,-73.9,Room,"$1,200.50",2,3,2024-01-02,0.5,1,200,1,\n'
                    "2,Flat,8,Bo,Q,Park,40.8,-73.8,Home,,1,0,,,1,10,0,LIC\n")
     out = feeds.listings_clean_export(spark, str(src), str(tmp_path / "out"), n_files=2)
     rows = {r.id: r for r in out.collect()}
     assert rows[1].name == 'Loft\nwith "view"' and rows[1].neighbourhood is None
     assert rows[1].neighbourhood_group is None and str(rows[1].last_review) == "2024-01-02"
     assert rows[2].price is None and rows[2].license == "LIC"
+    assert (rows[1].host_id, rows[1].latitude, str(rows[1].price)) == (7000000000, 40.71234567, "1200.50")
     assert len([f for f in os.listdir(tmp_path / "out") if f.startswith("part-")]) == 2
 
 

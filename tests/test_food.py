@@ -72,3 +72,20 @@ def test_segment_thresholds(spark):
     assert rows[2].customer_segment == "GOLD" and rows[2].age_group == "50+"
     assert rows[2].full_name is None and rows[2].customer_tenure_days is None
     assert rows[3].customer_segment == "PLATINUM" and rows[3].age_group == "26-35"
+
+
+def test_address_without_domain_is_hidden(spark):
+    columns = "customer_id, first_name, last_name, phone, address, city, state, zip_code".split(", ")
+    # made-up customers
+    rows = spark.createDataFrame([("ann@example.org",), ("no address",), (None,)], "email string").select(
+        "email", *(F.lit("x").alias(c) for c in columns), F.current_date().alias("registration_date"))
+    assert [r.email for r in food.mask_customers(rows, "ANALYST_MASKED").collect()] == [
+        "*****@example.org", "********", None]
+
+
+def test_failed_load_gets_its_audit_row(spark, tmp_path):
+    good = spark.range(3)
+    bad = good.select(F.raise_error(F.lit("made-up failure")).cast("string").alias("id"))
+    rows = {r.job_name: r for r in food.audited_loads(spark, str(tmp_path), {"bad": bad, "good": good}).collect()}
+    assert rows["bad"].load_status == "FAILED" and "made-up failure" in rows["bad"].error_message
+    assert (rows["good"].load_status, rows["good"].records_inserted) == ("SUCCESS", 3)
