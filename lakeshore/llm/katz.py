@@ -63,12 +63,11 @@ class Model:
     """Tables of log probabilities, and the totals behind them.
 
     ``pairs`` has v, w and log_p for every pair in the texts that the model
-    was built for, whether it was learned or backs off; ``words`` has w and
-    its count in the learned texts.
+    was built for, whether it was learned or backs off, and word_count, which
+    says how often w occurs in the learned texts.
     """
 
     pairs: DataFrame
-    words: DataFrame
     tokens: int
     distinct: int
 
@@ -97,7 +96,7 @@ def learn(docs: DataFrame) -> Model:
     kept = words.agg(F.coalesce(F.sum(seen), F.lit(0.0))).first()[0]
     unknown = (tokens - kept) / tokens if tokens > kept else 1 / (tokens + 1)
     scale = (1 - unknown) / (kept / tokens) if kept else 1.0  # 1 but for corpora without rare words
-    single = words.select("w", F.coalesce(seen * scale / max(tokens, 1), F.lit(unknown)).alias("single"))
+    single = words.select("w", F.col("n").alias("word_count"), F.coalesce(seen * scale / max(tokens, 1), F.lit(unknown)).alias("single"))
 
     # A context is seen as often as the word itself: an end or another word follows each.
     followed = pairs.join(single, "w")
@@ -113,8 +112,8 @@ def learn(docs: DataFrame) -> Model:
     learned = discounted(F.col("n"), of_pairs) / F.col("total")
     backed_off = F.coalesce(F.col("free") / F.col("total") / F.col("uncovered"), F.lit(1.0)) * F.col("single")
     probabilities = followed.join(contexts, "v", "left").select(
-        "v", "w", F.log10(F.when(F.col("n") > 0, learned).otherwise(backed_off)).alias("log_p"))
-    return Model(stored(probabilities, "pairs"), words, tokens, distinct)
+        "v", "w", "word_count", F.log10(F.when(F.col("n") > 0, learned).otherwise(backed_off)).alias("log_p"))
+    return Model(stored(probabilities, "pairs"), tokens, distinct)
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -128,14 +127,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").alias("doc"), "text", F.coalesce("learned", F.lit(False)).alias("learned"))
     model = learn(docs)
-    base = F.log10((F.col("n") + 0.5) / (model.tokens + 0.5 * (model.distinct + 1)))
-    scored = model.pairs.join(model.words.select("w", (F.col("n") > 0).cast("long").alias("known"),
-                                                 base.alias("base")), "w")
-    by_text = bigrams(docs).groupBy("doc", "v", "w").agg(F.count("*").alias("times"))
-    return (by_text.join(scored, ["v", "w"]).groupBy("doc").agg(
-        F.sum("times").alias("n_tokens"), F.sum(F.col("times") * F.col("known")).alias("n_known"),
-        F.sum(F.col("times") * F.col("base")).alias("base_score"),
-        F.sum(F.col("times") * F.col("log_p")).alias("score"))
+    base = F.log10((F.col("word_count") + 0.5) / (model.tokens + 0.5 * (model.distinct + 1)))
+    # Few pairs repeat within a text, so tokens are joined as they are; adaptive execution splits common pairs.
+    return (bigrams(docs).select("doc", "v", "w").join(model.pairs, ["v", "w"]).groupBy("doc").agg(
+        F.count("*").alias("n_tokens"), F.count_if(F.col("word_count") > 0).alias("n_known"),
+        F.sum(base).alias("base_score"), F.sum("log_p").alias("score"))
         .select(F.col("doc").alias("doc_id"), "n_tokens", "n_known",
                 F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"))
 

@@ -106,6 +106,25 @@ def test_katz_probabilities_sum_to_one(spark):
     assert len(totals) == 6 and all(math.isclose(t, 1) for t in totals.values())
 
 
+def test_text_scores_add_up(spark):
+    texts = {1: "A b a\tb c", 2: "b c c", 3: "b c new a", 4: "", 5: None}
+    docs = spark.createDataFrame([(i, t, i < 3, "x") for i, t in texts.items()],
+                                 "doc_id long, text string, learned boolean, w string")
+    log_p = {(r.v, r.w): r.log_p for r in katz.learn(docs.withColumnRenamed("doc_id", "doc")).pairs.collect()}
+    pairs = {i: [(r.v, r.w) for r in katz.bigrams(docs.where(f"doc_id = {i}").withColumnRenamed(
+        "doc_id", "doc")).collect()] for i in texts}
+    learned = Counter(w for i in (1, 2) for w in [*texts[i].lower().split(), "end"])
+    total, distinct = sum(learned.values()), len(learned)
+    got = {r.doc_id: r for r in katz.score_texts(docs).collect()}
+    for i, text in texts.items():
+        counts = [learned[w] for w in [*(text or "").lower().split(), "end"]]
+        base = sum(math.log10((c + 0.5) / (total + 0.5 * (distinct + 1))) for c in counts)
+        assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(counts), sum(map(bool, counts)), total)
+        assert got[i].base_score == pytest.approx(base)
+        assert got[i].score == pytest.approx(sum(log_p[p] for p in pairs[i]))
+    assert katz.score_texts(docs.limit(0)).count() == 0
+
+
 def test_discounts_need_usable_counts():
     assert katz.discounts({1: 100, 2: 40, 3: 20, 4: 12, 5: 8, 6: 5})[0] < 1
     assert katz.discounts({1: 3}) == [(r - 0.5) / r for r in range(1, 6)]
