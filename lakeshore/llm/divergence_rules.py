@@ -26,7 +26,11 @@ class Limits:
     """When a document is rejected.
 
     Distances lie between 0 and 1.  ``*_words`` are the least numbers of words
-    for which a distance counts.  References are kept for the
+    for which a distance counts.  ``word_share`` is a share of the distance that
+    a text without any common word has in its language, as that depends on how
+    much of the language its common words make up.  Where they are rare, a text
+    is judged only if ``expected_common`` of them are to be expected in it.
+    References are kept for the
     ``languages`` languages with the most words and hold ``common_words``
     words each, which bounds what is broadcast; documents in other languages
     are judged by the basic rules alone.
@@ -34,8 +38,9 @@ class Limits:
 
     class_distance: float = 0.28
     class_words: int = 50
-    word_distance: float = 0.42
+    word_share: float = 0.85
     word_words: int = 100
+    expected_common: int = 15
     common_words: int = 24
     languages: int = 200
 
@@ -168,17 +173,24 @@ def judge(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     references = measured.where(F.col("own_classes").isNotNull()).groupBy("language").agg(
         added_up("own_classes", 6).alias("classes"),
         added_up("own_words", limits.common_words + 2).alias("words"))
+    # the last count is that of all other words
+    references = references.withColumns({
+        "no_common": F.transform("words", lambda n, i: (i == F.size("words") - 1).cast("double")),
+        "common_part": 1 - F.element_at("words", -1) / F.aggregate("words", F.lit(0.0), lambda a, b: a + b),
+    }).withColumn("farthest", divergence("no_common", "words")).drop("no_common")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     strange = (((F.col("n_words") >= limits.class_words)
                 & (F.col("class_distance") > limits.class_distance))
                | ((F.col("n_words") >= limits.word_words)
-                  & (F.col("word_distance") > limits.word_distance)))
+                  & (F.col("n_words") * F.col("common_part") >= limits.expected_common)
+                  & (F.col("word_distance") > limits.word_share * F.col("farthest"))))
     return (measured.join(F.broadcast(references), "language", "left")  # at most limits.languages rows
             .withColumns({"class_distance": divergence("own_classes", "classes"),
                           "word_distance": divergence("own_words", "words"),
                           "base_failed": failed})
             .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(strange, F.lit(False)))
-            .drop("language", "own_classes", "own_words", "classes", "words"))
+            .drop("language", "own_classes", "own_words", "classes", "words",
+                  "common_part", "farthest"))
 
 
 def document_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

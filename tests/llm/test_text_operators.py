@@ -80,6 +80,24 @@ def test_rules_reject_strange_text_only(spark):
     assert divergence_rules.judge(docs.limit(0)).count() == 0
 
 
+def test_rules_reject_long_text_without_common_words(spark):
+    # invented words stand in for a language's rare words and for a text that only looks like one
+    chance = random.Random(4)
+    common = ["the", "of", "and", "to", "in", "is", "was", "for", "with", "on"]
+
+    def invented(count: int) -> list[str]:
+        return ["".join(chance.choices("aeinorst", k=7)) for _ in range(count)]
+
+    def text(share: float) -> str:
+        return " ".join(chance.choice(common) if chance.random() < share else w for w in invented(200))
+
+    rows = [*((i, "en", text(0.25)) for i in range(40)), (40, "en", text(0)),
+            *((i, "sparse", text(0.01)) for i in range(41, 81))]  # common words say nothing here
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    verdicts = divergence_rules.judge(docs).collect()
+    assert {r.doc_id for r in verdicts if not r.kept} == {40}
+
+
 def test_classifier_on_held_out_rows(spark):
     good = [f"the quiet river {i} runs past old mills and green fields" for i in range(60)]
     bad = [f"BUY!!! NOW$$$ {i} ###WIN### %%% CASH&&& !!!" for i in range(60)]
