@@ -30,10 +30,7 @@ class Limits:
     a text without any common word has in its language, as that depends on how
     much of the language its common words make up.  Where they are rare, a text
     is judged only if ``expected_common`` of them are to be expected in it.
-    References are kept for the
-    ``languages`` languages with the most words and hold ``common_words``
-    words each, which bounds what is broadcast; documents in other languages
-    are judged by the basic rules alone.
+    The reference of a language holds ``common_words`` words.
     """
 
     class_distance: float = 0.28
@@ -42,7 +39,6 @@ class Limits:
     word_words: int = 100
     expected_common: int = 15
     common_words: int = 24
-    languages: int = 200
 
 
 def words_of(text: Column) -> Column:
@@ -127,24 +123,30 @@ def common_words(docs: DataFrame, limits: Limits) -> DataFrame:
     """One row per language: hashes of its most common words, over all texts."""
     words = docs.select(F.coalesce("lang", F.lit("")).alias("language"), F.explode(words_of(F.col("text"))).alias("word"))
     # words with other characters than letters are counted together, as null
-    top = words.groupBy("language").agg(F.count("*").alias("total"), F.expr(
+    top = words.groupBy("language").agg(F.expr(
         f"approx_top_k(CASE WHEN word RLIKE '^\\\\p{{L}}+$' THEN word END, {limits.common_words + 1}, 4096)").alias("top"))
-    return (top.orderBy(F.desc("total"), "language").limit(limits.languages)
-            .select("language", F.transform(F.filter("top", lambda t: t["item"].isNotNull()),
-                                            lambda t: F.xxhash64(t["item"])).alias("common")))
+    return top.select("language", F.transform(F.filter("top", lambda t: t["item"].isNotNull()),
+                                              lambda t: F.xxhash64(t["item"])).alias("common"))
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` read back from the shared folder, so that joins know their size and broadcast only small ones."""
+    path = fresh_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
 
 def histograms(docs: DataFrame, limits: Limits) -> DataFrame:
     """``docs`` with the counts of ``text_measures``, language, own_classes and own_words.
 
-    The last two are null for languages without a reference.  own_words
+    The last two are null for languages without words.  own_words
     counts each common word of the language, and then all other words.
     """
     spoken = F.filter("hashes", lambda h: F.array_contains("common", h))
     found = F.transform("common", lambda w: F.size("spoken") - F.size(F.array_remove("spoken", w)))
     own_words = F.concat(found, F.array(F.size("hashes") - F.size("spoken")))
     return (text_measures(docs).withColumn("language", F.coalesce("lang", F.lit("")))
-            .join(F.broadcast(common_words(docs, limits)), "language", "left")
+            .join(stored(common_words(docs, limits), "common_words"), "language", "left")
             .withColumn("spoken", spoken)
             .withColumns({"own_classes": F.when(F.col("common").isNotNull(),
                                                 class_counts(F.col("body"), F.col("word_chars"))),
@@ -163,9 +165,7 @@ def judge(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     rows get equal verdicts.  The histograms are stored in the shared folder,
     as they are needed twice: added up as references, and one by one.
     """
-    spark, path = docs.sparkSession, fresh_path(docs.sparkSession, "histograms")
-    histograms(docs, limits).drop("text", "lang").write.parquet(path)
-    measured = spark.read.parquet(path)
+    measured = stored(histograms(docs, limits).drop("text", "lang"), "histograms")
 
     def added_up(histogram: str, size: int) -> Column:
         return F.filter(F.array(*(F.sum(F.get(histogram, F.lit(i))) for i in range(size))), lambda n: n.isNotNull())
@@ -184,7 +184,7 @@ def judge(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
                | ((F.col("n_words") >= limits.word_words)
                   & (F.col("n_words") * F.col("common_part") >= limits.expected_common)
                   & (F.col("word_distance") > limits.word_share * F.col("farthest"))))
-    return (measured.join(F.broadcast(references), "language", "left")  # at most limits.languages rows
+    return (measured.join(stored(references, "references"), "language", "left")
             .withColumns({"class_distance": divergence("own_classes", "classes"),
                           "word_distance": divergence("own_words", "words"),
                           "base_failed": failed})

@@ -98,6 +98,16 @@ def test_rules_reject_long_text_without_common_words(spark):
     assert {r.doc_id for r in verdicts if not r.kept} == {40}
 
 
+def test_rules_judge_every_language(spark):
+    plain, strange = " ".join(["the", "river", "runs"] * 7 + [f"w{k}" for k in range(60)]), " ".join(
+        f"%{k}#$" for k in range(60))
+    docs = spark.range(300 * 9).selectExpr(
+        "id AS doc_id", "concat('language ', id % 300) AS lang", f"if(id < 300, '{strange}', '{plain}') AS text")
+    verdicts = divergence_rules.judge(docs).collect()
+    assert all(r.class_distance is not None and r.word_distance is not None for r in verdicts)
+    assert {r.doc_id for r in verdicts if not r.kept} == set(range(300))
+
+
 def test_classifier_on_held_out_rows(spark):
     good = [f"the quiet river {i} runs past old mills and green fields" for i in range(60)]
     bad = [f"BUY!!! NOW$$$ {i} ###WIN### %%% CASH&&& !!!" for i in range(60)]
