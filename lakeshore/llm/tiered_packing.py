@@ -6,7 +6,7 @@ tier is packed largest piece first; a gap is filled by the largest piece that
 fits, from the same tier and then from shorter ones, and the last few tokens of
 a gap by the start of a piece that is cut there.  So all windows are full but
 the last of a task.  Full windows are dealt to step groups of equal token
-counts and similar attention cost.
+counts and similar attention cost; one group of each tier and task may be smaller.
 """
 
 from __future__ import annotations
@@ -25,7 +25,8 @@ from lakeshore.llm.tokenize import library_encoder, small_batches, texts_of, tok
 from lakeshore.session import read_table
 
 TIERS = (256, 512, 1024, 2048)
-#: Tokens that wait in a task before they are packed, and windows of a step group.
+#: Tokens that wait in a task before they are packed, windows of a step group in the longest
+#: tier (shorter tiers have more, of as many tokens), and the least number of groups dealt at once.
 WAITING_TOKENS = 1 << 20
 STEP_WINDOWS, STEPS_DEALT = 8, 8
 PIECE_SCHEMA = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, "
@@ -76,6 +77,7 @@ class Packer:
     def finish(self) -> Iterator[tuple]:
         """Pack and give all that is left."""
         self._pack(0)
+        yield from self._deal(1)
         yield from self._deal(0)
 
     def _route(self, piece: Piece) -> None:
@@ -113,18 +115,20 @@ class Packer:
                 self.windows[tier].append(window)
 
     def _deal(self, steps: int) -> Iterator[tuple]:
-        """Deal waiting windows to step groups once there are enough for ``steps`` of them.
+        """Deal waiting windows to full step groups once there are enough for ``steps`` of them.
 
         The windows with the highest attention cost go one to each group, the
-        next ones in the opposite order, and so on.
+        next ones in the opposite order, and so on.  Windows beyond the last
+        full group go on waiting; if ``steps`` is 0, they are a group of their own.
         """
         for tier, windows in self.windows.items():
             size = STEP_WINDOWS * self.tiers[-1] // tier
             if not windows or len(windows) < steps * size:
                 continue
-            groups = steps or -(-len(windows) // size)
-            windows.sort(key=lambda w: -sum(p.length**2 for p in w))
-            for i, window in enumerate(windows):
+            groups = max(1, len(windows) // size)
+            dealt, self.windows[tier] = windows[:groups * size], windows[groups * size:]
+            dealt.sort(key=lambda w: -sum(p.length**2 for p in w))
+            for i, window in enumerate(dealt):
                 lap, at = divmod(i, groups)
                 group, offset = self.group + (groups - 1 - at if lap % 2 else at), 0
                 for piece in window:
@@ -133,7 +137,6 @@ class Packer:
                     offset += piece.length
                 self.sequence += 1
             self.group += groups
-            self.windows[tier] = []
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int,

@@ -1,6 +1,7 @@
 """Encoding, token files, packing, near copies and vector search on small made-up rows."""
 
 import random
+from collections import Counter
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -56,6 +57,21 @@ def test_packing_holds_every_id_once(spark):
     assert sum(length < tier for length, tier in sequences.values()) <= 1
 
 
+def test_step_groups_hold_equal_token_counts():
+    packer = tiered_packing.Packer(tiered_packing.TIERS, 0, 1 << 16)
+    lengths = [2048 * 203, *random.Random(2).choices(range(1, 2048), k=400), 2048 * 77 + 5]
+    pieces = [row for i, n in enumerate(lengths) for row in packer.add(i, np.zeros(n, np.int32))]
+    pieces += packer.finish()
+    tokens, tiers = Counter(), {}
+    for _, _, length, _, _, _, tier, group, _ in pieces:
+        tokens[group] += length
+        assert tiers.setdefault(group, tier) == tier
+    assert sum(tokens.values()) == sum(lengths)
+    assert max(tokens.values()) == 8 * 2048
+    smaller = Counter(tiers[g] for g in tiers if tokens[g] < 8 * 2048)
+    assert all(count == 1 for count in smaller.values())
+
+
 def test_components(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(40, 30), (30, 35), (7, 7), (50, None)],
                                   "a long, b long")
