@@ -92,10 +92,12 @@ class Voters:
 def fit(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> Voters | None:
     """Fit on ``docs`` (doc_id, text) whose id has a 0 or 1 in ``labels`` (doc_id, label).
 
-    Takes the labelled ids with the smallest hashes, up to ``per_label`` of
-    each label.  Null labels are ignored.  None if no document has a label.
+    Takes the labelled ids with the smallest hashes among those in ``docs``, up
+    to ``per_label`` of each label.  Null labels are ignored.  None if no
+    document has a label.
     """
-    known = labels.where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull())
+    known = (labels.where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull())
+             .join(docs.select("doc_id"), "doc_id", "left_semi"))
     chosen = [known.where(F.col("label") == value).groupBy("doc_id").agg(F.max("label").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.per_label) for value in (0, 1)]
 

@@ -121,6 +121,13 @@ def test_classifier_on_held_out_rows(spark):
     assert neighbour_vote.fit(docs, labels.limit(0)) is None
 
 
+def test_classifier_samples_labels_of_present_documents(spark):
+    docs = spark.createDataFrame([(i, f"text number {i}") for i in range(0, 1000, 100)], "doc_id long, text string")
+    labels = spark.range(1000).selectExpr("id AS doc_id", "int(id >= 500) AS label")
+    voters = neighbour_vote.fit(docs, labels, neighbour_vote.Settings(per_label=4))
+    assert sorted(voters.labels) == [0] * 4 + [1] * 4
+
+
 def test_katz_probabilities_sum_to_one(spark):
     words = "abcdz"
     every = " ".join(f"{x} {y}" for x in words for y in words)
