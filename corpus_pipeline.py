@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.llm.divergence_rules import judge
 from lakeshore.llm.neighbour_vote import fit, score_of, training_labels
-from lakeshore.llm.ngram_join import near_copies, node_of
+from lakeshore.llm.ngram_join import near_copies
 from lakeshore.llm.tiered_packing import pack_documents
 from lakeshore.llm.tokenize import tokenizer_file
 from lakeshore.session import fresh_path, read_table
@@ -32,9 +32,14 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def near_copy_removal(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id."""
-    first = near_copies(docs).where("node = class_id").select("node").distinct()
-    return (docs.select(node_of(), F.struct(*docs.columns).alias("document"))
+    """One document of each group of near copies, the one with the smallest id.
+
+    Different texts that share an id are documents of their own.
+    """
+    node = F.xxhash64("doc_id", "text")
+    first = near_copies(docs, node=node).groupBy("class_id").agg(F.min(F.struct(
+        F.col("doc_id").isNull().alias("unnamed"), "doc_id", "node")).alias("first")).select("first.node")
+    return (docs.select(node.alias("node"), F.struct(*docs.columns).alias("document"))
             .join(first, "node").dropDuplicates(["node"]).select("document.*"))
 
 

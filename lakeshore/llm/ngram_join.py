@@ -186,7 +186,7 @@ def compare(table: pa.Table, least: float) -> pa.Table:
     return pa.table({"node": nodes, "links": links, "tie": tie})
 
 
-def near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def near_copies(docs: DataFrame, similarity: Similarity = Similarity(), node: Column | None = None) -> DataFrame:
     """Group ``docs`` (doc_id, text) whose n-gram sets are similar.
 
     Returns one row per row of ``docs``: doc_id, node, class_id and n_links.
@@ -194,10 +194,11 @@ def near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
     ``least``, copies included; class_id is the smallest id that can be reached
     over such links.  Texts without words have no links.  A null doc_id is
     replaced by a hash of the text in node, and rows that share a doc_id
-    belong to one class.  Other columns are ignored.
+    belong to one class.  ``node``, a column of whole numbers, takes the place
+    of the doc_id in this.  Other columns are ignored.
     """
     spark, path = docs.sparkSession, fresh_path(docs.sparkSession, "ngram_join")
-    docs = docs.select("doc_id", node_of(), "text")
+    docs = docs.select("doc_id", node_of() if node is None else node.alias("node"), "text")
     signatures(docs, similarity).write.parquet(f"{path}/signatures")
     signed = spark.read.parquet(f"{path}/signatures")
     signed.groupBy("set_a", "set_b").agg(

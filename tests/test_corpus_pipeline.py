@@ -1,0 +1,15 @@
+"""Stages of the corpus pipeline on small made-up rows."""
+
+import corpus_pipeline
+
+
+def test_texts_that_share_an_id_are_kept_apart(spark):
+    def text(name: str) -> str:
+        return " ".join(f"{name}{i}" for i in range(50))
+
+    rows = [(1, text("a")), (2, text("a")), (2, text("b")), (3, text("c")), (3, text("d")), (3, text("d")),
+            (4, text("d") + " more"), (None, text("c")), (None, text("e"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.near_copy_removal(spark, docs, "").collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == [
+        (text("a"), 1), (text("b"), 2), (text("c"), 3), (text("d"), 3), (text("e"), None)]
