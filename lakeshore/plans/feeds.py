@@ -44,17 +44,19 @@ def weather_high_wind(obs: DataFrame, wind: float = 24.0, visibility: float = 25
 
 # --- page views --------------------------------------------------------------------
 
-def read_pageview_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_pageview_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
     """Space-separated page-view lines (domain, title, views, ignored) with order.
 
     ``line_no`` follows file order (partitions of one file are read in
-    order), so "the last line of a page" is well defined.
+    order), so "the last line of a page" is well defined.  Lines spread over
+    several files have no such order; ``numbered`` takes it from their fourth field.
     """
     parts = F.split(F.col("value"), " ")
     return spark.read.text(path).select(
         parts.getItem(0).alias("domain"), parts.getItem(1).alias("title"),
         parts.getItem(2).try_cast("bigint").alias("views"),
-        F.monotonically_increasing_id().alias("line_no"))
+        (F.get(parts, F.lit(3)).try_cast("bigint") if numbered
+         else F.monotonically_increasing_id()).alias("line_no"))
 
 
 def pageview_counts(lines: DataFrame, watchlist: Sequence[str], domain: str = "en") -> DataFrame:

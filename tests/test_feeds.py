@@ -68,6 +68,14 @@ def test_station_feeds_and_cutover(spark):
     assert got == [(1, "old"), (2, "new")]
 
 
+def test_numbered_lines_need_no_file_order(spark, tmp_path):
+    (tmp_path / "a").write_text("en Home 7 2\n")
+    (tmp_path / "b").write_text("en Home 5 1\n")
+    for names in ("a", "b"), ("b", "a"):
+        lines = [feeds.read_pageview_lines(spark, str(tmp_path / n), numbered=True) for n in names]
+        assert feeds.pageview_counts(lines[0].union(lines[1]), ["Home"]).first().views == 7
+
+
 def test_inventory_marks_ready_folders(spark, tmp_path):
     for d, marker in [("day=1", True), ("day=2", False)]:
         folder = tmp_path / d
