@@ -33,7 +33,8 @@ def search(points: np.ndarray, edges: np.ndarray, entries: np.ndarray, queries:
     """The ``beam`` nearest points found for each query: numbers (-1: none) and squared distances.
 
     All queries advance together; each step expands every query's nearest
-    point that was not expanded yet.
+    point that was not expanded yet.  A point is proposed to a query only once,
+    so the search ends also where many distances are equal.
     """
     rows = np.arange(len(queries))[:, None]
     norms = np.einsum("ij,ij->i", points, points)
@@ -45,6 +46,8 @@ def search(points: np.ndarray, edges: np.ndarray, entries: np.ndarray, queries:
 
     numbers = np.broadcast_to(entries, (len(queries), len(entries)))
     near, done = distances(numbers), np.zeros(numbers.shape, bool)
+    seen = np.zeros((len(queries), len(points) + 1), bool)  # the last column stands for no point
+    seen[rows, numbers] = seen[:, -1:] = True
     while True:
         waiting = np.where(done | (numbers < 0), np.inf, near)
         at = waiting.argmin(axis=1)[:, None]
@@ -53,7 +56,8 @@ def search(points: np.ndarray, edges: np.ndarray, entries: np.ndarray, queries:
             return numbers, near
         done[rows, at] |= active
         new = np.where(active, edges[numbers[rows, at][:, 0]], -1)
-        new = np.where((new[:, :, None] == numbers[:, None, :]).any(axis=2), -1, new)
+        new = np.where(seen[rows, new], -1, new)
+        seen[rows, new] = True
         numbers, near = np.hstack([numbers, new]), np.hstack([near, distances(new)])
         done = np.hstack([done, np.zeros(new.shape, bool)])
         if numbers.shape[1] > beam:

@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -115,6 +116,7 @@ def search_index(spark: SparkSession, path: str, queries: DataFrame, neighbours:
         points = np.column_stack([exact, np.sqrt(np.maximum(longest - lengths, 0))]).astype(np.float32)
         edges = matrix(graph["edges"], np.int64)
         entries = np.flatnonzero(graph["entry"].to_numpy())
+        least = pc.list_element(graph["ids"], 0).to_numpy()
         vectors = matrix(asked["embedding"], np.float64)
         flat = np.column_stack([vectors, np.zeros(len(vectors))]).astype(np.float32)
         rows, nodes, scores = [], [], []
@@ -122,7 +124,7 @@ def search_index(spark: SparkSession, path: str, queries: DataFrame, neighbours:
             found, _ = search(points, edges, entries, flat[at:at + settings.batch], settings.beam)
             score = np.einsum("bcd,bd->bc", exact[found], vectors[at:at + settings.batch])
             score[found < 0] = -np.inf
-            order = np.argsort(-score, axis=1, kind="stable")[:, :wanted]
+            order = np.lexsort((least[found], -score), axis=1)[:, :wanted]
             score, found = np.take_along_axis(score, order, 1), np.take_along_axis(found, order, 1)
             row, place = np.nonzero(np.isfinite(score))
             rows.append(row + at)
