@@ -121,6 +121,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.getFileStatus(target).isDirectory()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in any file system Spark can read."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def complete_versions(spark: SparkSession, base: str, column: str = "version") -> dict[int, str]:
     """Paths of the finished ``column=<number>`` folders under ``base``, by number.
 

@@ -139,22 +139,46 @@ def copy_into(spark: SparkSession, root: str, schema: str, pattern: str = ".*",
     return raw.select(*nulls)
 
 
-def ingest_new_files(spark: SparkSession, landing: str, schema: str, sink: str,
-                     checkpoint: str, archive: str | None = None,
-                     fmt: str = "csv", **options: str) -> DataFrame:
-    """Load each landed file exactly once, then optionally archive it.
-
-    A file stream with ``availableNow`` picks up only files its checkpoint has
-    not seen; with ``archive`` set, consumed files are moved there.  The sink
-    is a Parquet file sink, so a restart adds nothing twice.
-    """
-    from ..streaming.core import run_available
+def landed_files(spark: SparkSession, landing: str, schema: str, fmt: str = "csv",
+                 archive: str | None = None, **options: str) -> DataFrame:
+    """A stream over the files that land under ``landing``.
 
+    With ``archive``, Spark moves the files of a finished trigger there when
+    the next one starts.
+    """
     reader = spark.readStream.schema(schema).format(fmt).options(**options)
     if archive:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive)
-    run_available(reader.load(landing), sink, checkpoint)
-    return spark.read.parquet(sink)
+    return reader.load(landing)
+
+
+def new_files_only(rows: DataFrame, loaded: DataFrame | None, name: str) -> DataFrame:
+    """``rows`` of files whose ``name`` is not among the ``loaded`` ones."""
+    if loaded is None:
+        return rows
+    seen = loaded.select(F.col(name).alias("_seen")).distinct()
+    return rows.join(seen, rows[name].eqNullSafe(seen["_seen"]), "left_anti")
+
+
+def ingest_new_files(stream: DataFrame, base: str, checkpoint: str, name: str = "file_name") -> DataFrame:
+    """Load each landed file of ``stream`` once, whatever path it arrives under.
+
+    Column ``name`` names a row's file.  The rows and the names of loaded
+    files are committed together, so a file that is delivered again adds
+    nothing, and a restart neither loses nor repeats one.  Returns all rows
+    loaded so far.
+    """
+    from ..streaming.commits import TableGroup
+    from ..streaming.core import run_foreach_batch
+
+    group = TableGroup(stream.sparkSession, base)
+
+    def load(batch: DataFrame) -> dict[str, DataFrame]:
+        new = new_files_only(batch, group.appended("loaded_files"), name)
+        return {"rows": new, "loaded_files": new.select(name).distinct()}
+
+    run_foreach_batch(stream, checkpoint, group.batch_handler(load))
+    return group.appended("rows")
 
 
 def range_source(spark: SparkSession, start: int, end: int, step: int = 1,

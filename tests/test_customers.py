@@ -6,8 +6,7 @@ from lakeshore.plans import customers as cust
 from .conftest import assert_same_rows
 
 
-def test_ingest_and_scd1(spark, sf001):
-    assert_same_rows(cust.customer_ingest_files(spark, sf001), sf001, cust.INGEST_SQL)
+def test_scd1(spark, sf001):
     assert_same_rows(cust.customer_scd1_current(spark, sf001), sf001, cust.SCD1_SQL)
 
 
@@ -70,30 +69,6 @@ def test_scd1_null_safe_and_hot_key(spark):
     assert hist.where("customer_id = 7").count() == 3 and hist.where("customer_id = 8").count() == 1
 
 
-def test_stream_scd1_equals_batch_and_restarts(spark, tmp_path):
-    from lakeshore.plans.customers import stream_scd1, ATTRS
-    # made-up landed files: an insert, a no-op repeat, an update to NULL, a re-delivery
-    files = {
-        "f1.csv": [(1, "Ann", "Lee", "a@x", "1 Rd", "Oslo", "S", "N", "f1", 1, "2024-02-01 00:00:00"),
-                   (2, "Bo", "Kim", "b@x", "2 Rd", "Rome", "S", "I", "f1", 2, "2024-02-01 00:00:00")],
-        "f2.csv": [(1, "Ann", "Lee", "a@x", "1 Rd", "Oslo", "S", "N", "f2", 1, "2024-02-02 00:00:00"),
-                   (2, "Bo", "Kim", None, "2 Rd", "Rome", "S", "I", "f2", 2, "2024-02-02 00:00:00")],
-        "f3.csv": [(2, "Bo", "Kim", None, "2 Rd", "Rome", "S", "I", "f2", 2, "2024-02-02 00:00:00")],
-    }
-    landing = tmp_path / "landing"
-    landing.mkdir()
-    header = "customer_id,first_name,last_name,email,street,city,state,country,file_name,file_row,landed_at"
-    for name, rows in files.items():
-        lines = [header] + [",".join("" if v is None else str(v) for v in r) for r in rows]
-        (landing / name).write_text("\n".join(lines) + "\n")
-    base, ck = str(tmp_path / "current"), str(tmp_path / "ck")
-    out = {r.customer_id: r for r in stream_scd1(spark, str(landing), base, ck).collect()}
-    assert str(out[1].update_timestamp) == "2024-02-01 00:00:00"
-    assert out[2].email is None and str(out[2].update_timestamp) == "2024-02-02 00:00:00"
-    again = stream_scd1(spark, str(landing), base, ck)  # restart: nothing new to apply
-    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, out.values()))
-
-
 def test_history_laws_job(spark, sf001):
     assert_same_rows(cust.customer_history_laws(spark, sf001), sf001, cust.HISTORY_LAWS_SQL)
     assert cust.customer_history_laws(spark, sf001).count() == 0

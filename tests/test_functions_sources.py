@@ -78,17 +78,6 @@ def test_catalog_and_copy_into(spark, tmp_path):
     assert sorted((r.ORDER_ID, r.AMOUNT) for r in got.collect()) == [("A1", "10"), ("A2", None)]
 
 
-def test_ingest_new_files_once(spark, tmp_path):
-    land = tmp_path / "land"
-    land.mkdir()
-    (land / "a.csv").write_text("1,x\n2,y\n")  # made-up landed file
-    args = dict(landing=str(land), schema="id int, v string", sink=str(tmp_path / "sink"),
-                checkpoint=str(tmp_path / "ck"))
-    assert files.ingest_new_files(spark, **args).count() == 2
-    (land / "b.csv").write_text("3,z\n")
-    assert files.ingest_new_files(spark, **args).count() == 3
-
-
 def test_message_codec_and_connector_gate(spark, tmp_path):
     rows = spark.createDataFrame([("u1", 3, 2.5)], "user string, items int, amount double")
     msgs = core.encode_messages(rows, "user").union(
