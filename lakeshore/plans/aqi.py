@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import relational
-from ..session import complete_versions, dataset_path, read_table, write_version
+from ..session import complete_versions, dataset_path, path_exists, read_table, write_version
 from ..streaming.core import read_table_stream, run_available
 
 ENRICHED_SCHEMA = (
@@ -56,6 +56,9 @@ def aqi_enrich_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(ENRICHED_SCHEMA).options(**JSON_OPTIONS).json(sink)
 
 
+MINUTE_COUNT_SCHEMA = "window_start timestamp, window_end timestamp, record_count bigint"
+
+
 def minute_counts(readings: DataFrame) -> DataFrame:
     """Messages per epoch-aligned one-minute window of arrival time."""
     return (readings.groupBy(F.window("arrival_time", "1 minute").alias("w"))
@@ -64,13 +67,29 @@ def minute_counts(readings: DataFrame) -> DataFrame:
                             F.col("w.end").alias("window_end"), "record_count"))
 
 
-def minute_counts_stream(readings_stream: DataFrame, delay: str = "5 seconds") -> DataFrame:
-    """The same counts as a stream: windows are emitted once, when closed."""
-    return minute_counts(readings_stream.withWatermark("arrival_time", delay))
+def stream_minute_counts(readings: DataFrame, sink: str, checkpoint: str,
+                         delay: str = "5 seconds") -> DataFrame:
+    """Count a stream of readings; each window is appended to ``sink`` once, when it closes.
+
+    Returns the closed windows and those still open after the last reading,
+    which are read from the stream's state and stay there for the next run.
+    """
+    spark = readings.sparkSession
+    run_available(minute_counts(readings.withWatermark("arrival_time", delay)), sink, checkpoint)
+    closed = spark.read.schema(MINUTE_COUNT_SCHEMA).parquet(sink)
+    if not path_exists(spark, f"{checkpoint}/state"):
+        return closed
+    open_ = spark.read.format("statestore").load(checkpoint).select(
+        F.col("key.window.start").alias("window_start"), F.col("key.window.end").alias("window_end"),
+        F.col("value.count").alias("record_count"))
+    return closed.unionByName(open_)
 
 
 def aqi_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return minute_counts(read_table(spark, data_dir, "aqi_readings"))
+    """Stream job: messages per minute of arrival, the last minute included."""
+    return stream_minute_counts(read_table_stream(spark, data_dir, "aqi_readings"),
+                                dataset_path(spark, data_dir, "aqi", "minute_counts"),
+                                dataset_path(spark, data_dir, "checkpoints", "aqi_minute_counts"))
 
 
 def aqi_latest_window_counts(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:

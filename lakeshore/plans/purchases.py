@@ -10,10 +10,13 @@ JVM.  User ``zanvo`` sends about 5% of messages; nothing here groups by user.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import dataset_path, read_table, write_version
+from ..streaming.commits import TableGroup
 from ..streaming.core import read_table_stream, run_available
 
 FIELDS = {"username": "string", "currency": "string", "amount": "double",
@@ -70,11 +73,33 @@ def load_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode(read_table(spark, data_dir, "purchase_log"))[0]
 
 
+def consume(log: DataFrame, group: TableGroup) -> None:
+    """Decode the messages of ``log`` that no earlier run has consumed.
+
+    Each partition is read from its stored next offset.  Rows, quarantined
+    messages and the new offsets are committed together, so a broken run is
+    repeated from where it started and nothing is decoded twice.
+    """
+    stored = group.latest("offsets")
+    new = log if stored is None else (
+        log.join(F.broadcast(stored.select("topic", "partition", "next_offset")), ["topic", "partition"], "left")
+        .where(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))).drop("next_offset"))
+    if new.isEmpty():
+        return
+    rows, bad = decode(new)
+    offsets = next_offsets(new).drop("messages")
+    if stored is not None:
+        offsets = offsets.unionByName(stored).groupBy("topic", "partition").agg(
+            F.max("next_offset").alias("next_offset"))
+    group.commit(uuid.uuid4().hex, lambda: {
+        "rows": rows.select(*DECODED_COLUMNS), "quarantine": bad, "offsets": offsets})
+
+
 def purchase_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Job: decode the log; quarantined messages are written with raw text."""
-    rows, bad = decode(read_table(spark, data_dir, "purchase_log"))
-    write_version(bad, dataset_path(spark, data_dir, "purchases", "quarantine"))
-    return rows.select(*DECODED_COLUMNS)
+    """Job: decode what the topic's log gained since the last run; returns all decoded rows."""
+    group = TableGroup(spark, dataset_path(spark, data_dir, "purchases", "decoded"))
+    consume(read_table(spark, data_dir, "purchase_log"), group)
+    return group.appended("rows")
 
 
 def schema_drift(decoded: DataFrame) -> DataFrame:

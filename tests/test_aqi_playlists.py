@@ -1,7 +1,6 @@
 from pyspark.sql import functions as F
 
 from lakeshore.plans import aqi, playlists
-from lakeshore.streaming.core import read_table_stream
 
 from .conftest import assert_same_rows
 
@@ -17,16 +16,19 @@ def test_counts(spark, sf001):
     assert_same_rows(aqi.aqi_delivery_batch_summary(spark, sf001), sf001, aqi.DELIVERY_BATCHES_SQL)
 
 
-def test_minute_counts_stream_emits_closed_windows(spark, sf001, tmp_path):
-    stream = aqi.minute_counts_stream(read_table_stream(spark, sf001, "aqi_readings"))
-    q = (stream.writeStream.format("memory").queryName("aqi_minutes").outputMode("append")
-         .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
-    q.awaitTermination()
-    streamed = spark.table("aqi_minutes")
-    batch = aqi.aqi_minute_counts(spark, sf001)
-    last = batch.agg(F.max("window_start")).first()[0]
-    closed = batch.where(F.col("window_start") < F.lit(last))
-    assert streamed.exceptAll(closed).count() == 0 and closed.exceptAll(streamed).count() == 0
+def test_each_minute_is_counted_once_across_restarts(spark, tmp_path):
+    landing, sink, checkpoint = (str(tmp_path / name) for name in ("landing", "sink", "checkpoint"))
+
+    def counted(*times):
+        rows = spark.createDataFrame([(t,) for t in times], "t string").select(F.to_timestamp("t").alias("arrival_time"))
+        rows.coalesce(1).write.mode("append").parquet(landing)
+        found = aqi.stream_minute_counts(spark.readStream.schema(rows.schema).parquet(landing), sink, checkpoint)
+        return sorted((r.window_start.strftime("%H:%M"), r.record_count) for r in found.collect())
+
+    assert counted("2024-04-01 00:01:10", "2024-04-01 00:00:05", "2024-04-01 00:00:05") == [("00:00", 2), ("00:01", 1)]
+    assert counted("2024-04-01 00:01:50", "2024-04-01 00:05:00") == [("00:00", 2), ("00:01", 2), ("00:05", 1)]
+    assert counted() == [("00:00", 2), ("00:01", 2), ("00:05", 1)]
+    assert sorted(r.record_count for r in spark.read.parquet(sink).collect()) == [2, 2]  # closed windows only
 
 
 def test_batch_summary_handler_records_zero(spark, tmp_path):

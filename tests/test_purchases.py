@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from lakeshore.plans import purchases
+from lakeshore.streaming.commits import TableGroup
 
 from .conftest import assert_same_rows
 
@@ -46,3 +47,23 @@ def test_malformed_messages_quarantined(spark):
     assert drift[4].status == "valid"
     assert [r.location for r in good.where("offset = 4").collect()] == ["Zürich"]
     assert [r.offset for r in purchases.large_amounts(good).collect()] == [4]
+
+
+def test_decoding_resumes_from_stored_offsets(spark, tmp_path):
+    group = TableGroup(spark, str(tmp_path))
+    # A made-up log: partitions with gaps, a tombstone and broken text.
+    log = spark.createDataFrame(
+        [("p", part, offset, b"u", value, None) for part, offset, value in [
+            (0, 3, b'{"items": 1}'), (0, 7, None), (1, 2, b"{"), (1, 5, b'{"items": 2}')]],
+        "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp")
+    more = log.where("offset = 5").withColumns({"offset": F.lit(9).cast("bigint"), "partition": F.lit(2)})
+
+    def consumed(rows):
+        purchases.consume(rows, group)
+        return (sorted((r.partition, r.offset) for r in group.appended("rows").collect()),
+                sorted((r.partition, r.offset) for r in group.appended("quarantine").collect()),
+                sorted((r.partition, r.next_offset) for r in group.latest("offsets").collect()))
+
+    assert consumed(log.where("offset < 5")) == ([(0, 3)], [(1, 2)], [(0, 4), (1, 3)])
+    everything = ([(0, 3), (1, 5), (2, 9)], [(0, 7), (1, 2)], [(0, 8), (1, 6), (2, 10)])
+    assert consumed(log.union(more)) == everything and consumed(log.union(more)) == everything
