@@ -14,10 +14,13 @@ from __future__ import annotations
 import datetime as dt
 import getpass
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import path_exists
 from .keys import surrogate_key
 
 OPEN_END = "9999-12-31 00:00:00"
@@ -35,10 +38,7 @@ def build_dimension(df: DataFrame, natural_key: Sequence[str], key_name: str,
 
 def null_safe_equal(cols: Sequence[str], left: str, right: str) -> Column:
     """True when every column is equal between two aliases, NULL == NULL."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}"))
-    return cond
+    return reduce(and_, (F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in cols))
 
 
 # --- merges -------------------------------------------------------------------
@@ -48,19 +48,15 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
     """Update matched rows (all or some columns), insert the rest, keep others.
 
     ``source`` must hold one row per key (dedupe it first).  A full outer
-    join on the key decides per row; columns outside ``update_cols`` keep
+    join on the key, in which NULLs match, decides per row; columns outside ``update_cols`` keep
     the target's value on a match.
     """
     cols = target.columns
     upd = set(cols if update_cols is None else update_cols) - set(keys)
-    t, s = target.alias("t"), source.alias("s")
-    cond = None
-    for k in keys:
-        c = F.col(f"t.{k}") == F.col(f"s.{k}")
-        cond = c if cond is None else cond & c
-    j = t.join(s, cond, "full")
-    s_present = F.col(f"s.{keys[0]}").isNotNull()
-    t_present = F.col(f"t.{keys[0]}").isNotNull()
+    t = target.withColumn("_in_target", F.lit(True)).alias("t")
+    s = source.withColumn("_in_source", F.lit(True)).alias("s")
+    j = t.join(s, null_safe_equal(keys, "t", "s"), "full")
+    s_present, t_present = F.col("_in_source").isNotNull(), F.col("_in_target").isNotNull()
     out = []
     for c in cols:
         if c in keys:
@@ -76,8 +72,11 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
 
 def merge_insert_only(target: DataFrame, source: DataFrame,
                       keys: Sequence[str]) -> DataFrame:
-    """Insert source rows whose key is not in the target; never update."""
-    new = source.join(target.select(*keys), on=list(keys), how="left_anti")
+    """Insert source rows whose key is not in the target; never update.
+
+    NULL keys match each other, so a rerun inserts nothing.
+    """
+    new = source.alias("s").join(target.select(*keys).alias("t"), null_safe_equal(keys, "t", "s"), "left_anti")
     return target.unionByName(new.select(*target.columns))
 
 
@@ -248,6 +247,21 @@ def audit_row(spark: SparkSession, audit_id: int, job_name: str,
           deleted, status, error, getpass.getuser())], schema)
 
 
+def overwrite_days(rows: DataFrame, path: str, day: str, within: Column) -> None:
+    """Replace the days that meet ``within`` in the table at ``path``, partitioned by column ``day``.
+
+    A day that lost all its rows is replaced by a single row of NULLs, which
+    readers leave out.
+    """
+    spark = rows.sparkSession
+    if path_exists(spark, path):
+        days = spark.read.parquet(path).where(within).select(day).distinct().collect()
+        old = spark.createDataFrame([(d[0],) for d in days], f"{day} date")
+        rows = rows.unionByName(old.join(rows.select(day).distinct(), day, "left_anti"), allowMissingColumns=True)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(day).parquet(path))
+
+
 # --- summaries, masking, layout -------------------------------------------------
 
 def refresh_summary(summary: DataFrame, base_after: DataFrame,

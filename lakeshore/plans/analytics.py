@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import quality, relational, warehouse
+from ..operators.warehouse import overwrite_days
 from ..session import dataset_path, new_version_path, read_table
 
 
@@ -136,15 +137,14 @@ def daily_user_events_job(spark: SparkSession, data_dir: str, start: str | None
     """Job: count per day and user; a rerun replaces only the interval's days."""
     out = dataset_path(spark, data_dir, "web", "daily_user_events")
     counts = daily_user_events(read_table(spark, data_dir, "events"), start, end)
-    # Only the interval's own day partitions of this job's table are replaced.
-    (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("event_date").parquet(out))
-    result = spark.read.parquet(out)
+    interval = F.lit(True)
     if start is not None:
-        result = result.where(F.col("event_date") >= F.lit(start[:10]).cast("date"))
+        interval = interval & (F.col("event_date") >= F.lit(start[:10]).cast("date"))
     if end is not None:
-        result = result.where(F.col("event_date") < F.lit(end[:10]).cast("date"))
-    return result.select("event_date", "user_id", "event_count")
+        interval = interval & (F.col("event_date") < F.lit(end[:10]).cast("date"))
+    overwrite_days(counts, out, "event_date", interval)
+    return spark.read.parquet(out).where(interval & F.col("event_count").isNotNull()).select(
+        "event_date", "user_id", "event_count")
 
 
 DAILY_USER_EVENTS_SQL = """

@@ -88,7 +88,8 @@ def stage_files(spark: SparkSession, landing: str, base: str, checkpoint: str, f
                 archive: str | None = None, **options: str) -> DataFrame:
     """Load every landed file once into staging, one row per line."""
     stream = landed_files(spark, landing, FEED_SCHEMA, fmt, archive, **options)
-    return ingest_once(ingest_new_files(stream, base, checkpoint))
+    return ingest_once(ingest_new_files(stream, base, checkpoint)).select(
+        "customer_id", *ATTRS, "file_name", "file_row", "landed_at")
 
 
 # --- reference SQL (DuckDB) ----------------------------------------------------------

@@ -11,7 +11,7 @@ versioned folders private to the input dataset.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import relational, warehouse
@@ -111,6 +111,50 @@ def loan_stage_bureau(spark: SparkSession, data_dir: str) -> DataFrame:
                         stage_bureau(read_table(spark, data_dir, "bureau_reports")))
 
 
+# --- bursts of applications -----------------------------------------------------------
+
+def application_velocity(applications: DataFrame, days: int = 7) -> DataFrame:
+    """How often and for how much a customer applied in the ``days`` up to each application.
+
+    A span's total is the customer's running total at its end less that at its
+    start, so every application is two points in time.  Running totals are
+    taken within an hour and carried over from one row per earlier hour, which
+    spreads a busy customer's applications over many tasks.
+    """
+    at, span, hour = F.unix_micros("application_ts"), days * 86_400_000_000, 3_600_000_000
+    ends = F.array(F.struct(at.alias("at"), F.lit(1).alias("sign")),
+                   F.struct((at - span).alias("at"), F.lit(-1).alias("sign")))
+    own = ["event_id", "application_id", "customer_id", "application_ts"]
+    points = (applications.where("customer_id is not null and application_ts is not null")
+              .select(*own, "requested_amount", F.explode(ends).alias("end")).select("*", "end.*")
+              .withColumn("hour", F.floor(F.col("at") / hour)))
+    amount = F.when(F.col("sign") == 1, F.col("requested_amount"))
+    measures = {"n": F.count_if(F.col("sign") == 1), "known": F.count(amount), "total": F.sum(amount)}
+    last = F.max(F.when(F.col("sign") == 1, F.col("at")))
+
+    hours = points.groupBy("customer_id", "hour").agg(*(m.alias(name) for name, m in measures.items()), last.alias("last"))
+    earlier = Window.partitionBy("customer_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = hours.select("customer_id", "hour", F.max("last").over(earlier).alias("last_before"),
+                           *(F.sum(name).over(earlier).alias(f"{name}_before") for name in measures))
+    within = Window.partitionBy("customer_id", "hour").orderBy("at")
+    running = points.withColumns(
+        {name: m.over(within.rangeBetween(Window.unboundedPreceding, 0)) for name, m in measures.items()}
+        | {"last": last.over(within.rangeBetween(Window.unboundedPreceding, -1))}).join(carried, ["customer_id", "hour"])
+
+    def in_span(name: str) -> F.Column:
+        return F.sum(F.col("sign") * (F.coalesce(name, F.lit(0)) + F.coalesce(f"{name}_before", F.lit(0))))
+
+    previous = F.max(F.when(F.col("sign") == 1, F.coalesce("last", "last_before")))
+    return running.groupBy(*own).agg(
+        in_span("n").alias("applications"), F.when(in_span("known") > 0, in_span("total")).alias("requested_total"),
+        ((F.unix_micros("application_ts") - previous) / hour).alias("hours_since_previous"))
+
+
+def loan_application_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report: each application with its customer's applications of the week before."""
+    return application_velocity(stage_applications(load_events(spark, data_dir)))
+
+
 # --- dimensions ---------------------------------------------------------------------
 
 FIRST_FIELDS = ["gender", "employment_type", "customer_status"]
@@ -447,3 +491,15 @@ SELECT CAST(strftime(date, '%Y%m%d') AS INTEGER) AS date_key, date,
   CAST(quarter(date) AS INTEGER) AS quarter
 FROM d
 """
+
+VELOCITY_SQL = f"""
+WITH a AS (SELECT * FROM ({STAGE_APPLICATIONS_SQL}) WHERE customer_id IS NOT NULL AND application_ts IS NOT NULL)
+SELECT event_id, application_id, customer_id, application_ts, count(*) OVER span AS applications,
+  CAST(sum(requested_amount) OVER span AS BIGINT) AS requested_total,
+  epoch_us(application_ts) / 3.6e9 - max(epoch_us(application_ts)) OVER before / 3.6e9 AS hours_since_previous
+FROM a
+WINDOW span AS (PARTITION BY customer_id ORDER BY epoch_us(application_ts)
+                RANGE BETWEEN 604799999999 PRECEDING AND CURRENT ROW),
+       before AS (PARTITION BY customer_id ORDER BY epoch_us(application_ts)
+                  RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ..operators import quality, relational
 from ..operators.keys import surrogate_key, surrogate_key_sql
+from ..operators.warehouse import cluster_rewrite, overwrite_days
 from ..session import cut_lineage, dataset_path, read_table, write_version
 
 TRIP_COLUMNS = [
@@ -267,11 +268,9 @@ def fact_for_day(trips: DataFrame, day: str) -> DataFrame:
 def ride_fact_for_day(spark: SparkSession, data_dir: str, day: str = "2024-02-15") -> DataFrame:
     """Job: recompute one day of the fact and overwrite only that partition."""
     out = dataset_path(spark, data_dir, "ride", "fact_by_day")
-    (fact_for_day(load_trips(spark, data_dir), day)
-        # Replaces only this day's partition of the job's own fact table.
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("trip_date").parquet(out))
-    return (spark.read.parquet(out).where(F.col("trip_date") == F.lit(day).cast("date"))
+    that_day = F.col("trip_date") == F.lit(day).cast("date")
+    overwrite_days(fact_for_day(load_trips(spark, data_dir), day), out, "trip_date", that_day)
+    return (spark.read.parquet(out).where(that_day & F.col("total_trips").isNotNull())
                  .select("vendor_id", "payment_type", *LOCATION_KEY, "trip_date",
                          "total_trips", "total_revenue", "avg_distance", "avg_fare",
                          "total_tips"))
@@ -283,7 +282,6 @@ def ride_trips_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     Each output file covers a contiguous range of dates sorted by pickup
     time, so Parquet min/max statistics let a date filter skip other files.
     """
-    from ..operators.warehouse import cluster_rewrite
     refined = refine(load_trips(spark, data_dir))
     out = write_version(cluster_rewrite(refined, "trip_date", ["pickup_datetime"]),
                         dataset_path(spark, data_dir, "ride", "trips_clustered"))

@@ -62,3 +62,20 @@ def test_score_bands(spark):
 
 def test_date_dimension(spark, sf001):
     assert_same_rows(loan.loan_date_dimension(spark, sf001), sf001, loan.DATE_DIMENSION_SQL)
+
+
+def test_application_velocity(spark, sf001, odd_dir):
+    for folder in (sf001, odd_dir):
+        assert_same_rows(loan.loan_application_velocity(spark, folder), folder, loan.VELOCITY_SQL)
+
+
+def test_velocity_at_the_edges_of_a_span(spark):
+    # made-up applications: a tie, one exactly a day earlier and one a microsecond later than that
+    times = ["2024-05-01 10:00:00", "2024-05-01 10:00:00.000001", "2024-05-02 10:00:00", "2024-05-02 10:00:00"]
+    rows = [(f"e{n}", "C", t, None if n == 1 else 10 ** n) for n, t in enumerate(times)] + [("x", None, times[0], 1)]
+    applications = spark.createDataFrame(rows, "event_id string, customer_id string, t string, requested_amount bigint") \
+        .withColumns({"application_ts": F.to_timestamp("t"), "application_id": F.col("event_id")})
+    found = {r.event_id: r[4:] for r in loan.application_velocity(applications, days=1).collect()}
+    assert found["e0"] == (1, 1, None) and found["e1"][:2] == (2, 1)
+    assert found["e2"][:2] == found["e3"][:2] == (3, 1100) and abs(found["e3"][2] - 24) < 1e-6
+    assert len(found) == 4
