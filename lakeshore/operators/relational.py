@@ -117,11 +117,15 @@ def sample_exact(df: DataFrame, n: int, seed: int) -> DataFrame:
     Equal rows are counted and numbered, and the ``n`` occurrences with the
     smallest hashes of row, number and seed are taken.  So the sample depends
     on the rows alone, not on how they are split into files or partitions.
+    Only hashes are counted; whole rows move only if they are chosen.
     """
-    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_times"))
-    numbered = counted.withColumn("_number", F.explode(F.sequence(F.lit(1), F.col("_times").cast("int"))))
-    return (numbered.withColumn("_key", F.xxhash64(F.lit(seed), "_number", *df.columns))
-            .orderBy("_key", *df.columns).limit(n).select(*df.columns))
+    hashed = df.withColumn("_row", F.xxhash64(*df.columns))
+    copies = hashed.groupBy("_row").count().select("_row", F.explode(F.sequence(F.lit(1), "count")).alias("_number"))
+    chosen = (copies.orderBy(F.xxhash64(F.lit(seed), "_number", "_row"), "_row").limit(n)
+              .groupBy("_row").agg(F.count("*").alias("_wanted")))
+    place = F.row_number().over(Window.partitionBy("_row").orderBy(*df.columns))
+    return (hashed.join(chosen, "_row").withColumn("_place", place)
+            .where(F.col("_place") <= F.col("_wanted")).select(*df.columns))
 
 
 def impute_mean(df: DataFrame, col: str, out: str, places: int = 2) -> DataFrame:

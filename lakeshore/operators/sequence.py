@@ -74,7 +74,8 @@ def segmented_trailing_sum(df: DataFrame, key: str, seg: Column, order: Sequence
     ordered = _seg_window(key, "_seg", order)
     frame = ordered.rowsBetween(-rows, Window.currentRow)
     boxed = F.struct(F.col(value).cast("bigint").alias("v"))
-    inner = d.withColumn("_own", F.collect_list(boxed).over(frame))
+    inner = d.withColumns({"_own": F.sum(F.col(value).cast("bigint")).over(frame),
+                           "_place": F.row_number().over(ordered)})
     from_end = Window.partitionBy(key, "_seg").orderBy(*[F.col(o).desc() for o in order])
     last_rows = d.withColumn("_from_end", F.row_number().over(from_end)).where(
         F.col("_from_end") <= rows)
@@ -86,10 +87,10 @@ def segmented_trailing_sum(df: DataFrame, key: str, seg: Column, order: Sequence
     prev = Window.partitionBy(key).orderBy("_seg").rowsBetween(-rows, -1)
     carry = tails.select(key, "_seg", F.flatten(F.collect_list("_tail").over(prev)).alias("_before"))
     joined = inner.join(carry, on=[key, "_seg"], how="left")
-    allv = F.concat(F.coalesce(F.col("_before"), F.array().cast("array<struct<v:bigint>>")),
-                    F.col("_own"))
-    window_vals = F.reverse(F.slice(F.reverse(allv), 1, rows + 1))
-    vals = F.filter(F.transform(window_vals, lambda x: x["v"]), lambda v: v.isNotNull())
-    total = F.when(F.size(vals) > 0, F.aggregate(vals, F.lit(0).cast("bigint"),
-                                                  lambda acc, v: acc + v))
-    return joined.withColumn(out, total).drop("_seg", "_own", "_before")
+    # Only the first rows of a segment reach back; their number of missing rows is taken from the end.
+    missing = F.slice(F.reverse("_before"), 1, F.greatest(rows + 1 - F.col("_place"), F.lit(0)))
+    known = F.filter(F.transform(missing, lambda x: x["v"]), lambda v: v.isNotNull())
+    reached = F.when((F.col("_place") <= rows) & (F.size(known) > 0),
+                     F.aggregate(known, F.lit(0).cast("bigint"), lambda total, v: total + v))
+    return joined.withColumn(out, F.coalesce(F.col("_own") + reached, "_own", reached)).drop(
+        "_seg", "_own", "_place", "_before")

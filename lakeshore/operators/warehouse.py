@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import getpass
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from ..session import path_exists
 from .keys import surrogate_key
 
+ROWS_PER_FILE = 1_000_000
 OPEN_END = "9999-12-31 00:00:00"
 
 
@@ -305,9 +307,10 @@ def cluster_rewrite(df: DataFrame, by: str, sort_by: Sequence[str],
     Range partitioning on ``by`` followed by a per-partition sort gives files
     whose min/max statistics are narrow, so a filter on ``by`` skips files.
     The sort columns join the range key, so a very busy ``by`` value is split
-    over several files rather than written by one task.
+    over several files rather than written by one task.  Without ``n_parts``,
+    ``df`` is counted to give each file about a million rows; pass stored rows.
     """
-    parts = n_parts or df.sparkSession.sparkContext.defaultParallelism
+    parts = n_parts or max(1, math.ceil(df.count() / ROWS_PER_FILE))
     return df.repartitionByRange(parts, by, *sort_by).sortWithinPartitions(by, *sort_by)
 
 

@@ -77,9 +77,10 @@ def nth_file(images: DataFrame, n: int) -> DataFrame:
 
 
 def change_feed_for_file(images: DataFrame, file_row: DataFrame) -> DataFrame:
-    """Net changes that one file makes to the type 1 table."""
+    """Net changes that one file makes to the type 1 table; only customers that it mentions can change."""
     f = file_row.select(F.col("landed_at").alias("_fl"), F.col("file_name").alias("_fn"))
-    marked = images.crossJoin(F.broadcast(f))
+    mentioned = images.join(f, (F.col("landed_at") == F.col("_fl")) & (F.col("file_name") == F.col("_fn")), "left_semi")
+    marked = images.join(mentioned.select("customer_id"), "customer_id", "left_semi").crossJoin(F.broadcast(f))
     before_f = (F.col("landed_at") < F.col("_fl")) | (
         (F.col("landed_at") == F.col("_fl")) & (F.col("file_name") < F.col("_fn")))
     upto_f = before_f | ((F.col("landed_at") == F.col("_fl")) & (F.col("file_name") == F.col("_fn")))

@@ -86,7 +86,7 @@ def _write_dated(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -
     """Write ``df`` as CSV under a folder dated by the run; return it read back."""
     path = new_version_path(dataset_path(spark, data_dir, "playlists", name,
                                          f"run_date={dt.date.today()}"))
-    files.write_csv_exact(df, path, spark.sparkContext.defaultParallelism)
+    files.write_csv_exact(df, path)
     return files.read_csv_exact(spark, path, df.schema)
 
 

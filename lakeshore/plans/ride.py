@@ -70,17 +70,19 @@ def latest_versions(trips: DataFrame) -> DataFrame:
     return relational.dedupe_latest(trips, ["trip_id"], [F.col("event_time")])
 
 
+def with_reason(latest: DataFrame) -> DataFrame:
+    """Trips with the ``reason`` why they are invalid, or NULL."""
+    return latest.withColumn("reason", F.when(F.col("pickup_datetime").isNull(), "missing pickup_datetime")
+                             .when(F.col("total_amount").isNull(), "missing total_amount")
+                             .when(F.col("dropoff_datetime") < F.col("pickup_datetime"), "dropoff before pickup"))
+
+
 def split_valid(latest: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Valid trips (with trip_date) and quarantined ones (with a reason)."""
-    reason = (F.when(F.col("pickup_datetime").isNull(), "missing pickup_datetime")
-               .when(F.col("total_amount").isNull(), "missing total_amount")
-               .when(F.col("dropoff_datetime") < F.col("pickup_datetime"),
-                     "dropoff before pickup"))
-    marked = latest.withColumn("_reason", reason)
-    good = (marked.where(F.col("_reason").isNull()).drop("_reason")
+    marked = with_reason(latest)
+    good = (marked.where(F.col("reason").isNull()).drop("reason")
                   .withColumn("trip_date", F.to_date("pickup_datetime")))
-    bad = marked.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-    return good, bad
+    return good, marked.where(F.col("reason").isNotNull())
 
 
 def refine(trips: DataFrame) -> DataFrame:
@@ -91,19 +93,16 @@ def refine(trips: DataFrame) -> DataFrame:
 def ride_trips_refine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: refine landed trips, write them by pickup date, quarantine the rest.
 
-    The output is range-partitioned on (trip_date, pickup_datetime) before the
-    write, so every task writes one or two date folders and tasks stay
-    balanced however uneven the days are.  The deduplicated versions are
-    checkpointed once, since both the valid and the quarantined output read
-    them.  A rerun overwrites the output.
+    Valid and quarantined trips are written in one go, into folders of their
+    own; the valid ones by pickup date.  Spark gathers each date's trips and
+    splits busy dates by size, so files grow neither tiny nor huge.
     """
-    good, bad = split_valid(cut_lineage(latest_versions(load_trips(spark, data_dir))))
-    out = write_version(good.repartitionByRange(spark.sparkContext.defaultParallelism,
-                                                "trip_date", "pickup_datetime"),
-                        dataset_path(spark, data_dir, "ride", "trips_refined"),
-                        partition_by=["trip_date"])
-    write_version(bad, dataset_path(spark, data_dir, "ride", "trips_quarantine"))
-    return spark.read.parquet(out).select(*TRIP_COLUMNS, "trip_date")
+    trips = with_reason(latest_versions(load_trips(spark, data_dir))).withColumns({
+        "status": F.when(F.col("reason").isNull(), "valid").otherwise("quarantined"),
+        "trip_date": F.to_date("pickup_datetime")})
+    out = write_version(trips.hint("rebalance", "status", "trip_date"),
+                        dataset_path(spark, data_dir, "ride", "trips_by_status"), partition_by=["status", "trip_date"])
+    return spark.read.parquet(out).where("status = 'valid'").select(*TRIP_COLUMNS, "trip_date")
 
 
 # --- star schema ----------------------------------------------------------------
@@ -143,11 +142,11 @@ def trip_fact(refined: DataFrame) -> DataFrame:
 def ride_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: write the three dimensions and the trip fact; return the fact.
 
-    The refined trips feed four writes, so they are materialised once as a
-    reliable checkpoint in the shared folder instead of being deduplicated
-    again for every output.
+    The refined trips feed four writes, so they are stored once; each write
+    then reads only its own columns.
     """
-    refined = cut_lineage(refined_for_reports(spark, data_dir))
+    refined = spark.read.parquet(write_version(refined_for_reports(spark, data_dir),
+                                               dataset_path(spark, data_dir, "ride", "trips_for_reports")))
     for name, dim in dimensions(refined).items():
         write_version(dim, dataset_path(spark, data_dir, "ride", name))
     fact_path = write_version(trip_fact(refined), dataset_path(spark, data_dir, "ride", "fact_trips"))
@@ -282,7 +281,7 @@ def ride_trips_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     Each output file covers a contiguous range of dates sorted by pickup
     time, so Parquet min/max statistics let a date filter skip other files.
     """
-    refined = refine(load_trips(spark, data_dir))
+    refined = cut_lineage(refine(load_trips(spark, data_dir)))
     out = write_version(cluster_rewrite(refined, "trip_date", ["pickup_datetime"]),
                         dataset_path(spark, data_dir, "ride", "trips_clustered"))
     return spark.read.parquet(out).select("trip_id", "trip_date", "pickup_datetime",
@@ -497,7 +496,8 @@ def ride_trips_land_by_hour(spark: SparkSession, data_dir: str,
 
     stream = read_table_stream(spark, data_dir, "trips")
     sink = dataset_path(spark, data_dir, "ride", "raw_by_hour")
-    run_available(land_by_hour(stream), sink,
+    # Rows of an hour meet in one task, so a trigger writes one file per hour.
+    run_available(land_by_hour(stream).repartition("year", "month", "day", "hour"), sink,
                   dataset_path(spark, data_dir, "checkpoints", "ride_land_by_hour"),
                   partition_by=["year", "month", "day", "hour"],
                   options={"maxRecordsPerFile": str(max_records_per_file)})

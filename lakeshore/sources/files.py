@@ -56,8 +56,10 @@ def csv_field(c: str) -> Column:
     return F.when(F.col(c).isNull(), F.lit("")).otherwise(quoted)
 
 
-def write_csv_exact(df: DataFrame, path: str, n_files: int) -> None:
-    """Fully quoted CSV with one header line per file, into ``n_files`` files.
+def write_csv_exact(df: DataFrame, path: str, n_files: int | None = None) -> None:
+    """Fully quoted CSV with one header line per file.
+
+    Writes ``n_files`` files, or as many as the size of the data asks for.
 
     Every field is quoted and embedded quotes are doubled; NULL is an empty
     unquoted field, so it stays distinct from a quoted empty string (Spark's
@@ -80,7 +82,8 @@ def write_csv_exact(df: DataFrame, path: str, n_files: int) -> None:
             yield first
         yield from batches
 
-    (lines.repartition(n_files).mapInArrow(with_header, "value string")
+    spread = lines.repartition(n_files) if n_files else lines.hint("rebalance")
+    (spread.mapInArrow(with_header, "value string")
           .write.text(path))
 
 
@@ -97,14 +100,6 @@ def read_csv_exact(spark: SparkSession, path: str, schema: str) -> DataFrame:
 NULL_SENTINEL = "\u0000null"
 
 
-def write_partitioned(df: DataFrame, path: str, cols: Sequence[str],
-                      fmt: str = "parquet", mode: str = "errorifexists") -> None:
-    """One directory per key value, range-balanced across tasks."""
-    n = df.sparkSession.sparkContext.defaultParallelism
-    (df.repartitionByRange(n, *cols).write.mode(mode).partitionBy(*cols)
-       .format(fmt).save(path))
-
-
 def scan_parquet(spark: SparkSession, root: str) -> DataFrame:
     """Parquet under ``root``; ``key=value`` folders become columns (partition discovery)."""
     return spark.read.option("basePath", root).parquet(root)
