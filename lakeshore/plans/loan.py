@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..operators import relational, warehouse
 from ..operators.keys import surrogate_key, surrogate_key_sql
-from ..session import dataset_path, read_latest, read_table, write_version
+from ..session import dataset_path, new_version_path, read_latest, read_table, write_version
 
 AS_OF = "2024-07-01"
 
@@ -155,6 +155,40 @@ def loan_application_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     return application_velocity(stage_applications(load_events(spark, data_dir)))
 
 
+# --- requests to the credit bureau ------------------------------------------------------
+
+def bureau_requests(customers: DataFrame, reports: DataFrame, as_of: str = AS_OF, days: int = 90) -> DataFrame:
+    """Customers without a report in the ``days`` up to ``as_of``, each with a fixed-width record.
+
+    A record holds customer_id (20 characters), full_name (40), date_of_birth
+    (8) and pincode (6, filled up with zeros).  Reports on customers without an
+    event are ignored.
+    """
+    latest = customers.where("customer_id is not null").groupBy("customer_id").agg(F.max_by(
+        F.struct("full_name", "date_of_birth", "pincode"), F.struct("event_ts", "event_id")).alias("c"))
+    day = F.lit(as_of).cast("date")
+    last = reports.where(F.col("report_date") <= day).groupBy("customer_id").agg(
+        F.max("report_date").alias("last_report_date"))
+    due = last.join(latest, "customer_id", "right").where(
+        F.col("last_report_date").isNull() | (F.col("last_report_date") < F.date_sub(day, days)))
+
+    def part(value: F.Column, width: int, pad=F.rpad, fill: str = " ") -> F.Column:
+        return F.coalesce(pad(F.translate(value, "\r\n", "  "), width, fill), F.lit(" " * width))
+
+    return due.select("customer_id", "last_report_date", F.concat(
+        part(F.col("customer_id"), 20), part(F.col("c.full_name"), 40),
+        part(F.date_format("c.date_of_birth", "yyyyMMdd"), 8), part(F.col("c.pincode"), 6, F.lpad, "0")).alias("line"))
+
+
+def loan_bureau_request_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job: write the bureau's request file, one record per line; returns whom it asks for."""
+    requests = _write_stage(spark, data_dir, "bureau_requests", bureau_requests(
+        stage_customers(load_events(spark, data_dir)), stage_bureau(read_table(spark, data_dir, "bureau_reports"))))
+    requests.select("line").coalesce(1).write.text(
+        new_version_path(dataset_path(spark, data_dir, "loan", "bureau_request_file")))
+    return requests
+
+
 # --- dimensions ---------------------------------------------------------------------
 
 FIRST_FIELDS = ["gender", "employment_type", "customer_status"]
@@ -503,3 +537,18 @@ WINDOW span AS (PARTITION BY customer_id ORDER BY epoch_us(application_ts)
        before AS (PARTITION BY customer_id ORDER BY epoch_us(application_ts)
                   RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 """
+
+BUREAU_REQUESTS_SQL = f"""
+WITH c AS (SELECT * FROM ({STAGE_CUSTOMERS_SQL}) WHERE customer_id IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY customer_id
+                                      ORDER BY event_ts DESC NULLS LAST, event_id DESC NULLS LAST) = 1),
+r AS (SELECT customer_id, max(report_date) AS last_report_date FROM ({STAGE_BUREAU_SQL})
+      WHERE report_date <= DATE '2024-07-01' GROUP BY customer_id)
+SELECT customer_id, last_report_date,
+  rpad(translate(customer_id, chr(13) || chr(10), '  '), 20, ' ')
+  || coalesce(rpad(translate(full_name, chr(13) || chr(10), '  '), 40, ' '), repeat(' ', 40))
+  || coalesce(strftime(date_of_birth, '%Y%m%d'), repeat(' ', 8))
+  || coalesce(lpad(translate(pincode, chr(13) || chr(10), '  '), 6, '0'), repeat(' ', 6)) AS line
+FROM c LEFT JOIN r USING (customer_id)
+WHERE last_report_date IS NULL OR last_report_date < DATE '2024-07-01' - INTERVAL 90 DAYS
+"""

@@ -79,3 +79,22 @@ def test_velocity_at_the_edges_of_a_span(spark):
     assert found["e0"] == (1, 1, None) and found["e1"][:2] == (2, 1)
     assert found["e2"][:2] == found["e3"][:2] == (3, 1100) and abs(found["e3"][2] - 24) < 1e-6
     assert len(found) == 4
+
+
+def test_bureau_requests(spark, sf001, odd_dir):
+    for folder in (sf001, odd_dir):
+        assert_same_rows(loan.loan_bureau_request_file(spark, folder), folder, loan.BUREAU_REQUESTS_SQL)
+
+
+def test_bureau_records_keep_their_width(spark):
+    # made-up customers: an accented name with a line break, a long pincode, one with a recent report
+    customers = spark.createDataFrame(
+        [("C1", "e1", "Zoë\nLee", "1234567"), ("C1", None, "Old", "1"), ("C2", "e2", None, "77"), ("C3", "e3", "x" * 50, None),
+         (None, "e4", "Nobody", "1")], "customer_id string, event_id string, full_name string, pincode string"
+    ).withColumns({"event_ts": F.lit(None).cast("timestamp"), "date_of_birth": F.to_date(F.lit("1990-02-03"))})
+    reports = spark.createDataFrame([("C2", "2024-06-30"), ("C3", "2024-04-01"), ("C1", "2024-07-02"), ("C9", "2020-01-01")],
+                                    "customer_id string, d string").withColumn("report_date", F.to_date("d"))
+    found = {r.customer_id: (r.last_report_date and str(r.last_report_date), r.line)
+             for r in loan.bureau_requests(customers, reports).collect()}
+    assert found == {"C1": (None, "C1" + " " * 18 + "Zoë Lee" + " " * 33 + "19900203123456"),
+                     "C3": ("2024-04-01", "C3" + " " * 18 + "x" * 40 + "19900203" + " " * 6)}
