@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import quality, relational, warehouse
+from ..operators import quality, relational, sequence, warehouse
 from ..operators.warehouse import overwrite_days
 from ..session import dataset_path, new_version_path, read_table
 
@@ -147,6 +147,42 @@ def daily_user_events_job(spark: SparkSession, data_dir: str, start: str | None
         "event_date", "user_id", "event_count")
 
 
+def purchase_paths(events: DataFrame) -> DataFrame:
+    """What each user did before every purchase, since the purchase before it.
+
+    An event belongs to the user's next purchase.  That is looked up day by
+    day, which keeps a busy user's events in many tasks.
+    """
+    bought = F.col("event_type").eqNullSafe("purchase")
+    known = events.where("user_id is not null and ts is not null").distinct().withColumns(
+        {"bought": bought, "own_purchase": F.when(bought, F.col("ts"))})
+    paths = sequence.segmented_backfill(known, "user_id", F.to_date("ts"), ["ts", "bought"], "own_purchase", "purchased_at")
+    hours = (F.unix_micros(F.col("purchased_at").cast("timestamp"))
+             - F.unix_micros(F.col("started_at").cast("timestamp"))) / 3_600_000_000
+    return paths.where("purchased_at is not null").groupBy("user_id", "purchased_at").agg(
+        F.min("ts").alias("started_at"), F.count("*").alias("events"),
+        *(F.count_if(F.col("event_type") == kind).alias(f"{kind}s") for kind in ("view", "click", "error")),
+        F.sum(F.when(F.col("bought"), F.col("value"))).alias("purchase_value"),
+    ).select("user_id", "purchased_at", "started_at", hours.alias("hours"), "events", "views", "clicks", "errors",
+             "purchase_value")
+
+
+def website_purchase_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report: the path to each purchase on the website."""
+    return purchase_paths(read_table(spark, data_dir, "events"))
+
+
+PURCHASE_PATHS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+p AS (SELECT *, min(CASE WHEN event_type = 'purchase' THEN ts END) OVER (
+        PARTITION BY user_id ORDER BY ts RANGE BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS purchased_at FROM e)
+SELECT user_id, purchased_at, min(ts) AS started_at, (epoch_us(purchased_at) - epoch_us(min(ts))) / 3.6e9 AS hours,
+  count(*) AS events, count(*) FILTER (WHERE event_type = 'view') AS views,
+  count(*) FILTER (WHERE event_type = 'click') AS clicks, count(*) FILTER (WHERE event_type = 'error') AS errors,
+  sum(value) FILTER (WHERE event_type = 'purchase') AS purchase_value
+FROM p WHERE purchased_at IS NOT NULL GROUP BY user_id, purchased_at
+"""
+
 DAILY_USER_EVENTS_SQL = """
 SELECT CAST(ts AS DATE) AS event_date, user_id, count(*) AS event_count FROM events GROUP BY ALL
 """

@@ -29,11 +29,11 @@ def _flag(c: str) -> Column:
     return F.when(F.col(c) == "true", True).when(F.col(c) == "false", False)
 
 
-def enrich(readings: DataFrame, factor: float = 1.8, offset: float = 32.0) -> DataFrame:
+def enrich(readings: DataFrame, *kept: str, factor: float = 1.8, offset: float = 32.0) -> DataFrame:
     """Typed readings with the upper-cased parameter and a linear conversion.
 
     Nothing is filtered: empty or non-numeric values become NULL, the -999
-    sentinel is kept as a number.
+    sentinel is kept as a number.  Columns named in ``kept`` stay as they are.
     """
     value = F.col("value_of_aqi").try_cast("double")
     return readings.select(
@@ -44,7 +44,7 @@ def enrich(readings: DataFrame, factor: float = 1.8, offset: float = 32.0) -> Da
         F.col("latitude").try_cast("double").alias("latitude"),
         F.col("longitude").try_cast("double").alias("longitude"),
         F.when(F.col("country_iso") != "", F.col("country_iso")).alias("country_iso"),
-        _flag("is_monitor").alias("is_monitor"), "arrival_time")
+        _flag("is_monitor").alias("is_monitor"), "arrival_time", *kept)
 
 
 def aqi_enrich_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,6 +145,21 @@ def aqi_delivery_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def daily_by_station(readings: DataFrame, no_value: float = -999.0) -> DataFrame:
+    """Readings, valid ones, hours covered, mean and maximum per station, pollutant, unit and local day."""
+    day = F.try_to_date(F.substring("datetime_local", 1, 10), "yyyy-MM-dd")
+    value = F.when(~F.isnan("value") & (F.abs("value") < float("inf")) & (F.col("value") != no_value), F.col("value"))
+    return (enrich(readings.distinct(), "datetime_local").withColumns({"local_date": day, "valid": value})
+            .where("local_date is not null").groupBy("location_id", "parameter_upper", "unit", "local_date").agg(
+        F.count("*").alias("readings"), F.count("valid").alias("valid_readings"),
+        F.count_distinct(F.when(F.col("valid").isNotNull(), F.date_trunc("hour", "measured_at"))).alias("hours_covered"),
+        F.avg("valid").alias("mean_value"), F.max("valid").alias("max_value")))
+
+
+def aqi_daily_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily_by_station(read_table(spark, data_dir, "aqi_readings"))
+
+
 # --- reference SQL (DuckDB) ----------------------------------------------------------
 
 ENRICH_SQL = """
@@ -183,3 +198,15 @@ SELECT to_timestamp(g.b * 60) AS batch_start, to_timestamp((g.b + 1) * 60) AS ba
        CAST(coalesce(c.n, 0) AS BIGINT) AS message_count
 FROM g LEFT JOIN c USING (b)
 """
+
+DAILY_BY_STATION_SQL = """
+WITH r AS (SELECT DISTINCT * FROM aqi_readings),
+v AS (SELECT location_id, upper(parameter_of_aqi) AS parameter_upper, unit,
+             TRY_CAST(left(datetime_local, 10) AS DATE) AS local_date, TRY_CAST(datetime_utc AS TIMESTAMPTZ) AS moment,
+             CASE WHEN isfinite(TRY_CAST(value_of_aqi AS DOUBLE)) AND TRY_CAST(value_of_aqi AS DOUBLE) <> -999
+                  THEN TRY_CAST(value_of_aqi AS DOUBLE) END AS value FROM r)
+SELECT location_id, parameter_upper, unit, local_date, count(*) AS readings, count(value) AS valid_readings,
+  count(DISTINCT date_trunc('hour', moment)) FILTER (WHERE value IS NOT NULL) AS hours_covered,
+  avg(value) AS mean_value, max(value) AS max_value
+FROM v WHERE local_date IS NOT NULL GROUP BY ALL
+"""

@@ -42,6 +42,17 @@ def weather_high_wind(obs: DataFrame, wind: float = 24.0, visibility: float = 25
                      & (F.col("`Visibility (km)`") == visibility))
 
 
+def snow_and_wind(obs: DataFrame, wind: float = 24.0, visibility: float = 25.0) -> DataFrame:
+    """Observations with snow, or with wind above ``wind`` km/h at exactly ``visibility`` km, and which it was.
+
+    ``obs`` has weather, wind_kmh and visibility_km; a test on a missing value fails.
+    """
+    snow = F.lower("weather").contains("snow")
+    windy = (F.col("wind_kmh") > wind) & (F.col("visibility_km") == visibility)
+    return obs.withColumns({"snow": F.coalesce(snow, F.lit(False)), "high_wind": F.coalesce(windy, F.lit(False))}).where(
+        F.col("snow") | F.col("high_wind"))
+
+
 # --- page views --------------------------------------------------------------------
 
 def read_pageview_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:

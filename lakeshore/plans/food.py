@@ -312,6 +312,48 @@ def food_orders_split_chunks(spark: SparkSession, data_dir: str, n: int = 8) ->
     return spark.read.parquet(path).select("order_id", "position", "chunk")
 
 
+def customer_retention(orders: DataFrame) -> DataFrame:
+    """For each month's new customers, how many of them order in every later month.
+
+    Orders shrink to one row per customer and month first; the months without
+    orders come from a calendar between each cohort and the latest month.
+    """
+    month = F.trunc("order_date", "month")
+    active = orders.where("customer_id is not null and order_date is not null").select(
+        "customer_id", month.alias("month")).distinct()
+    first = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    returned = active.join(first, "customer_id").groupBy("cohort_month", since.alias("months_since")).agg(
+        F.count("*").alias("active_customers"))
+    sizes = first.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
+    latest = active.agg(F.max("month").alias("latest"))
+    calendar = sizes.crossJoin(F.broadcast(latest)).select("cohort_month", "cohort_size", F.explode(F.sequence(
+        F.lit(0), F.months_between("latest", "cohort_month").cast("int"))).alias("months_since"))
+    found = F.coalesce("active_customers", F.lit(0))
+    return calendar.join(returned, ["cohort_month", "months_since"], "left").select(
+        "cohort_month", "months_since", "cohort_size", found.alias("active_customers"),
+        (found / F.col("cohort_size")).alias("retention"))
+
+
+def food_customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_retention(read_table(spark, data_dir, "food_orders"))
+
+
+def migration_differences(copies: dict[str, tuple[DataFrame, DataFrame, str]], log_path: str) -> DataFrame:
+    """Check migrated tables, given as source, target and key by name, against their sources.
+
+    Returns table_name, id, difference and changed_columns of every key that
+    differs, and appends both sides' row counts to the log at ``log_path``.
+    """
+    differences = [quality.reconcile(source, target, key).select(
+        F.lit(name).alias("table_name"), F.col(key).cast("bigint").alias("id"), "difference", "changed_columns")
+        for name, (source, target, key) in copies.items()]
+    counts = [rows.agg(F.lit(name).alias("table_name"), F.lit(side).alias("side"), F.count("*").alias("rows"))
+              for name, pair in copies.items() for side, rows in zip(("source", "target"), pair)]
+    relational.union_by_name(counts).write.mode("append").parquet(log_path)
+    return relational.union_by_name(differences)
+
+
 # --- reference SQL (DuckDB) ----------------------------------------------------------
 
 DIM_CUSTOMERS_SQL = f"""
@@ -448,3 +490,17 @@ WITH n AS (SELECT order_id, row_number() OVER (ORDER BY order_id) AS position FR
 s AS (SELECT ceil(count(*) / 8) AS size FROM food_orders)
 SELECT order_id, position, CAST(ceil(position / size) AS INTEGER) AS chunk FROM n, s
 """
+
+RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', timezone('UTC', order_date)) AS DATE) AS m
+           FROM food_orders WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+f AS (SELECT customer_id, min(m) AS cohort_month FROM a GROUP BY customer_id),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM f GROUP BY cohort_month),
+c AS (SELECT cohort_month, cohort_size, CAST(unnest(range(
+        date_diff('month', cohort_month, (SELECT max(m) FROM a)) + 1)) AS INTEGER) AS months_since FROM s),
+r AS (SELECT cohort_month, date_diff('month', cohort_month, m) AS months_since, count(*) AS n
+      FROM a JOIN f USING (customer_id) GROUP BY ALL)
+SELECT cohort_month, months_since, cohort_size, coalesce(n, 0) AS active_customers,
+  coalesce(n, 0) / cohort_size AS retention
+FROM c LEFT JOIN r USING (cohort_month, months_since)
+"""

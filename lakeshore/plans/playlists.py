@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import dataset_path, new_version_path, read_table
@@ -82,6 +82,29 @@ def track_popularity(pages: DataFrame) -> DataFrame:
         F.avg(pop).alias("avg_popularity"))
 
 
+def songs_together(pages: DataFrame, count: int = 5) -> DataFrame:
+    """For each song the ``count`` songs that share the most pages with it.
+
+    A page lists a bounded number of songs, so its pairs are formed row by row
+    and counted before anything is shuffled.
+    """
+    songs = F.array_distinct(F.filter(F.transform("items", lambda i: i["track"]["id"]), lambda s: s.isNotNull()))
+    listed = pages.select(songs.alias("songs"))
+    single = listed.select(F.explode("songs").alias("song_id"), "songs")
+    pairs = (single.select("song_id", F.explode("songs").alias("other_song_id")).where("song_id <> other_song_id")
+             .groupBy("song_id", "other_song_id").agg(F.count("*").alias("pages_together")))
+    best = Window.partitionBy("song_id").orderBy(F.desc("pages_together"), "other_song_id")
+    return (pairs.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count)
+            .join(single.groupBy("song_id").agg(F.count("*").alias("pages_song")), "song_id")
+            .select("song_id", "rank", "other_song_id", "pages_together", "pages_song",
+                    (F.col("pages_together") / F.col("pages_song")).alias("share")))
+
+
+def playlist_songs_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report: what to play next, from songs that appear on the same pages."""
+    return songs_together(read_table(spark, data_dir, "playlists"))
+
+
 def _write_dated(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> DataFrame:
     """Write ``df`` as CSV under a folder dated by the run; return it read back."""
     path = new_version_path(dataset_path(spark, data_dir, "playlists", name,
@@ -146,3 +169,16 @@ SELECT item.track.id AS song_id, count(*) AS appearances, count(DISTINCT playlis
   avg(item.track.popularity) AS avg_popularity
 FROM {_ITEMS} WHERE item.track.id IS NOT NULL GROUP BY 1
 """
+
+SONGS_TOGETHER_SQL = """
+WITH p AS (SELECT row_number() OVER () AS page, items FROM playlists),
+s AS (SELECT DISTINCT page, i.track.id AS song_id FROM p, unnest(items) AS u(i) WHERE i.track.id IS NOT NULL),
+n AS (SELECT song_id, count(*) AS pages_song FROM s GROUP BY song_id),
+t AS (SELECT a.song_id, b.song_id AS other_song_id, count(*) AS pages_together
+      FROM s a JOIN s b ON a.page = b.page AND a.song_id <> b.song_id GROUP BY ALL)
+SELECT song_id, CAST(row_number() OVER w AS INTEGER) AS rank, other_song_id, pages_together, pages_song,
+  pages_together / pages_song AS share
+FROM t JOIN n USING (song_id)
+WINDOW w AS (PARTITION BY song_id ORDER BY pages_together DESC, other_song_id)
+QUALIFY row_number() OVER w <= 5
+"""

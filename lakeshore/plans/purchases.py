@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..session import dataset_path, read_table, write_version
 from ..streaming.commits import TableGroup
-from ..streaming.core import read_table_stream, run_available
+from ..streaming.core import read_table_stream, run_available, run_foreach_batch
 
 FIELDS = {"username": "string", "currency": "string", "amount": "double",
           "timestamp": "string", "category": "string", "location": "string",
@@ -178,6 +178,35 @@ def purchase_conditional_totals(spark: SparkSession, data_dir: str) -> DataFrame
     return conditional_totals(load_decoded(spark, data_dir))
 
 
+def split_sales(log: DataFrame) -> dict[str, DataFrame]:
+    """Sales, with misnamed amounts repaired, and the messages that can't be sold, with a reason."""
+    rows, unreadable = decode(log)
+    amount = F.coalesce("amount", "_amount_pennies")
+    marked = rows.select(
+        *DECODED_COLUMNS[:6], amount.alias("amount"), *DECODED_COLUMNS[7:],
+        (F.col("amount").isNull() & F.col("_amount_pennies").isNotNull()).alias("repaired"),
+        F.when(F.col("username").isNull(), "no username").when(F.col("event_time").isNull(), "no valid time")
+        .when(amount.isNull(), "no amount").alias("reason"))
+    place = ["topic", "partition", "offset", "reason"]
+    return {"sales": marked.where("reason is null").drop("reason"),
+            "dead_letters": marked.where("reason is not null").select(*place).unionByName(unreadable.select(*place))}
+
+
+def sales_by_day(sales: DataFrame) -> DataFrame:
+    """Purchases, revenue and items per day, currency and category."""
+    return sales.groupBy(F.to_date("event_time").alias("sales_date"), "currency", "category").agg(
+        F.count("*").alias("purchases"), F.count_if("repaired").alias("repaired"),
+        F.sum("amount").alias("revenue"), F.sum("items").alias("items"))
+
+
+def purchase_sales_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream job: split new messages into sales and dead letters; report all sales so far."""
+    group = TableGroup(spark, dataset_path(spark, data_dir, "purchases", "sales"))
+    run_foreach_batch(read_table_stream(spark, data_dir, "purchase_log"),
+                      dataset_path(spark, data_dir, "checkpoints", "purchase_sales"), group.batch_handler(split_sales))
+    return sales_by_day(group.appended("sales"))
+
+
 # --- reference SQL (DuckDB) ----------------------------------------------------------
 
 _DECODED_CTE = """
@@ -236,3 +265,11 @@ SELECT CAST(coalesce(sum(items) FILTER (WHERE currency = 'USD'), 0) AS BIGINT) A
           + coalesce(sum(items) FILTER (WHERE category = 'electronics'), 0) AS BIGINT) AS total
 FROM d
 """
+
+SALES_BY_DAY_SQL = f"""{_DECODED_CTE},
+d AS (SELECT {_FIELDS_SQL}, TRY_CAST(json_extract(txt, '$.amount_pennies') AS DOUBLE) AS pennies FROM ok)
+SELECT CAST(timezone('UTC', event_time) AS DATE) AS sales_date, currency, category, count(*) AS purchases,
+  count(*) FILTER (WHERE amount IS NULL) AS repaired, sum(coalesce(amount, pennies)) AS revenue,
+  CAST(sum(items) AS BIGINT) AS items
+FROM d WHERE username IS NOT NULL AND event_time IS NOT NULL AND coalesce(amount, pennies) IS NOT NULL GROUP BY ALL
+"""

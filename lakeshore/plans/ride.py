@@ -568,3 +568,54 @@ SELECT trip_date, pickup_borough, pickup_location, trips,
        CAST(dense_rank() OVER (PARTITION BY trip_date ORDER BY trips DESC) AS INTEGER) AS rank
 FROM z
 """
+
+
+def fleet_in_use(refined: DataFrame) -> DataFrame:
+    """Pickups and the greatest number of trips under way, per vendor and hour.
+
+    Every pickup adds a trip and every dropoff takes one away.  Running totals
+    are taken within an hour and start from the sum of all earlier hours, so
+    no vendor's trips meet in one task.
+    """
+    trips = refined.where("dropoff_datetime is not null").withColumn("start", F.date_trunc("hour", "pickup_datetime"))
+    hours = trips.groupBy("vendor_id", F.col("start").alias("hour_start")).agg(F.count("*").alias("pickups"))
+    ends = F.array(F.struct(F.col("pickup_datetime").alias("at"), F.lit(1).alias("change")),
+                   F.struct(F.col("dropoff_datetime").alias("at"), F.lit(-1).alias("change")))
+    changes = (trips.select("vendor_id", F.explode(ends).alias("end")).select("vendor_id", "end.*")
+               .unionByName(hours.select("vendor_id", F.col("hour_start").alias("at"), F.lit(0).alias("change")))
+               .withColumn("hour_start", F.date_trunc("hour", "at")))
+    earlier = Window.partitionBy("vendor_id").orderBy("hour_start").rowsBetween(Window.unboundedPreceding, -1)
+    carried = changes.groupBy("vendor_id", "hour_start").agg(F.sum("change").alias("net")).select(
+        F.col("vendor_id").alias("_vendor"), F.col("hour_start").alias("_hour"),
+        F.coalesce(F.sum("net").over(earlier), F.lit(0)).alias("before"))
+    within = Window.partitionBy("vendor_id", "hour_start").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
+
+    def same_hour(table: DataFrame, vendor: str, hour: str):
+        return table[vendor].eqNullSafe(F.col("v")) & (table[hour] == F.col("h"))
+
+    running = changes.select(F.col("vendor_id").alias("v"), F.col("hour_start").alias("h"), "at",
+                             F.sum("change").over(within).alias("so_far"))
+    peaks = running.join(carried, same_hour(carried, "_vendor", "_hour")).groupBy("v", "h").agg(
+        F.max(F.struct((F.col("so_far") + F.col("before")).alias("trips"), (-F.unix_micros("at")).alias("at"))).alias("peak"))
+    return hours.join(peaks, same_hour(hours, "vendor_id", "hour_start")).select(
+        "vendor_id", "hour_start", "pickups", F.col("peak.trips").alias("peak_trips"),
+        F.when(F.col("peak.trips") > 0, F.timestamp_micros(-F.col("peak.at"))).alias("peak_at"))
+
+
+def ride_fleet_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report: how many vehicles each vendor needed at once, hour by hour."""
+    return fleet_in_use(refined_for_reports(spark, data_dir))
+
+
+FLEET_SQL = f"""
+WITH t AS (SELECT vendor_id, pickup_datetime AS p, dropoff_datetime AS d FROM ({REFINED_TRIPS_SQL})
+           WHERE dropoff_datetime IS NOT NULL),
+h AS (SELECT vendor_id, date_trunc('hour', p) AS hour_start, count(*) AS pickups FROM t GROUP BY ALL),
+e AS (SELECT vendor_id, p AS moment, 1 AS c FROM t UNION ALL SELECT vendor_id, d, -1 FROM t
+      UNION ALL SELECT vendor_id, hour_start, 0 FROM h),
+r AS (SELECT vendor_id, moment, sum(c) OVER (PARTITION BY vendor_id ORDER BY moment) AS n FROM e),
+k AS (SELECT vendor_id, date_trunc('hour', moment) AS hour_start, moment, n FROM r
+      QUALIFY row_number() OVER (PARTITION BY vendor_id, date_trunc('hour', moment) ORDER BY n DESC, moment) = 1)
+SELECT h.vendor_id, h.hour_start, pickups, CAST(n AS BIGINT) AS peak_trips, CASE WHEN n > 0 THEN moment END AS peak_at
+FROM h JOIN k ON h.vendor_id IS NOT DISTINCT FROM k.vendor_id AND h.hour_start = k.hour_start
+"""
