@@ -1,9 +1,9 @@
-"""A bigram language model with Katz backoff, kept in tables.
+"""An n-gram language model with Katz backoff, kept in tables.
 
 Counts up to five are discounted by Good-Turing estimates.  A word that never
-followed its context gets its share as a single word, scaled by the context's
-backoff weight, which is chosen so that all probabilities after the context
-sum to 1.  Words unknown to the model are one more word.  Each text is followed by
+followed its context gets its probability after the context without its first
+word, scaled by the context's backoff weight, which is chosen so that all
+probabilities after the context sum to 1.  Words unknown to the model are one more word.  Each text is followed by
 an end, which is also the context of its first word.
 """
 
@@ -43,31 +43,39 @@ def discounted(count: Column, factors: list[float]) -> Column:
     return count * F.get(table, F.least(count, F.lit(DISCOUNTED + 1)).cast("int") - 1)
 
 
-def bigrams(docs: DataFrame) -> DataFrame:
-    """One row per token of ``docs`` (doc_id, text, learned): doc, learned, v (the word before), w.
+def tokens(docs: DataFrame, order: int) -> DataFrame:
+    """One row per token of ``docs`` (doc, text, learned): doc, learned, and a key for each n-gram that ends there.
 
-    Words are runs without white space, A to Z in lower case, and appear as
-    64-bit hashes.
+    ``g1`` is the token, ``g2`` the pair with the word before, and so on up to
+    ``order``; ``c2`` is the context of ``g2`` and so on.  Words are runs
+    without white space, A to Z in lower case.  Keys are 64-bit hashes.
     """
     text = F.translate(F.coalesce("text", F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\x0b\x0c\r",
                        "abcdefghijklmnopqrstuvwxyz     ")
     words = F.transform(F.array_remove(F.split(text, " "), ""), lambda x: F.xxhash64(x))
-    end = F.array(F.lit(END).cast("long"))
-    hashed = docs.select("doc", "learned", words.alias("words"))
-    pairs = F.arrays_zip(F.concat(end, "words").alias("v"), F.concat("words", end).alias("w"))
-    return hashed.select("doc", "learned", F.explode(pairs).alias("t")).select("doc", "learned", "t.v", "t.w")
+    end = F.lit(END).cast("long")
+    rows = docs.select("doc", "learned", F.concat(words, F.array(end)).alias("g1"))
+    start = end
+    for n in range(2, order + 1):
+        # The context of a token's n-gram is the shorter n-gram of the token before it.
+        before = F.concat(F.array(start), F.slice(f"g{n - 1}", 1, F.size("g1") - 1))
+        rows = rows.withColumn(f"c{n}", before).withColumn(
+            f"g{n}", F.zip_with(f"c{n}", "g1", lambda context, word: F.xxhash64(context, word)))
+        start = F.xxhash64(start, end)
+    names = [f"g{n}" for n in range(1, order + 1)] + [f"c{n}" for n in range(2, order + 1)]
+    return rows.select("doc", "learned", F.explode(F.arrays_zip(*names)).alias("t")).select("doc", "learned", "t.*")
 
 
 @dataclass(frozen=True)
 class Model:
-    """Tables of log probabilities, and the totals behind them.
+    """A table of log probabilities, and the totals behind it.
 
-    ``pairs`` has v, w and log_p for every pair in the texts that the model
-    was built for, whether it was learned or backs off, and word_count, which
-    says how often w occurs in the learned texts.
+    ``grams`` has the key, log_p and word_count (how often the last word occurs
+    in the learned texts) of every longest n-gram in the texts that the model
+    was built for, whether it was learned or backs off.
     """
 
-    pairs: DataFrame
+    grams: DataFrame
     tokens: int
     distinct: int
 
@@ -78,47 +86,58 @@ def frequencies(counts: DataFrame) -> dict[int, int]:
             .groupBy("n").agg(F.count("*").alias("items")).collect()}
 
 
-def learn(docs: DataFrame) -> Model:
-    """Learn from the rows of ``docs`` (doc, text, learned) that are marked as learned."""
+def learn(docs: DataFrame, order: int) -> Model:
+    """Learn n-grams of up to ``order`` words from the rows of ``docs`` (doc, text, learned) marked as learned.
+
+    There is one table of counts and one of probabilities per length.  The
+    probabilities of a length are built on those of the next shorter one, so
+    each n-gram backs off as far as it has to.
+    """
     spark, path = docs.sparkSession, fresh_path(docs.sparkSession, "katz")
 
-    def stored(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{path}/{name}")
-        return spark.read.parquet(f"{path}/{name}")
+    def stored(rows: DataFrame, name: str, length: int) -> DataFrame:
+        rows.write.parquet(f"{path}/{name}/length={length}")
+        return spark.read.parquet(f"{path}/{name}/length={length}")
 
-    pairs = stored(bigrams(docs).groupBy("v", "w").agg(
-        F.sum(F.col("learned").cast("long")).alias("n")), "pair_counts")
-    words = stored(pairs.groupBy("w").agg(F.sum("n").alias("n")), "word_counts")
-    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    of_words, of_pairs = discounts(frequencies(words)), discounts(frequencies(pairs))
+    # An n-gram's key gives its context and its ending, so any of its rows tells them.
+    each = tokens(docs, order)
+    occurrences = F.sum(F.col("learned").cast("long")).alias("n")
+    counts = {n: stored(each.groupBy(F.col(f"g{n}").alias("gram")).agg(
+        F.first(f"c{n}").alias("context"), F.first(f"g{n - 1}").alias("ending"), occurrences), "counts", n)
+        for n in range(2, order + 1)}
+    words = stored(each.groupBy(F.col("g1").alias("gram")).agg(occurrences), "counts", 1)
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
 
+    of_words = discounts(frequencies(words))
     seen = F.when(F.col("n") > 0, discounted(F.col("n"), of_words))
     kept = words.agg(F.coalesce(F.sum(seen), F.lit(0.0))).first()[0]
-    unknown = (tokens - kept) / tokens if tokens > kept else 1 / (tokens + 1)
-    scale = (1 - unknown) / (kept / tokens) if kept else 1.0  # 1 but for corpora without rare words
-    single = words.select("w", F.col("n").alias("word_count"), F.coalesce(seen * scale / max(tokens, 1), F.lit(unknown)).alias("single"))
-
-    # A context is seen as often as the word itself: an end or another word follows each.
-    followed = pairs.join(single, "w")
-    contexts = followed.where("n > 0").groupBy("v").agg(
-        F.sum("n").alias("total"), F.sum(discounted(F.col("n"), of_pairs)).alias("kept"),
-        F.sum("single").alias("covered"))
-    free = F.greatest(F.col("total") - F.col("kept"), F.lit(0.0))
-    # Without rare followers nothing is discounted; such a context gives up one occurrence in all.
-    contexts = contexts.select(
-        "v", F.when(free > 1e-9, F.col("total")).otherwise(F.col("total") + 1).alias("total"),
-        F.when(free > 1e-9, free).otherwise(1.0).alias("free"),
-        F.greatest(1 - F.col("covered"), F.lit(1e-12)).alias("uncovered"))
-    learned = discounted(F.col("n"), of_pairs) / F.col("total")
-    backed_off = F.coalesce(F.col("free") / F.col("total") / F.col("uncovered"), F.lit(1.0)) * F.col("single")
-    probabilities = followed.join(contexts, "v", "left").select(
-        "v", "w", "word_count", F.log10(F.when(F.col("n") > 0, learned).otherwise(backed_off)).alias("log_p"))
-    return Model(stored(probabilities, "pairs"), tokens, distinct)
-
-
-def score_texts(docs: DataFrame) -> DataFrame:
+    unknown = (total - kept) / total if total > kept else 1 / (total + 1)
+    scale = (1 - unknown) / (kept / total) if kept else 1.0  # 1 but for corpora without rare words
+    shorter = stored(words.select("gram", F.col("n").alias("word_count"), F.coalesce(
+        seen * scale / max(total, 1), F.lit(unknown)).alias("p")), "probabilities", 1)
+
+    for length, grams in counts.items():
+        factors = discounts(frequencies(grams))
+        followed = grams.join(shorter.withColumnRenamed("gram", "ending"), "ending")
+        contexts = followed.where("n > 0").groupBy("context").agg(
+            F.sum("n").alias("total"), F.sum(discounted(F.col("n"), factors)).alias("kept"), F.sum("p").alias("covered"))
+        free = F.greatest(F.col("total") - F.col("kept"), F.lit(0.0))
+        # Without rare followers nothing is discounted; such a context gives up one occurrence in all.
+        contexts = contexts.select(
+            "context", F.when(free > 1e-9, F.col("total")).otherwise(F.col("total") + 1).alias("total"),
+            F.when(free > 1e-9, free).otherwise(1.0).alias("free"),
+            F.greatest(1 - F.col("covered"), F.lit(1e-12)).alias("uncovered"))
+        backed_off = F.coalesce(F.col("free") / F.col("total") / F.col("uncovered"), F.lit(1.0)) * F.col("p")
+        shorter = stored(followed.join(contexts, "context", "left").select("gram", "word_count", F.when(
+            F.col("n") > 0, discounted(F.col("n"), factors) / F.col("total")).otherwise(backed_off).alias("p")),
+            "probabilities", length)
+    return Model(shorter.select("gram", "word_count", F.log10("p").alias("log_p")), total, distinct)
+
+
+def score_texts(docs: DataFrame, order: int = 3) -> DataFrame:
     """Score all ``docs`` (doc_id, text, learned) by a model of the learned ones.
 
+    Each word is predicted from up to ``order - 1`` words before it.
     Returns one row per doc_id: n_tokens, n_known (tokens among the learned
     words), train_tokens, score (log10 probability of the text) and
     base_score, that of a single-word model with half a count added.  A null
@@ -126,10 +145,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
     other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").alias("doc"), "text", F.coalesce("learned", F.lit(False)).alias("learned"))
-    model = learn(docs)
+    model = learn(docs, order)
     base = F.log10((F.col("word_count") + 0.5) / (model.tokens + 0.5 * (model.distinct + 1)))
-    # Few pairs repeat within a text, so tokens are joined as they are; adaptive execution splits common pairs.
-    return (bigrams(docs).select("doc", "v", "w").join(model.pairs, ["v", "w"]).groupBy("doc").agg(
+    # Few n-grams repeat within a text, so tokens are joined as they are; adaptive execution splits common ones.
+    each = tokens(docs, order).select("doc", F.col(f"g{order}").alias("gram"))
+    return (each.join(model.grams, "gram").groupBy("doc").agg(
         F.count("*").alias("n_tokens"), F.count_if(F.col("word_count") > 0).alias("n_known"),
         F.sum(base).alias("base_score"), F.sum("log_p").alias("score"))
         .select(F.col("doc").alias("doc_id"), "n_tokens", "n_known",

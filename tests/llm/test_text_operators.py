@@ -128,36 +128,64 @@ def test_classifier_samples_labels_of_present_documents(spark):
     assert sorted(voters.labels) == [0] * 4 + [1] * 4
 
 
-def test_katz_probabilities_sum_to_one(spark):
-    words = "abcdz"
-    every = " ".join(f"{x} {y}" for x in words for y in words)
-    docs = spark.createDataFrame(
-        [(1, "a b a c A b d", True), (2, "b a a b", True), (3, every, False), (4, None, False),
-         *((5 + i, w, False) for i, w in enumerate(words))], "doc long, text string, learned boolean")
-    model = katz.learn(docs)
-    totals = Counter()
-    for r in model.pairs.collect():
-        totals[r.v] += 10**r.log_p
-    assert len(totals) == 6 and all(math.isclose(t, 1) for t in totals.values())
-
-
-def test_text_scores_add_up(spark):
-    texts = {1: "A b a\tb c", 2: "b c c", 3: "b c new a", 4: "", 5: None}
-    docs = spark.createDataFrame([(i, t, i < 3, "x") for i, t in texts.items()],
-                                 "doc_id long, text string, learned boolean, w string")
-    log_p = {(r.v, r.w): r.log_p for r in katz.learn(docs.withColumnRenamed("doc_id", "doc")).pairs.collect()}
-    pairs = {i: [(r.v, r.w) for r in katz.bigrams(docs.where(f"doc_id = {i}").withColumnRenamed(
-        "doc_id", "doc")).collect()] for i in texts}
-    learned = Counter(w for i in (1, 2) for w in [*texts[i].lower().split(), "end"])
-    total, distinct = sum(learned.values()), len(learned)
-    got = {r.doc_id: r for r in katz.score_texts(docs).collect()}
-    for i, text in texts.items():
-        counts = [learned[w] for w in [*(text or "").lower().split(), "end"]]
-        base = sum(math.log10((c + 0.5) / (total + 0.5 * (distinct + 1))) for c in counts)
-        assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(counts), sum(map(bool, counts)), total)
-        assert got[i].base_score == pytest.approx(base)
-        assert got[i].score == pytest.approx(sum(log_p[p] for p in pairs[i]))
+class BruteForceKatz:
+    """Katz backoff by its definition, over padded lists of words."""
+
+    def __init__(self, learned, everything, order):
+        self.order = order
+        self.counts = [Counter(tuple(text[i - n + 1:i + 1]) for text in learned for i in range(order - 1, len(text)))
+                       for n in range(1, order + 1)]
+        self.factors = [katz.discounts(Counter(c.values())) for c in self.counts]
+        self.total = sum(self.counts[0].values())
+        self.words = {w for text in everything for w in text}
+        self.unseen = self.total - sum(self.kept(1, (w,)) for w in self.words)
+
+    def kept(self, n, gram):
+        count = self.counts[n - 1][gram]
+        return count * ([*self.factors[n - 1], 1.0][min(count, 6) - 1] if count else 0)
+
+    def p(self, gram):
+        if len(gram) == 1:
+            return (self.kept(1, gram) if self.counts[0][gram] else self.unseen) / self.total
+        followers = {g: c for g, c in self.counts[len(gram) - 1].items() if g[:-1] == gram[:-1]}
+        if gram in followers:
+            return self.kept(len(gram), gram) / sum(followers.values())
+        if not followers:
+            return self.p(gram[1:])
+        free = 1 - sum(self.kept(len(gram), g) for g in followers) / sum(followers.values())
+        return free / (1 - sum(self.p(g[1:]) for g in followers)) * self.p(gram[1:])
+
+
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_katz_scores_against_brute_force(spark, order):
+    chance = random.Random(order)
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join(chance.choices(words, [1 / (i + 1) for i in range(60)], k=chance.randint(0, 25))) for _ in range(80)]
+    texts += ["W1\tw2\n\nw3", "new words w1 new words", "", None, texts[0]]
+    docs = spark.createDataFrame([(i, t, i % 5 != 1, 0.5) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, learned boolean, score double")
+    padded = [["</s>"] * (order - 1) + (t or "").lower().split() + ["</s>"] for t in texts]
+    learned = [t for i, t in enumerate(padded) if i % 5 != 1]
+    model = BruteForceKatz(learned, padded, order)
+    for context in [("w0",) * (order - 1), ("</s>",) * (order - 1)]:
+        known = sum(model.p((*context, w)) for (w,) in model.counts[0])
+        assert known + model.p((*context, "an unknown word")) == pytest.approx(1)
+    distinct = len(model.counts[0])
+    rows = katz.score_texts(docs, order).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        text = padded[row.doc_id]
+        grams = [tuple(text[i - order + 1:i + 1]) for i in range(order - 1, len(text))]
+        counts = [model.counts[0][g[-1:]] for g in grams]
+        assert row.score == pytest.approx(sum(math.log10(model.p(g)) for g in grams))
+        assert row.base_score == pytest.approx(sum(math.log10((c + 0.5) / (model.total + 0.5 * (distinct + 1))) for c in counts))
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(grams), sum(c > 0 for c in counts), model.total)
+
+
+def test_katz_without_texts(spark):
+    docs = spark.createDataFrame([(1, "a b", False), (1, "a", None)], "doc_id long, text string, learned boolean")
     assert katz.score_texts(docs.limit(0)).count() == 0
+    assert [r.n_tokens for r in katz.score_texts(docs).collect()] == [5]  # nothing is learned; rows of one id count together
 
 
 def test_discounts_need_usable_counts():
