@@ -9,7 +9,7 @@ jobs are windowed aggregates over ``arrival_time``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import relational
@@ -160,6 +160,39 @@ def aqi_daily_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_by_station(read_table(spark, data_dir, "aqi_readings"))
 
 
+#: Levels in micrograms per cubic metre above which a warning is due.
+PARTICLE_LIMITS = {"PM25": 60.0, "PM10": 100.0}
+
+
+def pollution_episodes(readings: DataFrame, limits: dict[str, float] | None = None, no_value: float = -999.0) -> DataFrame:
+    """Longest runs of hours in which a station's mean level stayed above the pollutant's limit.
+
+    Hours without a reading are skipped, so they don't end an episode.
+    ``ended`` tells whether a later hour has a level.  Readings shrink to one
+    row per station and hour before they are put in order.
+    """
+    limit = F.create_map(*(F.lit(x) for pair in (limits or PARTICLE_LIMITS).items() for x in pair))
+    station = ["location_id", "parameter_upper"]
+    valid = (F.col("measured_at").isNotNull() & (F.col("unit") == "µg/m³") & ~F.isnan("value")
+             & (F.abs("value") < float("inf")) & (F.col("value") != no_value))
+    levels = (enrich(readings.distinct()).withColumn("limit", limit[F.col("parameter_upper")])
+              .where(F.col("limit").isNotNull() & valid)
+              .groupBy(*station, "limit", F.date_trunc("hour", "measured_at").alias("hour"))
+              .agg(F.avg("value").alias("level")))
+    in_order = Window.partitionBy(*station).orderBy("hour")
+    runs = levels.withColumns({
+        "over": F.col("level") > F.col("limit"), "last": F.max("hour").over(Window.partitionBy(*station)),
+        "run": F.count_if(F.col("level") <= F.col("limit")).over(in_order)})
+    return runs.where("over").groupBy(*station, "run").agg(
+        F.min("hour").alias("start_hour"), F.max("hour").alias("end_hour"), F.count("*").alias("hours_over"),
+        F.max("level").alias("peak_level"), F.avg("level").alias("mean_level"),
+        (F.max("hour") < F.max("last")).alias("ended")).drop("run")
+
+
+def aqi_pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pollution_episodes(read_table(spark, data_dir, "aqi_readings"))
+
+
 # --- reference SQL (DuckDB) ----------------------------------------------------------
 
 ENRICH_SQL = """
@@ -210,3 +243,18 @@ SELECT location_id, parameter_upper, unit, local_date, count(*) AS readings, cou
   avg(value) AS mean_value, max(value) AS max_value
 FROM v WHERE local_date IS NOT NULL GROUP BY ALL
 """
+
+EPISODES_SQL = """
+WITH v AS (SELECT DISTINCT * FROM aqi_readings),
+l AS (SELECT location_id, upper(parameter_of_aqi) AS parameter_upper,
+             date_trunc('hour', TRY_CAST(datetime_utc AS TIMESTAMPTZ)) AS hour, avg(TRY_CAST(value_of_aqi AS DOUBLE)) AS level
+      FROM v WHERE upper(parameter_of_aqi) IN ('PM25', 'PM10') AND unit = 'µg/m³'
+        AND TRY_CAST(datetime_utc AS TIMESTAMPTZ) IS NOT NULL AND isfinite(TRY_CAST(value_of_aqi AS DOUBLE))
+        AND TRY_CAST(value_of_aqi AS DOUBLE) <> -999 GROUP BY ALL),
+r AS (SELECT *, level > CASE parameter_upper WHEN 'PM25' THEN 60 ELSE 100 END AS high,
+             max(hour) OVER (PARTITION BY location_id, parameter_upper) AS final FROM l),
+g AS (SELECT *, count(*) FILTER (WHERE NOT high) OVER (PARTITION BY location_id, parameter_upper ORDER BY hour) AS run FROM r)
+SELECT location_id, parameter_upper, min(hour) AS start_hour, max(hour) AS end_hour, count(*) AS hours_over,
+  max(level) AS peak_level, avg(level) AS mean_level, max(hour) < max(final) AS ended
+FROM g WHERE high GROUP BY location_id, parameter_upper, run
+"""

@@ -105,6 +105,34 @@ def playlist_songs_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return songs_together(read_table(spark, data_dir, "playlists"))
 
 
+def fetch_changes(pages: DataFrame) -> DataFrame:
+    """Songs that entered or left a playlist between one successful fetch and the next of the same market.
+
+    ``position`` is the song's first place in the fetch that has it, counted from 1.
+    """
+    ids = F.transform("items", lambda i: i["track"]["id"])
+    fetches = pages.where(F.size("items") > 0).select("playlist_id", "fetched_at", "market", ids.alias("ids"))
+    earlier = Window.partitionBy("playlist_id", "market").orderBy(F.unix_micros("fetched_at")).rangeBetween(
+        Window.unboundedPreceding, -1)
+    pairs = fetches.withColumn("previous", F.last(F.struct("fetched_at", "ids")).over(earlier)).where(
+        "previous is not null").select("*", F.col("previous.ids").alias("ids_before"))
+
+    def only_in(one: str, other: str, change: str) -> Column:
+        songs = F.array_except(F.array_compact(F.array_distinct(one)), other)
+        return F.transform(songs, lambda s: F.struct(
+            s.alias("song_id"), F.lit(change).alias("change"), F.array_position(one, s).cast("int").alias("position")))
+
+    changes = F.concat(only_in("ids", "ids_before", "entered"), only_in("ids_before", "ids", "left"))
+    return pairs.select("playlist_id", "fetched_at", "market", F.col("previous.fetched_at").alias("previous_fetched_at"),
+                        F.explode(changes).alias("c")).select(
+        "playlist_id", "fetched_at", "c.song_id", "market", "c.change", "previous_fetched_at", "c.position")
+
+
+def playlist_fetch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report: new entries and dropouts of each playlist, fetch by fetch."""
+    return fetch_changes(read_table(spark, data_dir, "playlists"))
+
+
 def _write_dated(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> DataFrame:
     """Write ``df`` as CSV under a folder dated by the run; return it read back."""
     path = new_version_path(dataset_path(spark, data_dir, "playlists", name,
@@ -182,3 +210,18 @@ FROM t JOIN n USING (song_id)
 WINDOW w AS (PARTITION BY song_id ORDER BY pages_together DESC, other_song_id)
 QUALIFY row_number() OVER w <= 5
 """
+
+FETCH_CHANGES_SQL = """
+WITH f AS (SELECT row_number() OVER () AS n, * FROM playlists WHERE len(items) > 0),
+p AS (SELECT *, last_value(n) OVER w AS m, last_value(fetched_at) OVER w AS previous_fetched_at FROM f
+      WINDOW w AS (PARTITION BY playlist_id, market ORDER BY epoch_us(fetched_at)
+                   RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+s AS (SELECT n, song_id, min(place) AS position FROM (
+        SELECT n, unnest(list_transform(items, lambda i: i.track.id)) AS song_id, generate_subscripts(items, 1) AS place FROM f)
+      WHERE song_id IS NOT NULL GROUP BY ALL)
+SELECT playlist_id, fetched_at, song_id, market, 'entered' AS change, previous_fetched_at, CAST(position AS INTEGER) AS position
+FROM p JOIN s USING (n) WHERE m IS NOT NULL AND NOT EXISTS (SELECT 1 FROM s o WHERE o.n = p.m AND o.song_id = s.song_id)
+UNION ALL
+SELECT playlist_id, fetched_at, song_id, market, 'left', previous_fetched_at, CAST(position AS INTEGER)
+FROM p JOIN s ON s.n = p.m WHERE NOT EXISTS (SELECT 1 FROM s o WHERE o.n = p.n AND o.song_id = s.song_id)
+"""
