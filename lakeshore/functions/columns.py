@@ -64,13 +64,6 @@ def safe_ratio(num: str | Column, den: str | Column) -> Column:
 
 # --- dates ------------------------------------------------------------------------------
 
-def parse_timestamp(c: str | Column, fmt: str | None = None, errors: str = "coerce") -> Column:
-    """Text to timestamp; ``errors='coerce'`` gives NULL, ``'raise'`` fails the query."""
-    if errors == "raise":
-        return F.to_timestamp(_c(c), fmt) if fmt else F.to_timestamp(_c(c))
-    return F.try_to_timestamp(_c(c), F.lit(fmt)) if fmt else _c(c).try_cast("timestamp")
-
-
 def parse_date(c: str | Column, fmt: str, errors: str = "coerce") -> Column:
     return F.to_date(_c(c), fmt) if errors == "raise" else F.try_to_date(_c(c), fmt)
 
@@ -120,12 +113,6 @@ def linspace(spark: SparkSession, start: float, stop: float, n: int) -> DataFram
     return spark.range(n).select((F.lit(start) + F.col("id") * step).alias("value"))
 
 
-def random_columns(df: DataFrame, seed: int) -> DataFrame:
-    """Uniform, normal and integer random columns, repeatable for a seed."""
-    return df.withColumns({"uniform": F.rand(seed), "normal": F.randn(seed + 1),
-                           "integer": F.floor(F.rand(seed + 2) * 100).cast("int")})
-
-
 def map_of_records_to_rows(df: DataFrame, col: str, key: str = "key") -> DataFrame:
     """A map<string, struct> column to one row per entry, struct fields flattened."""
     exploded = df.select("*", F.explode(F.col(col)).alias(key, "_rec")).drop(col)

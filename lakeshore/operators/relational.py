@@ -23,25 +23,6 @@ def _col(c: str | Column) -> Column:
 
 # --- projections and predicates -------------------------------------------
 
-def project(df: DataFrame, exprs: Sequence[str | Column]) -> DataFrame:
-    """Select columns, aliases, literals or SQL expression strings."""
-    cols = [F.expr(e) if isinstance(e, str) and not e.isidentifier() and e != "*"
-            else _col(e) for e in exprs]
-    return df.select(*cols)
-
-
-def edit_columns(df: DataFrame, add: Mapping[str, Column] | None = None,
-                 rename: Mapping[str, str] | None = None,
-                 drop: Iterable[str] = ()) -> DataFrame:
-    """Add or replace, rename and drop columns in one projection each."""
-    if add:
-        df = df.withColumns(dict(add))
-    if rename:
-        df = df.withColumnsRenamed(dict(rename))
-    drop = list(drop)
-    return df.drop(*drop) if drop else df
-
-
 def case_bands(value: Column, rules: Sequence[tuple[Column, object]],
                default: object) -> Column:
     """First matching (condition, label) wins; NULL conditions fall through."""
@@ -151,18 +132,6 @@ def lookup(df: DataFrame, small: DataFrame, on: str | Sequence[str],
     return out.withColumn(value, F.coalesce(F.col(value), F.lit(default)))
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
-                   how: str = "inner") -> DataFrame:
-    """Equi-join on ``keys`` where NULL matches NULL; right keys dropped."""
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
-                     *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(r[f"_r_{k}"])
-        cond = c if cond is None else cond & c
-    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
-
-
 def align_by_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Side-by-side alignment on a label; a missing label gives NULLs."""
     return left.join(right, on=key, how="full")
@@ -319,28 +288,8 @@ def pivot_sum(df: DataFrame, index: str | Sequence[str], col: str, value: str,
                      for v, n in zip(values, names)]))
 
 
-def count_approx(df: DataFrame, fraction: float, seed: int = 17) -> DataFrame:
-    """Approximate row count from a Bernoulli sample, with a binomial interval.
-
-    Returns one row (``sampled``, ``fraction``); callers scale it.  The sample
-    is a per-row seeded draw, so every partition is touched but only a
-    fraction of rows is counted through the aggregation.
-    """
-    return (df.sample(withReplacement=False, fraction=fraction, seed=seed)
-              .agg(F.count(F.lit(1)).alias("sampled"))
-              .withColumn("fraction", F.lit(float(fraction))))
-
-
 # --- windows ------------------------------------------------------------------
 
-def backfill(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-             col: str, out: str) -> DataFrame:
-    """NULLs take the next non-NULL value in ``order`` within ``keys``."""
-    w = (Window.partitionBy(*keys).orderBy(*order)
-         .rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    return df.withColumn(out, F.first(F.col(col), ignorenulls=True).over(w))
-
-
 def positional_slice(df: DataFrame, order: Sequence[Column], start: int,
                      stop: int, step: int = 1, pos_col: str = "position") -> DataFrame:
     """Rows at positions ``start, start+step, ... < stop`` of a total order.

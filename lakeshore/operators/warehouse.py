@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import path_exists
-from .keys import surrogate_key
 
 ROWS_PER_FILE = 1_000_000
 OPEN_END = "9999-12-31 00:00:00"
@@ -30,14 +29,6 @@ OPEN_END = "9999-12-31 00:00:00"
 
 # --- keys ---------------------------------------------------------------------
 
-def build_dimension(df: DataFrame, natural_key: Sequence[str], key_name: str,
-                    attrs: Sequence[str] = ()) -> DataFrame:
-    """Distinct natural keys (NULL is a value) with a stable surrogate key."""
-    cols = list(natural_key) + [a for a in attrs if a not in natural_key]
-    return (df.select(*cols).dropDuplicates(list(natural_key))
-              .select(surrogate_key(*natural_key).alias(key_name), *cols))
-
-
 def null_safe_equal(cols: Sequence[str], left: str, right: str) -> Column:
     """True when every column is equal between two aliases, NULL == NULL."""
     return reduce(and_, (F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in cols))

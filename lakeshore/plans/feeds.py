@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -190,3 +190,11 @@ def file_inventory(spark: SparkSession, root: str, marker: str = "SUCCESS") -> D
         F.sum(F.when(name != marker, F.col("length")).otherwise(0)).cast("bigint").alias("bytes"),
         F.max((name == marker).cast("int")).cast("boolean").alias("has_marker"))
     return per.withColumn("ready", (F.col("data_files") > 0) & F.col("has_marker"))
+
+
+STATION_RECORD = "name: string, latitude: double, longitude: double, provider: string"
+
+
+def station_registry(spark: SparkSession, path: str) -> DataFrame:
+    """Stations from registry files, each an object keyed by station id; one row per station and provider."""
+    return files.scan_json_keyed(spark, path, STATION_RECORD, key="location_id").distinct()

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import udf
 from ..operators import quality, relational, warehouse
 from ..operators.keys import surrogate_key, surrogate_key_sql
 from ..session import dataset_path, new_version_path, read_table, write_version
@@ -354,6 +355,43 @@ def migration_differences(copies: dict[str, tuple[DataFrame, DataFrame, str]], l
     return relational.union_by_name(differences)
 
 
+def served_places(customers: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """Every place where a customer or a restaurant is, once."""
+    place = ["city", "state", "zip_code"]
+    return relational.union_distinct([customers.select(*place), restaurants.select(*place)])
+
+
+def food_served_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    customers, restaurants, _ = _tables(spark, data_dir)
+    return served_places(customers, restaurants)
+
+
+def partner_copies(restaurants: DataFrame, path: str) -> DataFrame:
+    """Write the restaurants for partners as JSON lines and as ORC; returns what differs when read back.
+
+    A copy must hold every restaurant unchanged, so a sound export gives no rows.
+    """
+    spark = restaurants.sparkSession
+    for kind in ("json", "orc"):
+        files.write_files(restaurants, f"{path}/{kind}", kind)
+    copies = {"json": files.scan_json(spark, f"{path}/json", restaurants.schema), "orc": files.scan_orc(spark, f"{path}/orc")}
+    return relational.union_by_name([quality.reconcile(restaurants, copy, "restaurant_id").withColumn(
+        "copy", F.lit(name)) for name, copy in copies.items()])
+
+
+def restaurant_partner_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return partner_copies(_tables(spark, data_dir)[1], new_version_path(dataset_path(spark, data_dir, "food", "partner_copies")))
+
+
+def food_contact_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers' contacts for support staff, masked by named functions that any SQL of the session can use."""
+    udf.sql_function(spark, "mask_email", "address STRING", "STRING",
+                     "regexp_replace(address, '^.*(?=@)|^[^@]*$', '*****')")
+    udf.sql_function(spark, "mask_digits", "number STRING", "STRING", "regexp_replace(number, '[0-9](?=(.*[0-9]){2})', '#')")
+    return _tables(spark, data_dir)[0].select("customer_id", udf.call("mask_email", "email").alias("email"),
+                                              udf.call("mask_digits", "phone").alias("phone"))
+
+
 # --- reference SQL (DuckDB) ----------------------------------------------------------
 
 DIM_CUSTOMERS_SQL = f"""
@@ -504,3 +542,16 @@ SELECT cohort_month, months_since, cohort_size, coalesce(n, 0) AS active_custome
   coalesce(n, 0) / cohort_size AS retention
 FROM c LEFT JOIN r USING (cohort_month, months_since)
 """
+
+SERVED_PLACES_SQL = """
+SELECT city, state, zip_code FROM food_customers UNION SELECT city, state, zip_code FROM restaurants
+"""
+
+CONTACT_LIST_SQL = """
+SELECT customer_id, CASE WHEN email LIKE '%@%' THEN '*****@' || split_part(email, '@', -1)
+                         WHEN email IS NOT NULL THEN '*****' END AS email,
+  CASE WHEN length(regexp_replace(phone, '[^0-9]', '', 'g')) < 3 THEN phone
+       ELSE regexp_replace(regexp_extract(phone, '^(.*)([0-9][^0-9]*[0-9][^0-9]*)$', 1), '[0-9]', '#', 'g')
+            || regexp_extract(phone, '^(.*)([0-9][^0-9]*[0-9][^0-9]*)$', 2) END AS phone
+FROM food_customers
+"""

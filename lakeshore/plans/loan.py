@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.columns import make_date
 from ..operators import relational, warehouse
 from ..operators.keys import surrogate_key, surrogate_key_sql
 from ..session import dataset_path, new_version_path, read_latest, read_table, write_version
@@ -155,6 +156,33 @@ def loan_application_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     return application_velocity(stage_applications(load_events(spark, data_dir)))
 
 
+# --- repayment -------------------------------------------------------------------------
+
+def repayment_schedule(applications: DataFrame, due_day: int = 5) -> DataFrame:
+    """Monthly instalments of every requested loan: equal payments, due on ``due_day`` from the next month on.
+
+    ``interest_rate`` is a yearly percentage.  The last instalment leaves a
+    balance of zero.  Applications without an amount, a rate or a time get none.
+    """
+    rate = F.col("interest_rate") / 1200
+    payment = F.when(rate > 0, F.col("requested_amount") * rate / (1 - F.pow(1 + rate, -F.col("tenure_months")))).otherwise(
+        F.col("requested_amount") / F.col("tenure_months"))
+    growth = F.pow(1 + rate, F.col("instalment"))
+    owed = F.when(rate > 0, F.col("requested_amount") * growth - F.col("payment") * (growth - 1) / rate).otherwise(
+        F.col("requested_amount") - F.col("payment") * F.col("instalment"))
+    first = make_date(F.year("application_ts"), F.month("application_ts"), F.lit(due_day))
+    return (applications.where("tenure_months > 0 and requested_amount is not null and interest_rate is not null "
+                               "and application_ts is not null")
+            .withColumns({"payment": payment, "first": first})
+            .withColumn("instalment", F.explode(F.sequence(F.lit(1), "tenure_months")))
+            .select("event_id", "application_id", "instalment", F.add_months("first", F.col("instalment")).alias("due_date"),
+                    F.round("payment", 2).alias("payment"), F.abs(F.round(owed, 2)).alias("balance")))
+
+
+def loan_repayment_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repayment_schedule(stage_applications(load_events(spark, data_dir)))
+
+
 # --- requests to the credit bureau ------------------------------------------------------
 
 def bureau_requests(customers: DataFrame, reports: DataFrame, as_of: str = AS_OF, days: int = 90) -> DataFrame:
@@ -552,3 +580,17 @@ SELECT customer_id, last_report_date,
 FROM c LEFT JOIN r USING (customer_id)
 WHERE last_report_date IS NULL OR last_report_date < DATE '2024-07-01' - INTERVAL 90 DAYS
 """
+
+REPAYMENT_SQL = f"""
+WITH a AS (SELECT *, interest_rate / 1200 AS r, CAST(date_trunc('month', timezone('UTC', application_ts)) AS DATE) AS m
+           FROM ({STAGE_APPLICATIONS_SQL}) WHERE tenure_months > 0 AND requested_amount IS NOT NULL
+             AND interest_rate IS NOT NULL AND application_ts IS NOT NULL),
+p AS (SELECT *, CASE WHEN r > 0 THEN requested_amount * r / (1 - pow(1 + r, -tenure_months))
+                     ELSE requested_amount / tenure_months END AS pay,
+             CAST(unnest(range(1, tenure_months + 1)) AS INTEGER) AS instalment FROM a)
+SELECT event_id, application_id, instalment, CAST(m + to_months(instalment) + INTERVAL 4 DAYS AS DATE) AS due_date,
+  round(pay, 2) AS payment, abs(round(CASE WHEN r > 0
+    THEN requested_amount * pow(1 + r, instalment) - pay * (pow(1 + r, instalment) - 1) / r
+    ELSE requested_amount - pay * instalment END, 2)) AS balance
+FROM p
+"""

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.columns import last_path_segment
 from ..session import dataset_path, new_version_path, read_table
 from ..sources import files
 
@@ -133,6 +134,19 @@ def playlist_fetch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch_changes(read_table(spark, data_dir, "playlists"))
 
 
+def link_violations(pages: DataFrame) -> DataFrame:
+    """Tracks and albums whose public link doesn't end in their own id, so that it leads elsewhere."""
+    listed = items(pages).select(F.explode(F.array(*(
+        F.struct(F.lit(kind).alias("kind"), F.col(f"{path}.id").alias("id"), F.col(f"{path}.external_urls.spotify").alias("url"))
+        for kind, path in (("track", "item.track"), ("album", "item.track.album"))))).alias("link")).select("link.*")
+    return listed.where(F.col("id").isNotNull() & ~last_path_segment("url").eqNullSafe(F.col("id"))).distinct()
+
+
+def playlist_link_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data test: links of fetched tracks and albums; no rows if all are sound."""
+    return link_violations(read_table(spark, data_dir, "playlists"))
+
+
 def _write_dated(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> DataFrame:
     """Write ``df`` as CSV under a folder dated by the run; return it read back."""
     path = new_version_path(dataset_path(spark, data_dir, "playlists", name,
@@ -225,3 +239,10 @@ UNION ALL
 SELECT playlist_id, fetched_at, song_id, market, 'left', previous_fetched_at, CAST(position AS INTEGER)
 FROM p JOIN s ON s.n = p.m WHERE NOT EXISTS (SELECT 1 FROM s o WHERE o.n = p.n AND o.song_id = s.song_id)
 """
+
+LINK_VIOLATIONS_SQL = """
+WITH i AS (SELECT unnest(items).track AS t FROM playlists),
+l AS (SELECT 'track' AS kind, t.id AS id, t.external_urls.spotify AS url FROM i
+      UNION SELECT 'album', t.album.id, t.album.external_urls.spotify FROM i)
+SELECT * FROM l WHERE id IS NOT NULL AND regexp_extract(url, '([^/?#]*)/*([?#].*)?$', 1) IS DISTINCT FROM id
+"""

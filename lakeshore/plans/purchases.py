@@ -10,11 +10,14 @@ JVM.  User ``zanvo`` sends about 5% of messages; nothing here groups by user.
 
 from __future__ import annotations
 
+import unicodedata
 import uuid
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import udf
 from ..session import dataset_path, read_table, write_version
 from ..streaming.commits import TableGroup
 from ..streaming.core import read_table_stream, run_available, run_foreach_batch
@@ -207,6 +210,28 @@ def purchase_sales_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_by_day(group.appended("sales"))
 
 
+def plain_names(texts: pd.Series) -> pd.Series:
+    """Texts without accents, case and outer blanks, so that spellings of one place agree."""
+    return texts.map(lambda t: t if t is None else "".join(
+        c for c in unicodedata.normalize("NFKD", t) if not unicodedata.combining(c)).casefold().strip())
+
+
+def sales_by_location(decoded: DataFrame) -> DataFrame:
+    """Purchases and revenue per place, whichever way its name was spelt.
+
+    Spellings are counted first, so only one row per spelling leaves Spark.
+    """
+    spelt = decoded.groupBy("location").agg(F.count("*").alias("purchases"), F.sum("amount").alias("revenue"))
+    named = udf.map_partitions(spelt, lambda rows: rows.assign(place=plain_names(rows["location"])),
+                               "location string, purchases bigint, revenue double, place string")
+    return named.groupBy("place").agg(F.count("*").alias("spellings"), F.sum("purchases").alias("purchases"),
+                                      F.sum("revenue").alias("revenue"))
+
+
+def purchase_sales_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales_by_location(load_decoded(spark, data_dir))
+
+
 # --- reference SQL (DuckDB) ----------------------------------------------------------
 
 _DECODED_CTE = """
@@ -273,3 +298,9 @@ SELECT CAST(timezone('UTC', event_time) AS DATE) AS sales_date, currency, catego
   CAST(sum(items) AS BIGINT) AS items
 FROM d WHERE username IS NOT NULL AND event_time IS NOT NULL AND coalesce(amount, pennies) IS NOT NULL GROUP BY ALL
 """
+
+SALES_BY_LOCATION_SQL = f"""
+SELECT lower(strip_accents(trim(location))) AS place, count(DISTINCT coalesce(location, '')) AS spellings,
+  count(*) AS purchases, sum(amount) AS revenue
+FROM ({DECODE_SQL}) GROUP BY 1
+"""

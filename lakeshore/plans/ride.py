@@ -619,3 +619,26 @@ k AS (SELECT vendor_id, date_trunc('hour', moment) AS hour_start, moment, n FROM
 SELECT h.vendor_id, h.hour_start, pickups, CAST(n AS BIGINT) AS peak_trips, CASE WHEN n > 0 THEN moment END AS peak_at
 FROM h JOIN k ON h.vendor_id IS NOT DISTINCT FROM k.vendor_id AND h.hour_start = k.hour_start
 """
+
+
+#: Codes of the payment types in trip records; anything else is 5, unknown.
+PAYMENT_CODES = {"credit card": 1, "cash": 2, "no charge": 3, "dispute": 4, "unknown": 5}
+
+
+def revenue_by_payment_code(refined: DataFrame) -> DataFrame:
+    """Trips and revenue per standard payment code, across the spellings that were delivered."""
+    codes = refined.sparkSession.createDataFrame(list(PAYMENT_CODES.items()), "name string, payment_code int")
+    named = refined.select(F.lower(F.trim("payment_type")).alias("name"), "total_amount")
+    return relational.lookup(named, F.broadcast(codes), "name", "payment_code", default=5).groupBy("payment_code").agg(
+        F.count("*").alias("trips"), F.sum("total_amount").alias("revenue"))
+
+
+def ride_revenue_by_payment_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue_by_payment_code(refined_for_reports(spark, data_dir))
+
+
+PAYMENT_CODE_SQL = f"""
+SELECT CASE lower(trim(payment_type)) WHEN 'credit card' THEN 1 WHEN 'cash' THEN 2 WHEN 'no charge' THEN 3
+         WHEN 'dispute' THEN 4 ELSE 5 END AS payment_code, count(*) AS trips, sum(total_amount) AS revenue
+FROM ({REFINED_TRIPS_SQL}) GROUP BY 1
+"""

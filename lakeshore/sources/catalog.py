@@ -19,16 +19,6 @@ def save_table(df: DataFrame, name: str, path: str, mode: str = "errorifexists",
     return df.sparkSession.table(name)
 
 
-def insert_into(df: DataFrame, name: str, overwrite: bool = False) -> None:
-    """INSERT [OVERWRITE] INTO an existing table, matching columns by position."""
-    df.write.insertInto(name, overwrite=overwrite)
-
-
-def materialize_model(spark: SparkSession, name: str, query: str, path: str) -> DataFrame:
-    """A SELECT over named sources saved as the table ``name``."""
-    return save_table(spark.sql(query), name, path)
-
-
 def register_view(df: DataFrame, name: str) -> DataFrame:
     """A session view over ``df``; SQL and DataFrame code can both use it."""
     df.createOrReplaceTempView(name)

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import map_of_records_to_rows
+
 # CSV options that make a text round trip exact: every field quoted, quotes
 # doubled, NULL as an empty unquoted field, "" as a quoted empty string,
 # timestamps with microseconds and an offset.
@@ -41,12 +43,10 @@ def scan_json(spark: SparkSession, path: str, schema: str | None = None,
     return (reader.schema(schema) if schema else reader).json(path)
 
 
-def scan_text_fields(spark: SparkSession, path: str, names: Sequence[str],
-                     sep: str = " ") -> DataFrame:
-    """Lines of (possibly gzipped) text split into named fields."""
-    parts = F.split(F.col("value"), sep)
-    return spark.read.text(path).select(
-        *[parts.getItem(i).alias(n) for i, n in enumerate(names)])
+def scan_json_keyed(spark: SparkSession, path: str, record: str, key: str = "key") -> DataFrame:
+    """Files that hold one JSON object each, keyed by row label: a row per label, fields by ``record`` (a schema)."""
+    texts = spark.read.text(path, wholetext=True)
+    return map_of_records_to_rows(texts.select(F.from_json("value", f"map<string, struct<{record}>>").alias("rows")), "rows", key)
 
 
 def csv_field(c: str) -> Column:
@@ -100,11 +100,6 @@ def read_csv_exact(spark: SparkSession, path: str, schema: str) -> DataFrame:
 NULL_SENTINEL = "\u0000null"
 
 
-def scan_parquet(spark: SparkSession, root: str) -> DataFrame:
-    """Parquet under ``root``; ``key=value`` folders become columns (partition discovery)."""
-    return spark.read.option("basePath", root).parquet(root)
-
-
 def scan_orc(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.orc(path)
 
@@ -174,9 +169,3 @@ def ingest_new_files(stream: DataFrame, base: str, checkpoint: str, name: str =
 
     run_foreach_batch(stream, checkpoint, group.batch_handler(load))
     return group.appended("rows")
-
-
-def range_source(spark: SparkSession, start: int, end: int, step: int = 1,
-                 partitions: int | None = None) -> DataFrame:
-    """Generated ids ``start, start+step, ... < end`` across ``partitions``."""
-    return spark.range(start, end, step, partitions)

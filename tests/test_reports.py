@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from lakeshore.plans import analytics, aqi, food, playlists, purchases, ride, ride_forecast, stock
+from lakeshore.plans import analytics, aqi, feeds, food, loan, playlists, purchases, ride, ride_forecast, stock
 
 from .conftest import assert_same_rows
 
@@ -15,7 +15,10 @@ from .conftest import assert_same_rows
     (aqi.aqi_daily_by_station, aqi.DAILY_BY_STATION_SQL), (aqi.aqi_pollution_episodes, aqi.EPISODES_SQL),
     (analytics.website_purchase_paths, analytics.PURCHASE_PATHS_SQL),
     (food.food_customer_retention, food.RETENTION_SQL),
-    (playlists.playlist_fetch_changes, playlists.FETCH_CHANGES_SQL),
+    (food.food_contact_list, food.CONTACT_LIST_SQL), (food.food_served_places, food.SERVED_PLACES_SQL),
+    (loan.loan_repayment_schedule, loan.REPAYMENT_SQL), (playlists.playlist_link_violations, playlists.LINK_VIOLATIONS_SQL),
+    (purchases.purchase_sales_by_location, purchases.SALES_BY_LOCATION_SQL),
+    (ride.ride_revenue_by_payment_code, ride.PAYMENT_CODE_SQL), (playlists.playlist_fetch_changes, playlists.FETCH_CHANGES_SQL),
     (playlists.playlist_songs_together, playlists.SONGS_TOGETHER_SQL),
     (purchases.purchase_sales_by_day, purchases.SALES_BY_DAY_SQL), (ride.ride_fleet_in_use, ride.FLEET_SQL),
     (stock.stock_return_correlation, stock.RETURN_CORRELATION_SQL)], ids=lambda x: getattr(x, "__name__", ""))
@@ -38,3 +41,37 @@ def test_forecast_beats_simple_ones_and_ignores_the_future(spark, data_root):
     assert found.groupBy("pickup_location").count().where("count <> 168").isEmpty()
     past = ride_forecast.demand_forecast(refined.where(F.col("pickup_datetime") < cutoff), cutoff)
     assert past.drop("actual").exceptAll(found.drop("actual")).isEmpty()
+
+
+def test_links_that_lead_elsewhere(spark):
+    # made-up links: a sound one with a query, one of another track, a missing one
+    link = "external_urls struct<spotify: string>"
+    item = (("a", ("https://x.example/track/a?s=1",), ("A", ("https://x.example/album/B/",))),)
+    pages = spark.createDataFrame(
+        [("p", None, [item, (("b", (None,), (None, ("https://x.example/",))),), (None,)]), ("q", None, None)],
+        f"playlist_id string, fetched_at timestamp, items array<struct<track: struct<id: string, {link}, "
+        f"album: struct<id: string, {link}>>>>")
+    assert sorted((r.kind, r.id) for r in playlists.link_violations(pages).collect()) == [("album", "A"), ("track", "b")]
+
+
+def test_partner_copies_read_back_unchanged(spark, odd_dir, tmp_path):
+    restaurants = spark.read.parquet(f"{odd_dir}/restaurants.parquet").dropDuplicates(["restaurant_id"])
+    assert food.partner_copies(restaurants, str(tmp_path)).isEmpty()
+
+
+def test_keyed_registry(spark, tmp_path):
+    (tmp_path / "a.json").write_text('{"s1": {"name": "One",\n "latitude": 1.5}, "s2": {"provider": "P", "new": 1}}')
+    (tmp_path / "b.json").write_text('{"s1": {"latitude": 1.5, "name": "One"}}')
+    assert sorted(map(tuple, feeds.station_registry(spark, str(tmp_path)).collect())) == [
+        ("s1", "One", 1.5, None, None), ("s2", None, None, None, "P")]
+
+
+def test_unusual_and_typical_returns(spark):
+    # made-up closes: steady growth of 1 % with one jump
+    closes = [100 * 1.01 ** n * (1.5 if n >= 30 else 1) * (1 + 0.001 * (n % 3)) for n in range(60)]
+    daily = spark.createDataFrame([("S", n, c) for n, c in enumerate(closes)] + [("T", 0, None), ("T", 1, 5.0)],
+                                  "symbol string, n int, close double").select(
+        "symbol", F.date_add(F.lit("2024-01-01").cast("date"), F.col("n")).alias("trade_date"), "close")
+    assert [str(r.trade_date) for r in stock.unusual_returns(daily).collect()] == ["2024-01-31"]
+    typical = {r.symbol: r.typical_return for r in stock.typical_returns(daily).collect()}
+    assert abs(typical["S"] - 0.01) < 1e-3 and typical["T"] is None
