@@ -134,20 +134,21 @@ def change_feed(before: DataFrame, after: DataFrame, key: str,
     join on the key; the pair is produced by exploding an array of images.
     """
     cols = [key] + list(attrs)
-    b = before.select(*cols).alias("b")
-    a = after.select(*cols).alias("a")
-    j = b.join(a, F.col(f"b.{key}") == F.col(f"a.{key}"), "full")
-    in_b = F.col(f"b.{key}").isNotNull()
-    in_a = F.col(f"a.{key}").isNotNull()
-    same = null_safe_equal(attrs, "b", "a")
-    b_img = F.struct(*[F.col(f"b.{c}").alias(c) for c in cols])
-    a_img = F.struct(*[F.col(f"a.{c}").alias(c) for c in cols])
-    upd = in_a & in_b & ~same
-    rows = (F.when(in_a & ~in_b, F.array(F.struct(a_img.alias("img"), F.lit("INSERT").alias("action"), F.lit(False).alias("is_update"))))
-             .when(in_b & ~in_a, F.array(F.struct(b_img.alias("img"), F.lit("DELETE").alias("action"), F.lit(False).alias("is_update"))))
-             .when(upd, F.array(F.struct(b_img.alias("img"), F.lit("DELETE").alias("action"), F.lit(True).alias("is_update")),
-                                F.struct(a_img.alias("img"), F.lit("INSERT").alias("action"), F.lit(True).alias("is_update")))))
-    return (j.select(F.explode(rows).alias("r"))
+    b, a = (side.select(F.struct(*cols).alias(name)) for side, name in ((before, "before"), (after, "after")))
+    return change_rows(b.join(a, F.col(f"before.{key}") == F.col(f"after.{key}"), "full"), cols)
+
+
+def change_rows(pairs: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Net change rows of ``pairs``: structs ``before`` and ``after`` of one key each, NULL where it is absent."""
+    def row(side: str, action: str, is_update: bool) -> Column:
+        return F.struct(F.col(side).alias("img"), F.lit(action).alias("action"), F.lit(is_update).alias("is_update"))
+
+    old, new = F.col("before").isNotNull(), F.col("after").isNotNull()
+    rows = (F.when(new & ~old, F.array(row("after", "INSERT", False)))
+             .when(old & ~new, F.array(row("before", "DELETE", False)))
+             .when(~null_safe_equal(cols, "before", "after"),
+                   F.array(row("before", "DELETE", True), row("after", "INSERT", True))))
+    return (pairs.select(F.explode(rows).alias("r"))
              .select(*[F.col(f"r.img.{c}").alias(c) for c in cols], "r.action", "r.is_update"))
 
 

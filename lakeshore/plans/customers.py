@@ -13,6 +13,8 @@ files, even for a customer that changes in every file.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -65,37 +67,37 @@ def customer_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(write_version(scd2_history(images), base))
 
 
-def nth_file(images: DataFrame, n: int) -> DataFrame:
-    """The n-th distinct file in (landed_at, file_name) order, as one row.
+def change_feed_for_file(feed: DataFrame, file_name: str, landed_at: dt.datetime) -> DataFrame:
+    """Net changes that one file makes to the type 1 table.
 
-    A top-n (per-partition bounded heaps) keeps only the first ``n`` files,
-    so the numbering window sees at most ``n`` rows however many files landed.
+    Only customers that the file mentions can change, so only their rows up to
+    the file are read closely; one pass gives each customer's row before and
+    after it.
     """
-    head = images.select(*FILE_ORDER).distinct().orderBy(*FILE_ORDER).limit(n)
-    return (head.withColumn("_n", F.row_number().over(Window.orderBy(*FILE_ORDER)))
-                .where(F.col("_n") == n).drop("_n"))
+    earlier = (F.col("landed_at") < landed_at) | ((F.col("landed_at") == landed_at) & (F.col("file_name") < file_name))
+    rows = feed.where(earlier | (F.col("file_name") == file_name)).join(
+        feed.where(F.col("file_name") == file_name).select("customer_id"), "customer_id", "left_semi")
+    marked = warehouse.mark_changes(file_images(ingest_once(rows)), "customer_id", ATTRS, FILE_ORDER)
+    changed = F.when(F.col("_changed"), F.col("landed_at"))
 
+    def state(where: F.Column) -> F.Column:
+        image = F.max_by(F.when(where, F.struct(*ATTRS)), F.when(where, F.struct(*FILE_ORDER)))
+        return F.struct(image.alias("image"), F.max(F.when(where, changed)).alias("update_timestamp"))
 
-def change_feed_for_file(images: DataFrame, file_row: DataFrame) -> DataFrame:
-    """Net changes that one file makes to the type 1 table; only customers that it mentions can change."""
-    f = file_row.select(F.col("landed_at").alias("_fl"), F.col("file_name").alias("_fn"))
-    mentioned = images.join(f, (F.col("landed_at") == F.col("_fl")) & (F.col("file_name") == F.col("_fn")), "left_semi")
-    marked = images.join(mentioned.select("customer_id"), "customer_id", "left_semi").crossJoin(F.broadcast(f))
-    before_f = (F.col("landed_at") < F.col("_fl")) | (
-        (F.col("landed_at") == F.col("_fl")) & (F.col("file_name") < F.col("_fn")))
-    upto_f = before_f | ((F.col("landed_at") == F.col("_fl")) & (F.col("file_name") == F.col("_fn")))
-    before = scd1_current(marked.where(before_f).drop("_fl", "_fn"))
-    after = scd1_current(marked.where(upto_f).drop("_fl", "_fn"))
-    return warehouse.change_feed(before, after, "customer_id", ATTRS + ["update_timestamp"])
+    states = marked.groupBy("customer_id").agg(state(earlier).alias("old"), state(F.lit(True)).alias("new"))
+    pairs = states.select(*(F.when(F.col(f"{side}.image").isNotNull(), F.struct(
+        "customer_id", *(F.col(f"{side}.image.{a}").alias(a) for a in ATTRS), F.col(f"{side}.update_timestamp")))
+        .alias(name) for side, name in (("old", "before"), ("new", "after"))))
+    return warehouse.change_rows(pairs, ["customer_id", *ATTRS, "update_timestamp"])
 
 
 def customer_change_feed(spark: SparkSession, data_dir: str, file_name: str | None = None) -> DataFrame:
-    images = file_images(ingest_once(load_feed(spark, data_dir)))
-    if file_name is None:
-        target = nth_file(images, 10)
-    else:
-        target = images.where(F.col("file_name") == file_name).select(*FILE_ORDER).distinct()
-    return change_feed_for_file(images, target)
+    """Report: what a file changed; by default the tenth one that landed."""
+    feed = load_feed(spark, data_dir)
+    files = feed.select("file_name", "landed_at").distinct()
+    chosen = (files.where(F.col("file_name") == file_name) if file_name else
+              files.orderBy("landed_at", "file_name").offset(9)).first()
+    return change_feed_for_file(feed, *(chosen or ("", dt.datetime.min.replace(year=1900))))
 
 
 def customer_state_as_of(spark: SparkSession, data_dir: str,
