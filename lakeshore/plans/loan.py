@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import make_date
 from ..operators import relational, warehouse
+from ..operators.graph import connected_groups
 from ..operators.keys import surrogate_key, surrogate_key_sql
-from ..session import dataset_path, new_version_path, read_latest, read_table, write_version
+from ..session import cut_lineage, dataset_path, new_version_path, read_latest, read_table, write_version
 
 AS_OF = "2024-07-01"
 
@@ -156,6 +157,49 @@ def loan_application_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     return application_velocity(stage_applications(load_events(spark, data_dir)))
 
 
+# --- rings of applicants -----------------------------------------------------------------
+
+def applicant_links(events: DataFrame, hours: int = 1) -> DataFrame:
+    """Pairs of different customers, in both directions, with events from one IP address at most ``hours`` apart.
+
+    Time is cut into spans of that length.  Customers seen in the same span are
+    linked, and in neighbouring spans if the last event of one is near enough to
+    the first of the other; so a customer's events shrink to one row per address and span.
+    """
+    width = hours * 3_600_000_000
+    at = F.unix_micros("application_ts")
+    seen = events.groupBy("ip_address", F.floor(at / width).alias("span"), "customer_id").agg(
+        F.min(at).alias("first"), F.max(at).alias("last"))
+    here = seen.select("ip_address", "span", F.col("customer_id").alias("a"), "last", F.lit(False).alias("earlier"))
+    before = here.withColumns({"span": F.col("span") + 1, "earlier": F.lit(True)})
+    pairs = here.unionByName(before).join(seen.withColumnRenamed("customer_id", "b").drop("last"), ["ip_address", "span"]).where(
+        (F.col("a") != F.col("b")) & (~F.col("earlier") | (F.col("first") - F.col("last") <= width))).select("a", "b")
+    return pairs.union(pairs.select("b", "a")).distinct()
+
+
+def applicant_rings(events: DataFrame, hours: int = 1) -> DataFrame:
+    """Customers connected through shared IP addresses, with their ring and what they applied for.
+
+    ``events`` has customer_id, application_ts, ip_address and requested_amount.
+    """
+    known = events.where("customer_id is not null and application_ts is not null and ip_address <> ''")
+    links = cut_lineage(applicant_links(known, hours))
+    rings = connected_groups(links).select(F.col("node").alias("customer_id"), F.col("leader").alias("ring_id"))
+    direct = links.groupBy(F.col("a").alias("customer_id")).agg(F.count("*").alias("linked_customers"))
+    applied = known.groupBy("customer_id").agg(F.count("*").alias("applications"),
+                                               F.sum("requested_amount").alias("requested_total"))
+    sizes = rings.groupBy("ring_id").agg(F.count("*").alias("ring_customers"))
+    return rings.join(sizes, "ring_id").join(direct, "customer_id").join(applied, "customer_id").select(
+        "customer_id", "ring_id", "ring_customers", "linked_customers", "applications", "requested_total")
+
+
+def loan_applicant_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report: groups of customers who may apply together."""
+    return applicant_rings(load_events(spark, data_dir).select(
+        "customer.customer_id", F.col("event_ts").try_cast("timestamp").alias("application_ts"), "device.ip_address",
+        "application.requested_amount"))
+
+
 # --- repayment -------------------------------------------------------------------------
 
 def repayment_schedule(applications: DataFrame, due_day: int = 5) -> DataFrame:
@@ -594,3 +638,17 @@ SELECT event_id, application_id, instalment, CAST(m + to_months(instalment) + IN
     ELSE requested_amount - pay * instalment END, 2)) AS balance
 FROM p
 """
+
+APPLICANT_RINGS_SQL = """
+WITH RECURSIVE e AS (
+  SELECT customer.customer_id AS c, epoch_us(TRY_CAST(event_ts AS TIMESTAMP)) AS t, device.ip_address AS ip,
+         application.requested_amount AS amount
+  FROM (SELECT * FROM loan_events QUALIFY row_number() OVER (PARTITION BY event_id) = 1)
+  WHERE customer.customer_id IS NOT NULL AND TRY_CAST(event_ts AS TIMESTAMP) IS NOT NULL AND device.ip_address <> ''),
+l AS (SELECT DISTINCT a.c AS a, b.c AS b FROM e a JOIN e b ON a.ip = b.ip AND a.c <> b.c AND abs(a.t - b.t) <= 3600000000),
+r(c, other) AS (SELECT a, a FROM l UNION SELECT r.c, l.b FROM r JOIN l ON r.other = l.a)
+SELECT c AS customer_id, ring_id, ring_customers, linked_customers, applications, requested_total
+FROM (SELECT c, min(other) AS ring_id, count(*) AS ring_customers FROM r GROUP BY c)
+JOIN (SELECT a AS c, count(*) AS linked_customers FROM l GROUP BY a) USING (c)
+JOIN (SELECT c, count(*) AS applications, CAST(sum(amount) AS BIGINT) AS requested_total FROM e GROUP BY c) USING (c)
+"""

@@ -98,3 +98,22 @@ def test_bureau_records_keep_their_width(spark):
              for r in loan.bureau_requests(customers, reports).collect()}
     assert found == {"C1": (None, "C1" + " " * 18 + "Zoë Lee" + " " * 33 + "19900203123456"),
                      "C3": ("2024-04-01", "C3" + " " * 18 + "x" * 40 + "19900203" + " " * 6)}
+
+
+def test_applicant_rings(spark, sf001, odd_dir):
+    for folder in (sf001, odd_dir):
+        assert_same_rows(loan.loan_applicant_rings(spark, folder), folder, loan.APPLICANT_RINGS_SQL)
+
+
+def test_rings_of_made_up_applicants(spark):
+    # a chain over 40 customers, each exactly an hour after the one before; D and E miss each other by a microsecond
+    rows = [(f"C{n:02}", f"2024-05-0{1 + n // 24} {n % 24:02}:00:00", "1.1.1.1", 10) for n in range(40)]
+    rows += [("D", "2024-05-01 00:00:00", "2.2.2.2", 1), ("E", "2024-05-01 01:00:00.000001", "2.2.2.2", 1),
+             ("F", "2024-05-01 00:10:00", "", 1), ("G", "2024-05-01 00:10:00", "", 1), ("D", "2024-05-01 00:30:00", "2.2.2.2", None),
+             ("H", "2024-05-01 00:59:00", "3.3.3.3", None), ("I", "2024-05-01 01:01:00", "3.3.3.3", 5)]
+    events = spark.createDataFrame(rows, "customer_id string, t string, ip_address string, requested_amount bigint")
+    found = {r[0]: r[1:] for r in loan.applicant_rings(events.withColumn("application_ts", F.to_timestamp("t"))).collect()}
+    assert {c: found[c] for c in ("C00", "C20", "C39")} == {
+        "C00": ("C00", 40, 1, 1, 10), "C20": ("C00", 40, 2, 1, 10), "C39": ("C00", 40, 1, 1, 10)}
+    assert found["D"] == ("D", 2, 1, 2, 1) and found["E"][0] == "D"  # its second event is near enough
+    assert found["H"] == ("H", 2, 1, 1, None) and len(found) == 44
