@@ -9,6 +9,7 @@ rows to the driver or forces a single-partition plan.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -241,38 +242,61 @@ def exact_quantiles(long: DataFrame, group: str, value: str, probs: Sequence[flo
                                        * (F.col("_vhi") - F.col("_vlo"))).alias("quantile")))
 
 
+#: Approximate quantiles are off by well under this share of the rows.
+NEAR = 0.001
+QUARTILES = (0.25, 0.5, 0.75)
+
+
+def exact_quartiles(numbers: DataFrame, around: Mapping[str, tuple[int, Sequence[float]]]) -> dict[str, list[float]]:
+    """Exact quartiles (interpolated) of the double columns of ``numbers``.
+
+    ``around`` gives each column's number of values and, per quartile, values
+    just below and above it.  One pass counts what lies below each of these
+    narrow ranges; only values inside are then sorted, and a quartile's values
+    are found by their position.  Short columns are sorted whole.
+    """
+    ranges = [(name, p, *(near[2 * n:2 * n + 2] if count * NEAR > 2 else (-math.inf, math.inf)))
+              for name, (count, near) in around.items() for n, p in enumerate(QUARTILES)]
+    if not ranges:
+        return {}
+    below = numbers.agg(*(F.count_if(F.col(name) < low).alias(str(n)) for n, (name, _, low, _) in enumerate(ranges))).first()
+    inside = F.array_compact(F.array(*(F.when(F.col(name).between(low, high), F.struct(F.lit(n).alias("n"), F.col(name).alias("v")))
+                                       for n, (name, _, low, high) in enumerate(ranges))))
+    at = [p * (around[name][0] - 1) for name, p, _, _ in ranges]
+    sought = F.array(*(F.array(*(F.lit(int(place(at[n])) - below[n]) for place in (math.floor, math.ceil)))
+                       for n in range(len(ranges))))
+    until = F.sum("times").over(Window.partitionBy("n").orderBy("v"))
+    found = (numbers.select(F.explode(inside).alias("x")).groupBy("x.n", "x.v").agg(F.count("*").alias("times"))
+             .withColumn("until", until).withColumn("place", F.explode(sought[F.col("n")]))
+             .where((F.col("place") < F.col("until")) & (F.col("place") >= F.col("until") - F.col("times"))))
+    values = {(r["n"], r["place"]): r["v"] for r in found.collect()}
+    quartiles: dict[str, list[float]] = {}
+    for n, (name, *_) in enumerate(ranges):
+        low, high = (values[n, int(place(at[n])) - below[n]] for place in (math.floor, math.ceil))
+        quartiles.setdefault(name, []).append(low + (at[n] - math.floor(at[n])) * (high - low))
+    return quartiles
+
+
 def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """count, nulls, mean, sample stddev, min, exact quartiles, max per column.
 
-    The table is unpivoted once to (column_name, value); moments come from one
-    grouped aggregate and the quartiles from ``exact_quantiles``, so no step
-    holds a whole column in one task.
+    One aggregate gives the moments and narrows down the quartiles, which
+    ``exact_quartiles`` then finds; no row is multiplied and no column is sorted whole.
     """
-    fields = [f for f in df.schema.fields
-              if isinstance(f.dataType, NumericType)
-              and (cols is None or f.name in cols)]
+    fields = [f for f in df.schema.fields if isinstance(f.dataType, NumericType) and (cols is None or f.name in cols)]
     if cols is not None:
-        order = {c: i for i, c in enumerate(cols)}
-        fields.sort(key=lambda f: order[f.name])
-    pairs = F.array(*[F.struct(F.lit(f.name).alias("column_name"),
-                               F.col(f.name).cast("double").alias("value")) for f in fields])
-    long = df.select(F.explode(pairs).alias("kv")).select("kv.*")
-    moments = long.groupBy("column_name").agg(
-        F.count("value").alias("count"), F.count_if(F.col("value").isNull()).alias("nulls"),
-        F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev"),
-        F.min("value").alias("min"), F.max("value").alias("max"))
-    stats = moments.select("column_name", F.col("count").alias("_n"), F.col("min").alias("_min"),
-                           F.col("max").alias("_max")).where(F.col("_n") > 0)
-    q = exact_quantiles(long, "column_name", "value", [0.25, 0.5, 0.75], stats)
-    quartiles = q.groupBy("column_name").agg(
-        *[F.max(F.when(F.col("p") == p, F.col("quantile"))).alias(n)
-          for p, n in [(0.25, "q25"), (0.5, "q50"), (0.75, "q75")]])
-    types = df.sparkSession.createDataFrame(
-        [(f.name, f.dataType.simpleString()) for f in fields], "column_name string, data_type string")
-    return (F.broadcast(types).join(moments, on="column_name", how="left")
-            .join(quartiles, on="column_name", how="left")
-            .select("column_name", "data_type", "count", "nulls", "mean", "stddev", "min",
-                    "q25", "q50", "q75", "max"))
+        fields.sort(key=lambda f: list(cols).index(f.name))
+    numbers = df.select(*(F.col(f.name).cast("double").alias(f.name) for f in fields))
+    near = [share for p in QUARTILES for share in (p - NEAR, p + NEAR)]
+    summary = numbers.agg(*(F.struct(
+        F.count(f.name), F.count_if(F.col(f.name).isNull()), F.avg(f.name), F.stddev_samp(f.name), F.min(f.name),
+        F.max(f.name), F.percentile_approx(f.name, near, 10_000)).alias(f.name) for f in fields)).first()
+    quartiles = exact_quartiles(numbers, {f.name: (summary[f.name][0], summary[f.name][6]) for f in fields if summary[f.name][0]})
+    rows = [(f.name, f.dataType.simpleString(), *summary[f.name][:5], *quartiles.get(f.name, [None] * 3), summary[f.name][5])
+            for f in fields]
+    return df.sparkSession.createDataFrame(
+        rows, "column_name string, data_type string, count bigint, nulls bigint, mean double, stddev double, "
+              "min double, q25 double, q50 double, q75 double, max double")
 
 
 def pivot_sum(df: DataFrame, index: str | Sequence[str], col: str, value: str,

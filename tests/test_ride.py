@@ -1,3 +1,5 @@
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from lakeshore.plans import ride, trip_profile
@@ -137,3 +139,20 @@ def test_clustered_files_cover_narrow_date_ranges(spark, sf001):
 
 def test_zone_share_by_day(spark, sf001):
     assert_same_rows(ride.ride_zone_share_by_day(spark, sf001), sf001, ride.ZONE_SHARE_BY_DAY_SQL)
+
+
+def test_describe_finds_exact_quartiles(spark):
+    import random
+
+    from lakeshore.operators.relational import describe_numeric
+    chance = random.Random(8)
+    for size in (1, 2, 3, 4, 5, 7, 3000):
+        # made-up columns: an outlier, many ties, and one without values
+        rows = [(chance.gauss(0, 1) if n else 1e12, chance.randint(0, 3), None) for n in range(size)]
+        df = spark.createDataFrame(rows, "a double, b int, c double")
+        found = {r.column_name: r for r in describe_numeric(df.repartition(3)).collect()}
+        for at, name in enumerate("ab"):
+            values = pd.Series([float(r[at]) for r in rows])
+            assert [found[name].q25, found[name].q50, found[name].q75] == pytest.approx(
+                values.quantile([0.25, 0.5, 0.75]).tolist())
+        assert (found["c"]["count"], found["c"].nulls, found["c"].q50) == (0, size, None)
