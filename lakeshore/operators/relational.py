@@ -354,18 +354,19 @@ def union_distinct(frames: Sequence[DataFrame]) -> DataFrame:
 
 
 def global_row_number(df: DataFrame, order_col: str, out: str = "position",
-                      buckets: int = 64) -> DataFrame:
+                      bucket_rows: int = 1_000_000) -> DataFrame:
     """1-based row numbers in ascending ``order_col`` without a global window.
 
-    Rows are bucketed by value ranges (boundaries from one approximate
-    quantile pass, a fixed number of values), numbered within their bucket,
+    Rows are bucketed by value ranges of about ``bucket_rows`` rows (boundaries
+    from one approximate quantile pass), numbered within their bucket,
     and shifted by the rows of all earlier buckets.  Every step is either
     partitioned by bucket or works on one row per bucket, so no task ever
     holds the whole table.  Equal values share a bucket, so ties are numbered
     consecutively in arbitrary order.
     """
+    buckets = max(8, math.ceil(df.count() / bucket_rows))
     fracs = [i / buckets for i in range(1, buckets)]
-    bounds = df.agg(F.percentile_approx(order_col, fracs, 10_000).alias("_b"))
+    bounds = df.agg(F.percentile_approx(order_col, fracs, max(10_000, 10 * buckets)).alias("_b"))
     bucketed = (df.crossJoin(F.broadcast(bounds))
                   .withColumn("_bucket", F.size(F.filter("_b", lambda b: b < F.col(order_col))))
                   .drop("_b"))
