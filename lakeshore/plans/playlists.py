@@ -27,6 +27,9 @@ PAGE_SCHEMA = (
     "album: struct<id: string, name: string, release_date: string, total_tracks: int, "
     "external_urls: struct<spotify: string>, artists: array<struct<id: string>>>>>>")
 
+#: Pairs of songs that one task counts, so that they fit its memory.
+PAIRS_PER_TASK = 1_000_000
+
 
 def items(pages: DataFrame) -> DataFrame:
     """One row per item of every page; NULL or empty lists give nothing."""
@@ -86,18 +89,23 @@ def track_popularity(pages: DataFrame) -> DataFrame:
 def songs_together(pages: DataFrame, count: int = 5) -> DataFrame:
     """For each song the ``count`` songs that share the most pages with it.
 
-    A page lists a bounded number of songs, so its pairs are formed row by row
-    and counted before anything is shuffled.
+    Each song gets the song lists of its pages.  A song's pairs are formed,
+    counted and ranked where its lists arrive, so pairs are never moved; more
+    pairs make more tasks.  A song paired with itself counts its pages.
     """
     songs = F.array_distinct(F.filter(F.transform("items", lambda i: i["track"]["id"]), lambda s: s.isNotNull()))
     listed = pages.select(songs.alias("songs"))
-    single = listed.select(F.explode("songs").alias("song_id"), "songs")
-    pairs = (single.select("song_id", F.explode("songs").alias("other_song_id")).where("song_id <> other_song_id")
+    formed = listed.agg(F.sum(F.size("songs").cast("long") * F.size("songs"))).first()[0] or 0
+    tasks = formed // PAIRS_PER_TASK + 1
+    lists = listed.repartition(tasks).select(F.explode("songs").alias("song_id"), "songs")
+    pairs = (lists.repartition(tasks, "song_id").select("song_id", F.explode("songs").alias("other_song_id"))
              .groupBy("song_id", "other_song_id").agg(F.count("*").alias("pages_together")))
-    best = Window.partitionBy("song_id").orderBy(F.desc("pages_together"), "other_song_id")
-    return (pairs.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count)
-            .join(single.groupBy("song_id").agg(F.count("*").alias("pages_song")), "song_id")
-            .select("song_id", "rank", "other_song_id", "pages_together", "pages_song",
+    best = Window.partitionBy("song_id").orderBy(
+        F.col("song_id") != F.col("other_song_id"), F.desc("pages_together"), "other_song_id")
+    so_far = best.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (pairs.withColumns({"place": F.row_number().over(best), "pages_song": F.first("pages_together").over(so_far)})
+            .where(F.col("place") <= count + 1).where("place > 1")
+            .select("song_id", (F.col("place") - 1).alias("rank"), "other_song_id", "pages_together", "pages_song",
                     (F.col("pages_together") / F.col("pages_song")).alias("share")))
 
 

@@ -75,3 +75,16 @@ def test_unusual_and_typical_returns(spark):
     assert [str(r.trade_date) for r in stock.unusual_returns(daily).collect()] == ["2024-01-31"]
     typical = {r.symbol: r.typical_return for r in stock.typical_returns(daily).collect()}
     assert abs(typical["S"] - 0.01) < 1e-3 and typical["T"] is None
+
+
+def test_pairs_of_songs_are_counted_where_they_are_formed(spark, monkeypatch):
+    # made-up pages: song a is on all of them, twice on the last one; d is always alone
+    monkeypatch.setattr(playlists, "PAIRS_PER_TASK", 5)
+    pages = spark.createDataFrame([([((s,),) for s in page],) for page in ("abc", "ab", "ac", "aab", "d")] + [(None,), ([],), ([(None,)],)],
+                                  "items array<struct<track: struct<id: string>>>")
+    together = playlists.songs_together(pages, 1)
+    assert sorted(tuple(r) for r in together.collect()) == [
+        ("a", 1, "b", 3, 4, 0.75), ("b", 1, "a", 3, 3, 1.0), ("c", 1, "a", 2, 2, 1.0)]
+    plan = together._jdf.queryExecution().optimizedPlan().toString()
+    moved = together._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert moved.count("Exchange") == 2 and "WindowGroupLimit" in plan  # the pages, then each song's lists
