@@ -21,6 +21,7 @@ from ..operators.keys import surrogate_key, surrogate_key_sql
 from ..session import cut_lineage, dataset_path, new_version_path, read_latest, read_table, write_version
 
 AS_OF = "2024-07-01"
+HOUR = 3_600_000_000  # microseconds
 
 # Declared shape of one application event as it arrives on the stream.
 EVENT_SCHEMA = (
@@ -159,38 +160,64 @@ def loan_application_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- rings of applicants -----------------------------------------------------------------
 
-def applicant_links(events: DataFrame, hours: int = 1) -> DataFrame:
-    """Pairs of different customers, in both directions, with events from one IP address at most ``hours`` apart.
+def applicants_seen(events: DataFrame, hours: int) -> DataFrame:
+    """One row per IP address, span of ``hours`` and customer: first and last event in microseconds, and totals."""
+    at = F.unix_micros("application_ts")
+    return events.groupBy("ip_address", F.floor(at / (hours * HOUR)).alias("span"), "customer_id").agg(
+        F.min(at).alias("first"), F.max(at).alias("last"), F.count("*").alias("applications"),
+        F.sum("requested_amount").alias("requested_total"))
+
 
-    Time is cut into spans of that length.  Customers seen in the same span are
-    linked, and in neighbouring spans if the last event of one is near enough to
-    the first of the other; so a customer's events shrink to one row per address and span.
+def linked_applicants(seen: DataFrame, hours: int) -> DataFrame:
+    """How many other customers each customer is linked to: customer_id and linked_customers.
+
+    Customers seen in the same span are linked, and in neighbouring spans if the
+    last event of one is near enough to the first of the other.
     """
-    width = hours * 3_600_000_000
-    at = F.unix_micros("application_ts")
-    seen = events.groupBy("ip_address", F.floor(at / width).alias("span"), "customer_id").agg(
-        F.min(at).alias("first"), F.max(at).alias("last"))
     here = seen.select("ip_address", "span", F.col("customer_id").alias("a"), "last", F.lit(False).alias("earlier"))
     before = here.withColumns({"span": F.col("span") + 1, "earlier": F.lit(True)})
-    pairs = here.unionByName(before).join(seen.withColumnRenamed("customer_id", "b").drop("last"), ["ip_address", "span"]).where(
-        (F.col("a") != F.col("b")) & (~F.col("earlier") | (F.col("first") - F.col("last") <= width))).select("a", "b")
-    return pairs.union(pairs.select("b", "a")).distinct()
+    others = seen.select("ip_address", "span", F.col("customer_id").alias("b"), "first")
+    near = F.when(F.col("earlier"), (F.col("a") != F.col("b")) & (F.col("first") - F.col("last") <= hours * HOUR)).otherwise(
+        F.col("a") < F.col("b"))
+    pairs = here.unionByName(before).join(others.hint("merge"), ["ip_address", "span"]).where(near).select("a", "b")
+    return pairs.union(pairs.select("b", "a")).distinct().groupBy(F.col("a").alias("customer_id")).agg(
+        F.count("*").alias("linked_customers"))
+
+
+def applicant_runs(seen: DataFrame, hours: int) -> DataFrame:
+    """Links a and b, in both directions, that connect the same customers as all links do.
+
+    An address's events form a run as long as none is more than ``hours`` after
+    the one before.  All customers of a run are connected, so each is linked to
+    the smallest of them only.
+    """
+    spans = seen.groupBy("ip_address", "span").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.min("customer_id").alias("least"))
+    in_order = Window.partitionBy("ip_address").orderBy("span")
+    starts = F.coalesce(F.col("first") - F.lag("last").over(in_order) > hours * HOUR, F.lit(True))
+    runs = spans.withColumn("starts", starts.cast("int")).withColumn("run", F.sum("starts").over(in_order)).select(
+        "ip_address", "span", F.min("least").over(Window.partitionBy("ip_address", "run")).alias("b"))
+    links = seen.join(runs.hint("merge"), ["ip_address", "span"]).select(F.col("customer_id").alias("a"), "b").where(
+        "a <> b").distinct()
+    return links.union(links.select("b", "a"))
 
 
 def applicant_rings(events: DataFrame, hours: int = 1) -> DataFrame:
     """Customers connected through shared IP addresses, with their ring and what they applied for.
 
     ``events`` has customer_id, application_ts, ip_address and requested_amount.
+    Tables that grow with the customers are joined by merging, never sent to every executor.
     """
     known = events.where("customer_id is not null and application_ts is not null and ip_address <> ''")
-    links = cut_lineage(applicant_links(known, hours))
-    rings = connected_groups(links).select(F.col("node").alias("customer_id"), F.col("leader").alias("ring_id"))
-    direct = links.groupBy(F.col("a").alias("customer_id")).agg(F.count("*").alias("linked_customers"))
-    applied = known.groupBy("customer_id").agg(F.count("*").alias("applications"),
-                                               F.sum("requested_amount").alias("requested_total"))
+    seen = cut_lineage(applicants_seen(known, hours))
+    rings = connected_groups(applicant_runs(seen, hours)).select(
+        F.col("node").alias("customer_id"), F.col("leader").alias("ring_id"))
+    applied = seen.groupBy("customer_id").agg(F.sum("applications").alias("applications"),
+                                              F.sum("requested_total").alias("requested_total"))
     sizes = rings.groupBy("ring_id").agg(F.count("*").alias("ring_customers"))
-    return rings.join(sizes, "ring_id").join(direct, "customer_id").join(applied, "customer_id").select(
-        "customer_id", "ring_id", "ring_customers", "linked_customers", "applications", "requested_total")
+    return (rings.join(sizes.hint("merge"), "ring_id").join(linked_applicants(seen, hours).hint("merge"), "customer_id")
+            .join(applied.hint("merge"), "customer_id").select(
+        "customer_id", "ring_id", "ring_customers", "linked_customers", "applications", "requested_total"))
 
 
 def loan_applicant_rings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -117,3 +117,14 @@ def test_rings_of_made_up_applicants(spark):
         "C00": ("C00", 40, 1, 1, 10), "C20": ("C00", 40, 2, 1, 10), "C39": ("C00", 40, 1, 1, 10)}
     assert found["D"] == ("D", 2, 1, 2, 1) and found["E"][0] == "D"  # its second event is near enough
     assert found["H"] == ("H", 2, 1, 1, None) and len(found) == 44
+
+
+def test_rings_grow_with_customers_not_with_their_pairs(spark):
+    # 100 made-up customers share an address for three hours
+    events = spark.range(300).selectExpr(
+        "concat('C', id % 100) AS customer_id", "timestamp_seconds(id * 36) AS application_ts", "'1.1.1.1' AS ip_address",
+        "id AS requested_amount")
+    assert loan.applicant_runs(loan.applicants_seen(events, 1), 1).count() == 2 * 99
+    rings = loan.applicant_rings(events)
+    assert {tuple(r)[1:5] for r in rings.collect()} == {("C0", 100, 99, 3)}
+    assert "Broadcast" not in rings._jdf.queryExecution().executedPlan().toString()
