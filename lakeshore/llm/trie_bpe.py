@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm.tokenize import ChunkEncoder, small_batches, texts_of, tokenizer_file
+from lakeshore.llm.tokenize import ChunkEncoder, byte_characters, small_batches, texts_of, tokenizer_file
 from lakeshore.session import read_table
 
 #: How byte-level tokenizers of this kind split a text into words.
@@ -27,13 +27,6 @@ WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
-def byte_characters() -> dict[str, int]:
-    """The printable character that stands for each byte in tokenizer files."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 class TrieEncoder:
     """Exact BPE of words, by walking a trie of them."""
 

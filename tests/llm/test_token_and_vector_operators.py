@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 
 from lakeshore.llm import ngram_join, tiered_packing, token_files, trie_bpe, vector_search
 from lakeshore.llm.components import connected_components
-from lakeshore.llm.tokenize import library_encoder, tokenizer_file
+from lakeshore.llm.tokenize import ChunkEncoder, library_encoder, tokenizer_file
 
 ODD_TEXTS = ["", " ", "a   b ", "a \n b\n\n  c  ", "don't 's  x\x1c!\x1c", "x<|endoftext|> y  <|endoftext|>",
              "日本語　テスト 🙂 é", "a" * 300, "\t\t x\r\n\r\n", "12 ½ ²", "the" * 2000]
@@ -27,6 +27,21 @@ def test_encoders_equal_the_library():
     assert [trie.decode(x) for x in encoded] == texts
 
 
+def test_cuts_beside_every_short_character():
+    texts = [a + chr(c) + b for c in range(0x80, 0x800) for a, b in ("ab", "a!", "!a", "1a", "'s", " 1", ("", " x"))]
+    library = Tokenizer.from_file(tokenizer_file())
+    expected = [e.ids for e in library.encode_batch_fast(texts, add_special_tokens=False)]
+    assert [x.tolist() for x in library_encoder(tokenizer_file()).encode(texts)] == expected
+
+
+def test_words_are_encoded_once_whatever_follows_them():
+    encoded = []
+    encoder = ChunkEncoder(lambda chunks: encoded.extend(chunks) or [[len(c)] for c in chunks], None)
+    texts = ["a word, a word. a word!", "", "a word1 a word"]
+    assert [x.tolist() for x in encoder.encode(texts)] == [[1, 5, 1, 2, 5, 1, 2, 5, 1], [], [1, 5, 1, 2, 5]]
+    assert sorted(encoded) == sorted(["a", " word", ",", " a", ".", "!", "1"])
+
+
 def documents(spark, texts):
     return spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, ids string")
 
